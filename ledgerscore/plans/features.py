@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerscore.operators import features as feat
 from ledgerscore.operators import labels as lab
 from ledgerscore.operators.validation import payment_facts, typed_payments, validate_payments
+from ledgerscore.plans.sqltext import (ACTIVITY, FACTS, LABELLED, RFMS_FIXED, ZSCORES, floor_days,
+                                       loose_time, nan_null, strict_time)
 from ledgerscore.session import reliable_checkpoint
 from ledgerscore.sources.tables import read_payments
 
@@ -80,3 +82,62 @@ def quantile_proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.class_balance(labelled_customers(spark, data_dir))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+PARSE_PAYMENTS_SQL = f"""
+SELECT transaction_id, batch_id, account_id, subscription_id, customer_id, currency_code, country_code,
+       provider_id, product_id, product_category, channel_id, {nan_null('amount')} AS amount,
+       {nan_null('value')} AS value, {strict_time('transaction_start_time')} AS event_time,
+       {loose_time('transaction_start_time')} AS event_time_loose, pricing_strategy, fraud_result, loaded_at
+FROM payments"""
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, customer_id, reason IS NULL AS valid, reason AS reject_reason FROM (
+  SELECT transaction_id, customer_id,
+    CASE WHEN customer_id IS NULL OR regexp_full_match(customer_id, '\\s*') THEN 'missing customer'
+         WHEN {strict_time('transaction_start_time')} IS NULL THEN 'invalid time'
+         WHEN amount IS NULL OR isnan(amount) THEN 'missing amount'
+         WHEN amount <= 0 THEN 'non-positive amount' END AS reason
+  FROM payments)"""
+
+RFMS_FIXED_DATE_SQL = f"WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED} SELECT * FROM rfms"
+
+RFMS_SNAPSHOT_SQL = f"""WITH {FACTS}, {ACTIVITY},
+snap AS (SELECT max(last_time) + INTERVAL 1 DAY AS s FROM activity)
+SELECT customer_id, coalesce({floor_days('last_time', 's')}, 0) AS recency, n_rows AS frequency,
+       coalesce(mean_amount, 0.0) AS monetary_value, coalesce(std_amount, 0.0) AS std_deviation
+FROM activity, snap WHERE customer_id IS NOT NULL"""
+
+RFMS_PER_CUSTOMER_SQL = f"""WITH {FACTS}, {ACTIVITY}
+SELECT customer_id, coalesce({floor_days('last_time', "last_time + INTERVAL 1 DAY")}, 0) AS recency,
+       n_rows AS frequency, coalesce(mean_amount, 0.0) AS monetary_value,
+       coalesce(std_amount, 0.0) AS std_deviation
+FROM activity WHERE customer_id IS NOT NULL"""
+
+LAST_TRANSACTION_FEATURES_SQL = f"""WITH {FACTS}, {ACTIVITY}
+SELECT customer_id, last_time, CAST(hour(last_time) AS INTEGER) AS transaction_hour,
+       CAST(month(last_time) AS INTEGER) AS transaction_month,
+       CAST(isodow(last_time) - 1 AS INTEGER) AS transaction_day_of_week
+FROM activity WHERE customer_id IS NOT NULL"""
+
+MODEL_FEATURES_TABLE_SQL = f"""WITH {FACTS}, {ACTIVITY},
+snap AS (SELECT max(last_time) + INTERVAL 1 DAY AS s FROM activity)
+SELECT customer_id, coalesce({floor_days('last_time', 's')}, 0) AS recency_days, n_rows AS frequency,
+       coalesce(mean_amount, 0.0) AS monetary_value, coalesce(std_amount, 0.0) AS std_deviation,
+       CAST(hour(last_time) AS INTEGER) AS transaction_hour, CAST(month(last_time) AS INTEGER) AS transaction_month,
+       CAST(isodow(last_time) - 1 AS INTEGER) AS transaction_day_of_week
+FROM activity, snap WHERE customer_id IS NOT NULL"""
+
+RFMS_ZSCORES_SQL = f"""WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, {ZSCORES}
+SELECT customer_id, z_recency, z_frequency, z_monetary, z_std, rfms_score FROM scored"""
+
+SCORE_QUANTILE_SQL = f"""WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, {ZSCORES}
+SELECT quantile_cont(rfms_score, 0.2) AS threshold, count(rfms_score) AS n_scores FROM scored"""
+
+QUANTILE_PROXY_LABEL_SQL = f"WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, {ZSCORES}, {LABELLED} SELECT * FROM labelled"
+
+CLASS_BALANCE_SQL = f"""WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, {ZSCORES}, {LABELLED}
+SELECT count(*) AS n_customers, count(*) FILTER (WHERE default_proxy = 1) AS n_bad,
+       (count(*) FILTER (WHERE default_proxy = 1)) / count(*) AS bad_share FROM labelled"""

@@ -9,6 +9,7 @@ from ledgerscore.operators import binning as bn
 from ledgerscore.operators.coefficients import coefficient_map, required_coefficients
 from ledgerscore.operators.scoring import points_from_woe, score_customers
 from ledgerscore.plans.features import customer_rfms, labelled_customers, rfms_fixed_date
+from ledgerscore.plans.sqltext import ACTIVITY, FACTS, FEATURE_LONG, LABELLED, QUARTILE_BINS, RFMS_FIXED, ZSCORES
 from ledgerscore.sources.tables import read_table
 
 
@@ -72,3 +73,101 @@ def raw_to_points_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payments to integer points with the stored lookup and coefficients."""
     coefs = coefficient_map(read_table(spark, data_dir, "coefficients"))
     return score_customers(rfms_fixed_date(spark, data_dir), read_table(spark, data_dir, "bin_lookup"), coefs)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+_RFMS_SRC = f"WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, src AS (SELECT *, 0 AS default_proxy FROM rfms), {FEATURE_LONG}"
+_LABELLED_SRC = (f"WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, {ZSCORES}, {LABELLED}, "
+                 f"src AS (SELECT * FROM labelled), {FEATURE_LONG}")
+
+QUANTILE_BINS_SQL = f"""{_RFMS_SRC}, {QUARTILE_BINS},
+counts AS (SELECT feature, bin, count(*) AS n FROM assigned GROUP BY feature, bin)
+SELECT b.feature, b.bin, b.lo, b.hi, coalesce(c.n, 0) AS n_customers
+FROM bins b LEFT JOIN counts c ON b.feature = c.feature AND b.bin = c.bin"""
+
+EQUAL_WIDTH_BINS_SQL = f"""{_RFMS_SRC},
+rng AS (SELECT feature, min(x) AS m, max(x) AS mx FROM long WHERE x IS NOT NULL GROUP BY feature),
+lim AS (SELECT feature, m, mx,
+          CASE WHEN m = mx THEN m - (CASE WHEN m = 0 THEN 0.001 ELSE 0.001 * abs(m) END) ELSE m END AS a,
+          CASE WHEN m = mx THEN mx + (CASE WHEN m = 0 THEN 0.001 ELSE 0.001 * abs(m) END) ELSE mx END AS b
+        FROM rng),
+edges AS (
+  SELECT feature, i,
+    CASE WHEN i = 10 THEN b
+         WHEN i = 0 AND m <> mx THEN a - 0.001 * (mx - m)
+         ELSE a + i * ((b - a) / 10) END AS e
+  FROM lim, range(0, 11) AS r(i)),
+bins AS (
+  SELECT e1.feature, CAST(e1.i AS INTEGER) AS bin, e1.e AS lo, e2.e AS hi
+  FROM edges e1 JOIN edges e2 ON e1.feature = e2.feature AND e2.i = e1.i + 1),
+counts AS (
+  SELECT b.feature, b.bin, count(l.x) AS n
+  FROM bins b LEFT JOIN long l ON l.feature = b.feature AND l.x > b.lo AND l.x <= b.hi
+  GROUP BY b.feature, b.bin)
+SELECT b.feature, b.bin, b.lo, b.hi, coalesce(c.n, 0) AS n_customers
+FROM bins b LEFT JOIN counts c ON b.feature = c.feature AND b.bin = c.bin"""
+
+_COUNTS = f"""{_LABELLED_SRC}, {QUARTILE_BINS},
+counts AS (SELECT feature, bin, count(*) AS t, count(*) FILTER (WHERE y = 1) AS bad,
+                  count(*) FILTER (WHERE y = 0) AS good FROM assigned GROUP BY feature, bin),
+bc AS (SELECT b.feature, b.bin, b.lo, b.hi, coalesce(c.t, 0) AS total_count, coalesce(c.bad, 0) AS bad_count,
+              coalesce(c.good, 0) AS good_count
+       FROM bins b LEFT JOIN counts c ON b.feature = c.feature AND b.bin = c.bin),
+tot AS (SELECT feature, sum(good_count) AS tg, sum(bad_count) AS tb FROM bc GROUP BY feature),
+woe AS (
+  SELECT bc.*, greatest(good_count / tg, 1e-5) AS good_share, greatest(bad_count / tb, 1e-5) AS bad_share,
+         ln(greatest(good_count / tg, 1e-5) / greatest(bad_count / tb, 1e-5)) AS woe
+  FROM bc JOIN tot USING (feature) WHERE tg > 0 AND tb > 0)"""
+
+BIN_COUNTS_SQL = f"{_COUNTS} SELECT feature, bin, total_count, bad_count, good_count FROM bc"
+
+BIN_SHARES_SQL = f"""{_COUNTS}
+SELECT feature, bin, CASE WHEN tg > 0 THEN good_count / tg END AS good_share,
+       CASE WHEN tb > 0 THEN bad_count / tb END AS bad_share
+FROM bc JOIN tot USING (feature)"""
+
+WOE_TABLE_SQL = f"""{_COUNTS}
+SELECT feature, bin, lo, hi, total_count, bad_count, good_count, good_share, bad_share, woe,
+       (good_share - bad_share) * woe AS iv FROM woe"""
+
+FEATURE_INFORMATION_VALUE_SQL = f"""{_COUNTS},
+names AS (SELECT * FROM (VALUES ('Recency'), ('Frequency'), ('Monetary_Value'), ('Std_Deviation')) v(feature)),
+iv AS (SELECT feature, sum((good_share - bad_share) * woe) AS iv, count(*) AS n FROM woe GROUP BY feature)
+SELECT n.feature, coalesce(iv.iv, 0.0) AS iv,
+       CASE WHEN coalesce(iv.iv, 0.0) >= 0.3 THEN 'Strong' ELSE 'Moderate' END AS strength,
+       CAST(coalesce(iv.n, 0) AS INTEGER) AS n_bins
+FROM names n LEFT JOIN iv USING (feature)"""
+
+_LOOKUP_MATCH = """
+  LEFT JOIN bin_lookup {a} ON {a}.feature = '{name}' AND r.{col} > {a}.lo AND r.{col} <= {a}.hi"""
+
+WOE_TRANSFORM_SQL = f"""WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}
+SELECT r.customer_id, lr.bin AS recency_bin, lr.woe AS recency_woe, lf.bin AS frequency_bin, lf.woe AS frequency_woe,
+       lm.bin AS monetary_value_bin, lm.woe AS monetary_value_woe, ls.bin AS std_deviation_bin,
+       ls.woe AS std_deviation_woe
+FROM rfms r""" + "".join(_LOOKUP_MATCH.format(a=a, name=n, col=c) for a, n, c in [
+    ("lr", "Recency", "recency"), ("lf", "Frequency", "frequency"),
+    ("lm", "Monetary_Value", "monetary_value"), ("ls", "Std_Deviation", "std_deviation")])
+
+RAW_TO_POINTS_SCORING_SQL = f"""WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED},
+c AS (SELECT max(coefficient) FILTER (WHERE feature = 'Intercept') AS i,
+             max(coefficient) FILTER (WHERE feature = 'Recency_WoE') AS cr,
+             max(coefficient) FILTER (WHERE feature = 'Frequency_WoE') AS cf,
+             max(coefficient) FILTER (WHERE feature = 'Monetary_Value_WoE') AS cm,
+             max(coefficient) FILTER (WHERE feature = 'Std_Deviation_WoE') AS cs FROM coefficients),
+w AS (
+  SELECT r.customer_id, lr.woe AS recency_woe, lf.woe AS frequency_woe, lm.woe AS monetary_value_woe,
+         ls.woe AS std_deviation_woe
+  FROM rfms r""" + "".join(_LOOKUP_MATCH.format(a=a, name=n, col=c) for a, n, c in [
+    ("lr", "Recency", "recency"), ("lf", "Frequency", "frequency"),
+    ("lm", "Monetary_Value", "monetary_value"), ("ls", "Std_Deviation", "std_deviation")]) + """),
+l AS (SELECT w.*, i + cr * recency_woe + cf * frequency_woe + cm * monetary_value_woe + cs * std_deviation_woe AS logit,
+             i FROM w, c)
+SELECT customer_id, recency_woe, frequency_woe, monetary_value_woe, std_deviation_woe, logit,
+       CAST(round_even(600 - (20 / ln(2)) * i - (20 / ln(2)) * logit, 0) AS INTEGER) AS points
+FROM l"""
+
+COEFFICIENT_LOAD_CHECK_SQL = """
+SELECT feature, coefficient FROM coefficients
+WHERE feature IN ('Intercept', 'Recency_WoE', 'Frequency_WoE', 'Monetary_Value_WoE', 'Std_Deviation_WoE')"""

@@ -1,0 +1,48 @@
+"""Each query against its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import compare_with_sql
+from ledgerscore.plans import features, woe
+
+CASES = [
+    (features.parse_payments, features.PARSE_PAYMENTS_SQL),
+    (features.validate_transactions, features.VALIDATE_TRANSACTIONS_SQL),
+    (features.rfms_fixed_date, features.RFMS_FIXED_DATE_SQL),
+    (features.rfms_snapshot, features.RFMS_SNAPSHOT_SQL),
+    (features.rfms_per_customer, features.RFMS_PER_CUSTOMER_SQL),
+    (features.last_transaction_features, features.LAST_TRANSACTION_FEATURES_SQL),
+    (features.model_features_table, features.MODEL_FEATURES_TABLE_SQL),
+    (features.rfms_zscores, features.RFMS_ZSCORES_SQL),
+    (features.score_quantile, features.SCORE_QUANTILE_SQL),
+    (features.quantile_proxy_label, features.QUANTILE_PROXY_LABEL_SQL),
+    (features.class_balance, features.CLASS_BALANCE_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
+
+WOE_CASES = [
+    (woe.quantile_bins, woe.QUANTILE_BINS_SQL),
+    (woe.equal_width_bins, woe.EQUAL_WIDTH_BINS_SQL),
+    (woe.bin_counts, woe.BIN_COUNTS_SQL),
+    (woe.bin_shares, woe.BIN_SHARES_SQL),
+    (woe.woe_table, woe.WOE_TABLE_SQL),
+    (woe.feature_information_value, woe.FEATURE_INFORMATION_VALUE_SQL),
+    (woe.woe_transform, woe.WOE_TRANSFORM_SQL),
+    (woe.raw_to_points_scoring, woe.RAW_TO_POINTS_SCORING_SQL),
+    (woe.coefficient_load_check, woe.COEFFICIENT_LOAD_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", WOE_CASES, ids=[q.__name__ for q, _ in WOE_CASES])
+def test_binning_matches_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
