@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from ledgerscore.plans import features, woe
+from ledgerscore.plans import evaluation, features, woe
 
 CASES = [
     (features.parse_payments, features.PARSE_PAYMENTS_SQL),
@@ -46,3 +46,27 @@ WOE_CASES = [
 def test_binning_matches_reference_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
+
+EVAL_CASES = [
+    (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
+    (evaluation.cumulative_class_shares, evaluation.CUMULATIVE_CLASS_SHARES_SQL),
+    (evaluation.auc, evaluation.AUC_SQL),
+    (evaluation.gini, evaluation.GINI_SQL),
+    (evaluation.ks_roc, evaluation.KS_ROC_SQL),
+    (evaluation.ks_cumulative, evaluation.KS_CUMULATIVE_SQL),
+    (evaluation.accuracy, evaluation.ACCURACY_SQL),
+    (evaluation.precision, evaluation.PRECISION_SQL),
+    (evaluation.recall, evaluation.RECALL_SQL),
+    (evaluation.f1_score, evaluation.F1_SCORE_SQL),
+    (evaluation.evaluation_report, evaluation.EVALUATION_REPORT_SQL),
+    (evaluation.risk_levels, evaluation.RISK_LEVELS_SQL),
+    (evaluation.run_log_summary, evaluation.RUN_LOG_SUMMARY_SQL),
+    (evaluation.best_model, evaluation.BEST_MODEL_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", EVAL_CASES, ids=[q.__name__ for q, _ in EVAL_CASES])
+def test_evaluation_matches_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
