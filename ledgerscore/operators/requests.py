@@ -132,7 +132,7 @@ def parse_woe_requests(requests: DataFrame) -> DataFrame:
         path = f"$.{term}"
         raw = F.variant_get(F.col("_v"), path, "variant")
         kind = F.schema_of_variant(raw)
-        text = F.trim(F.try_variant_get(F.col("_v"), path, "string"))
+        text = F.regexp_replace(F.try_variant_get(F.col("_v"), path, "string"), r"^\s+|\s+$", "")
         from_text = F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double"))
         value = (F.when(kind.rlike(NUMERIC_TYPE_PATTERN), F.try_variant_get(F.col("_v"), path, "double"))
                  .when(kind == "STRING", from_text))

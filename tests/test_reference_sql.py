@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from ledgerscore.plans import evaluation, features, woe
+from ledgerscore.plans import evaluation, features, profiling, woe
 
 CASES = [
     (features.parse_payments, features.PARSE_PAYMENTS_SQL),
@@ -70,3 +70,25 @@ EVAL_CASES = [
 def test_evaluation_matches_reference_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
+
+PROFILE_CASES = [
+    (profiling.dataset_counts, profiling.DATASET_COUNTS_SQL),
+    (profiling.missing_profile, profiling.MISSING_PROFILE_SQL),
+    (profiling.value_counts, profiling.VALUE_COUNTS_SQL),
+    (profiling.top_categories, profiling.TOP_CATEGORIES_SQL),
+    (profiling.transactions_per_customer, profiling.TRANSACTIONS_PER_CUSTOMER_SQL),
+    (profiling.top_customers, profiling.TOP_CUSTOMERS_SQL),
+    (profiling.frequency_histogram, profiling.FREQUENCY_HISTOGRAM_SQL),
+    (profiling.describe_amount, profiling.DESCRIBE_AMOUNT_SQL),
+    (profiling.boxplot_stats, profiling.BOXPLOT_STATS_SQL),
+    (profiling.date_span, profiling.DATE_SPAN_SQL),
+    (profiling.payments_preview, profiling.PAYMENTS_PREVIEW_SQL),
+    (profiling.time_ordered_payments, profiling.TIME_ORDERED_PAYMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", PROFILE_CASES, ids=[q.__name__ for q, _ in PROFILE_CASES])
+def test_profile_matches_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
