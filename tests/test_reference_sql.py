@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from ledgerscore.plans import evaluation, features, profiling, woe
+from ledgerscore.plans import evaluation, features, profiling, requests, woe
 
 CASES = [
     (features.parse_payments, features.PARSE_PAYMENTS_SQL),
@@ -92,3 +92,16 @@ PROFILE_CASES = [
 def test_profile_matches_reference_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
+
+REQUEST_CASES = [
+    (requests.risk_request_validation, requests.RISK_REQUEST_VALIDATION_SQL),
+    (requests.request_features, requests.REQUEST_FEATURES_SQL),
+    (requests.scorecard_request_scoring, requests.SCORECARD_REQUEST_SCORING_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", REQUEST_CASES, ids=[q.__name__ for q, _ in REQUEST_CASES])
+def test_requests_match_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
