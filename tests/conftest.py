@@ -65,14 +65,21 @@ def assert_rows_match(spark_rows, cols, duck_rows, duck_cols, rel=1e-9, abs_tol=
     b = sorted((tuple(_norm(v, 6) for v in r) for r in duck_rows), key=_key)
     full_a = sorted(spark_rows, key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
     full_b = sorted(duck_rows, key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
-    for ra, rb, na, nb in zip(full_a, full_b, a, b):
+    for ra, rb in zip(full_a, full_b):
         for va, vb, c in zip(ra, rb, cols):
-            if isinstance(va, float) and isinstance(vb, float):
-                if math.isnan(va) and math.isnan(vb):
-                    continue
-                assert math.isclose(va, vb, rel_tol=rel, abs_tol=abs_tol), (c, va, vb, ra, rb)
-            else:
-                assert va == vb or (hasattr(va, "asDict") and tuple(va) == tuple(vb)), (c, va, vb, ra, rb)
+            assert _same(va, vb, rel, abs_tol), (c, va, vb, ra, rb)
+
+
+def _same(va, vb, rel, abs_tol) -> bool:
+    if isinstance(va, float) and isinstance(vb, float):
+        if math.isnan(va) or math.isnan(vb):
+            return math.isnan(va) and math.isnan(vb)
+        return math.isclose(va, vb, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(va, (list, tuple)) and isinstance(vb, (list, tuple)):
+        return len(va) == len(vb) and all(_same(x, y, rel, abs_tol) for x, y in zip(va, vb))
+    if hasattr(va, "asDict"):
+        return _same(tuple(va), tuple(vb) if not isinstance(vb, dict) else tuple(vb.values()), rel, abs_tol)
+    return va == vb
 
 
 def compare_with_sql(df, sql, data_dir, rel=1e-9, abs_tol=1e-9):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from ledgerscore.plans import evaluation, features, profiling, requests, woe
+from ledgerscore.plans import evaluation, features, modelling, profiling, requests, woe
 
 CASES = [
     (features.parse_payments, features.PARSE_PAYMENTS_SQL),
@@ -105,3 +105,17 @@ REQUEST_CASES = [
 def test_requests_match_reference_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
+
+MODELLING_CASES = [
+    (modelling.balanced_weights, modelling.BALANCED_WEIGHTS_SQL),
+    (modelling.standard_scale, modelling.STANDARD_SCALE_SQL),
+    (modelling.one_hot_calendar, modelling.ONE_HOT_CALENDAR_SQL),
+    (modelling.design_matrix, modelling.DESIGN_MATRIX_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", MODELLING_CASES, ids=[q.__name__ for q, _ in MODELLING_CASES])
+def test_modelling_inputs_match_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
