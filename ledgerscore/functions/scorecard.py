@@ -40,7 +40,8 @@ def points_expr(logit: Column, intercept: float, base: float = BASE_SCORE, pdo:
                 anchor: str = "scorecard") -> Column:
     """Integer points from the log-odds; null (not an error) if they do not fit an int."""
     factor = points_factor(pdo)
-    offset = base - factor * intercept if anchor == "scorecard" else base
+    # "intercept" anchors the intercept-only log-odds at the base score.
+    offset = base - factor * intercept if anchor == "scorecard" else base + factor * intercept
     raw = F.lit(offset) - F.lit(factor) * logit
     return F.bround(raw, 0).try_cast("int")
 

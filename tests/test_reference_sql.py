@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from ledgerscore.plans import evaluation, features, modelling, profiling, requests, woe
+from ledgerscore.plans import evaluation, features, modelling, profiling, requests, streams, woe
 
 CASES = [
     (features.parse_payments, features.PARSE_PAYMENTS_SQL),
@@ -119,3 +119,18 @@ MODELLING_CASES = [
 def test_modelling_inputs_match_reference_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
+
+STREAM_CASES = [
+    (streams.stream_rfms_state, streams.RFMS_STATE_SQL),
+    (streams.stream_scorecard_points, woe.RAW_TO_POINTS_SCORING_SQL),
+    (streams.stream_scorecard_scoring, requests.SCORECARD_REQUEST_SCORING_SQL),
+    (streams.stream_request_validation, requests.RISK_REQUEST_VALIDATION_SQL),
+    (streams.stream_payments_ingest, features.VALIDATE_TRANSACTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
+def test_stream_final_state_matches_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
