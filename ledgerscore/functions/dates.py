@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def as_column(value) -> Column:
@@ -26,12 +26,13 @@ def whole_days_between(start, end) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (negative when ``end`` is earlier).
 
     ``datediff`` counts calendar-date changes and ``timestampdiff(DAY)``
-    truncates toward zero; both differ from flooring the elapsed time, so the
-    microsecond difference is floored exactly in integer arithmetic.
+    truncates toward zero; both differ from flooring the elapsed time.  The
+    difference of two ``timestamp_ntz`` values is a wall-clock interval, so
+    taking it in exact decimal seconds keeps the result independent of the
+    session time zone (no daylight-saving shifts).
     """
-    micros = F.timestamp_diff("MICROSECOND", as_column(start), as_column(end))
-    remainder = F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return ((micros - remainder) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    seconds = (as_column(end) - as_column(start)).cast("interval second").cast("decimal(24,6)")
+    return F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("bigint")
 
 
 def plus_one_day(ts) -> Column:

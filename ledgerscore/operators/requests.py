@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.dates import MICROS_PER_DAY
+from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.functions.scorecard import WOE_TERMS
 from ledgerscore.functions.timeparse import _parse
 
@@ -100,9 +100,7 @@ def request_features(parsed: DataFrame) -> DataFrame:
                              F.array_max(F.transform("transactions", lambda t: t["event_time"])).alias("_last"))
     sq = F.aggregate("_amounts", F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean")))
     std = F.when(F.col("_n") > 1, F.sqrt(sq / (F.col("_n") - 1))).otherwise(F.lit(0.0))
-    snapshot = F.col("_last") + F.expr("INTERVAL 1 DAY")
-    micros = F.timestamp_diff("MICROSECOND", F.col("_last"), snapshot)
-    recency = ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    recency = whole_days_between(F.col("_last"), F.col("_last") + F.expr("INTERVAL 1 DAY"))
     feats = with_mean.select(
         "request_id", "customer_id", recency.alias("recency_days"), F.col("_n").cast("bigint").alias("frequency"),
         F.col("_mean").alias("monetary_value"), std.alias("std_deviation"),

@@ -109,3 +109,14 @@ def test_time_parsing(spark):
     assert strict[:3] == [D(2024, 2, 3, 10), D(2024, 2, 3, 10), None]
     assert loose[:3] == [D(2024, 2, 3, 10)] * 3
     assert strict[3:] == [None] * 8 and loose[3:] == [None] * 8
+
+
+def test_elapsed_days_ignore_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this date does not exist in New York; wall-clock arithmetic must not care.
+        df = spark.createDataFrame([(D(2024, 3, 9, 12), D(2024, 3, 11, 12)), (D(2024, 3, 10, 2, 30), D(2024, 3, 11, 2, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert [r[0] for r in df.select(whole_days_between("a", "b")).collect()] == [2, 1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
