@@ -235,7 +235,15 @@ def woe_columns(bins_by_feature, features: dict[str, str] = FEATURE_COLUMNS,
 
 def woe_transform(customers: DataFrame, lookup: DataFrame, features: dict[str, str] = FEATURE_COLUMNS,
                   keep: list[str] | None = None, with_bin: bool = True) -> DataFrame:
-    """Replace each feature by the bin and WoE of the lookup row with lo < x <= hi (else null)."""
+    """Replace each feature by the bin and WoE of the lookup row with lo < x <= hi (else null).
+
+    Lookups of up to ``MAX_COMPILED_BINS`` rows become expressions; larger
+    ones are range-joined instead.
+    """
+    if lookup.count() > MAX_COMPILED_BINS:
+        joined = lookup_join(customers, lookup, features)
+        cols = [c for col in features.values() for c in ((f"{col}_bin",) if with_bin else ()) + (f"{col}_woe",)]
+        return joined.select("customer_id", *(keep or []), *cols)
     bins = collect_lookup(lookup)
     return customers.select("customer_id", *(keep or []), *woe_columns(bins, features, with_bin))
 

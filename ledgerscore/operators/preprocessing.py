@@ -38,11 +38,21 @@ def standard_scale(df: DataFrame, columns: list[str] = NUMERIC_FEATURES, stats=N
     return df.select("customer_id", *[scaled(F.col(c), *stats[c]).alias(f"{c}_scaled") for c in columns])
 
 
+MAX_CATEGORIES = 1000
+
+
 def categories(df: DataFrame, columns: list[str] = list(CATEGORICAL_FEATURES)) -> dict[str, list]:
-    """Distinct non-null values per categorical column, ascending (a bounded domain, collected)."""
+    """Distinct non-null values per categorical column, ascending.
+
+    Calendar fields have small fixed domains; a column with more than
+    ``MAX_CATEGORIES`` values is refused rather than collected.
+    """
     out = {}
     for c in columns:
-        out[c] = sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect())
+        values = df.where(F.col(c).isNotNull()).select(c).distinct().limit(MAX_CATEGORIES + 1).collect()
+        if len(values) > MAX_CATEGORIES:
+            raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories; one-hot encoding is not suitable")
+        out[c] = sorted(r[0] for r in values)
     return out
 
 

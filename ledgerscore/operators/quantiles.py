@@ -103,34 +103,70 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int,
     return out
 
 
+def _interpolate(n: int, probs: list[float], stats: dict[int, float]) -> list[float]:
+    values = []
+    for p in probs:
+        h = p * (n - 1)
+        lo_rank = int(math.floor(h))
+        lo_v = stats[lo_rank]
+        hi_v = stats[min(lo_rank + 1, n - 1)]
+        values.append(lo_v + (h - lo_rank) * (hi_v - lo_v))
+    return values
+
+
+def _needed_ranks(n: int, probs: list[float]) -> list[int]:
+    ranks = set()
+    for p in probs:
+        lo_rank = int(math.floor(p * (n - 1)))
+        ranks.update((lo_rank, min(lo_rank + 1, n - 1)))
+    return sorted(ranks)
+
+
+def _small_columns_statistics(df: DataFrame, columns: list[str], wanted: dict[str, list[int]]) -> dict[str, dict]:
+    """Order statistics of several small columns from one job: their distinct values with counts."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("x"))
+                                for i, c in enumerate(columns)]))
+    counted = (df.select(pairs.alias("p")).select("p.k", "p.x")
+               .where(F.col("x").isNotNull() & ~F.isnan("x"))
+               .groupBy("k", "x").count().collect())
+    by_column: dict[int, list] = {}
+    for r in counted:
+        by_column.setdefault(r["k"], []).append((r["x"], r["count"]))
+    out = {}
+    for i, c in enumerate(columns):
+        values = sorted(by_column.get(i, []))
+        stats, seen, j = {}, 0, 0
+        for value, cnt in values:
+            seen += cnt
+            while j < len(wanted[c]) and wanted[c][j] < seen:
+                stats[wanted[c][j]] = value
+                j += 1
+        out[c] = stats
+    return out
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     buffer_limit: int = BUFFER_LIMIT) -> dict[str, tuple[int, list[float | None]]]:
     """Exact quantiles with linear interpolation, per column: ``{column: (n, [q per prob])}``.
 
     With n sorted values s_0..s_{n-1} and h = p (n - 1), the quantile is
     s_floor(h) + (h - floor(h)) (s_floor(h)+1 - s_floor(h)); null when n = 0.
+    Columns with at most ``buffer_limit`` values are resolved together in one
+    job; larger ones are bracketed first (see :func:`order_statistics`).
     """
     counts = df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(c)
                       for c in columns]).first()
-    result = {}
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            result[c] = (0, [None] * len(probs))
-            continue
-        positions = [p * (n - 1) for p in probs]
-        ranks = set()
-        for h in positions:
-            ranks.add(int(math.floor(h)))
-            ranks.add(min(int(math.floor(h)) + 1, n - 1))
-        stats = order_statistics(df, c, sorted(ranks), n, buffer_limit)
-        values = []
-        for h in positions:
-            lo_rank = int(math.floor(h))
-            lo_v = stats[lo_rank]
-            hi_v = stats[min(lo_rank + 1, n - 1)]
-            values.append(lo_v + (h - lo_rank) * (hi_v - lo_v))
-        result[c] = (n, values)
+    result = {c: (0, [None] * len(probs)) for c in columns if counts[c] == 0}
+    present = [c for c in columns if counts[c] > 0]
+    wanted = {c: _needed_ranks(counts[c], probs) for c in present}
+    small = [c for c in present if counts[c] <= buffer_limit]
+    if small:
+        for c, stats in _small_columns_statistics(df, small, wanted).items():
+            result[c] = (counts[c], _interpolate(counts[c], probs, stats))
+    for c in present:
+        if c not in small:
+            stats = order_statistics(df, c, wanted[c], counts[c], buffer_limit)
+            result[c] = (counts[c], _interpolate(counts[c], probs, stats))
     return result
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.operators import requests as rq
 from ledgerscore.operators.coefficients import coefficient_map
-from ledgerscore.operators.scoring import score_woe_requests
+from ledgerscore.operators.scoring import score_record_json, score_woe_requests
 from ledgerscore.plans.sqltext import floor_days, strict_time
 from ledgerscore.session import scratch_folder
 from ledgerscore.sources.tables import read_table
@@ -31,6 +31,13 @@ def scorecard_request_scoring(spark: SparkSession, data_dir: str, output_dir: st
     return back.select(*scored.columns)
 
 
+def scorecard_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested score record (score, sentence, base score, PDO, status) of each valid request as JSON."""
+    coefs = coefficient_map(read_table(spark, data_dir, "coefficients"))
+    scored = score_woe_requests(rq.parse_woe_requests(read_table(spark, data_dir, "scorecard_requests")), coefs)
+    return score_record_json(scored)
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _REQUEST_TIME = strict_time("json_extract_string(el, '$.TransactionStartTime')", allow_z=False)
