@@ -105,13 +105,20 @@ def ks_cumulative(shares: DataFrame, group: list[str] = GROUP) -> DataFrame:
         F.max(F.abs(F.col("cum_good_share") - F.col("cum_bad_share"))).alias("ks"))
 
 
-def _count_below(edges, score, block: int = 32):
+SEARCH_BLOCK = 32
+
+
+def block_heads(edges, block: int = SEARCH_BLOCK):
+    """Every ``block``-th element of a sorted array: the index of a two-level search."""
+    return F.filter(F.transform(edges, lambda e, i: F.when(i % block == 0, e)), lambda e: e.isNotNull())
+
+
+def count_below(edges, heads, score, block: int = SEARCH_BLOCK):
     """Number of sorted ``edges`` below ``score`` in about 2 * sqrt(len) comparisons.
 
-    The edges are cut into blocks; the block heads locate the block holding
-    the score, and only that block is scanned.
+    The heads (from :func:`block_heads`) locate the block holding the score;
+    only that block is scanned.
     """
-    heads = F.filter(F.transform(edges, lambda e, i: F.when(i % block == 0, e)), lambda e: e.isNotNull())
     c = F.size(F.filter(heads, lambda e: e < score))
     inside = F.slice(edges, (c - 1) * block + 1, block)
     return F.when(c == 0, F.lit(0)).otherwise((c - 1) * block + F.size(F.filter(inside, lambda e: e < score)))
@@ -122,18 +129,19 @@ def binned_auc(usable: DataFrame, group: list[str] = GROUP, n_bins: int = 1000)
 
     Pairs inside one bin count one half, so the error is bounded by the share
     of pairs that share a bin.  Bin edges come from one approximate-quantile
-    aggregate (groups x ``n_bins`` numbers); each row finds its bin with a
-    two-level search over them, and the per-bin counts hold at most
-    ``n_bins`` rows per group, so their running sums stay small.
+    aggregate (rank error 1 / ``n_bins``, groups x ``n_bins`` numbers); each
+    row finds its bin with a two-level search, and the per-bin counts hold at
+    most ``n_bins`` rows per group, so their running sums stay small.
     """
     probs = [i / n_bins for i in range(1, n_bins)]
     edges = usable.groupBy(*group).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx("score", probs, 10 * n_bins))).alias("_edges"))
+        F.array_sort(F.array_distinct(F.percentile_approx("score", probs, n_bins))).alias("_edges"))
+    edges = edges.select(*group, "_edges", block_heads(F.col("_edges")).alias("_heads"))
     # One edge array per group; broadcast only while the number of groups is modest.
     n_groups = edges.count()
     edges = F.broadcast(edges) if n_groups <= MAX_BROADCAST_GROUPS else edges
     binned = usable.join(edges, group).select(
-        *group, _count_below(F.col("_edges"), F.col("score")).alias("_bin"), "label")
+        *group, count_below(F.col("_edges"), F.col("_heads"), F.col("score")).alias("_bin"), "label")
     per_bin = binned.groupBy(*group, "_bin").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     w = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)

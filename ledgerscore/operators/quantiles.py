@@ -122,27 +122,30 @@ def _needed_ranks(n: int, probs: list[float]) -> list[int]:
     return sorted(ranks)
 
 
-def _small_columns_statistics(df: DataFrame, columns: list[str], wanted: dict[str, list[int]]) -> dict[str, dict]:
-    """Order statistics of several small columns from one job: their distinct values with counts."""
+def _distinct_value_counts(df: DataFrame, columns: list[str], limit: int) -> dict[str, list] | None:
+    """Sorted (value, count) pairs of every column from one job, or None when the
+    columns hold more than ``limit`` distinct values in total (nothing large is fetched)."""
     pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("x"))
                                 for i, c in enumerate(columns)]))
-    counted = (df.select(pairs.alias("p")).select("p.k", "p.x")
-               .where(F.col("x").isNotNull() & ~F.isnan("x"))
-               .groupBy("k", "x").count().collect())
+    rows = (df.select(pairs.alias("p")).select("p.k", "p.x")
+            .where(F.col("x").isNotNull() & ~F.isnan("x"))
+            .groupBy("k", "x").count().limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
     by_column: dict[int, list] = {}
-    for r in counted:
+    for r in rows:
         by_column.setdefault(r["k"], []).append((r["x"], r["count"]))
-    out = {}
-    for i, c in enumerate(columns):
-        values = sorted(by_column.get(i, []))
-        stats, seen, j = {}, 0, 0
-        for value, cnt in values:
-            seen += cnt
-            while j < len(wanted[c]) and wanted[c][j] < seen:
-                stats[wanted[c][j]] = value
-                j += 1
-        out[c] = stats
-    return out
+    return {c: sorted(by_column.get(i, [])) for i, c in enumerate(columns)}
+
+
+def _ranks_from_pairs(pairs: list, ranks: list[int]) -> dict[int, float]:
+    stats, seen, j = {}, 0, 0
+    for value, cnt in pairs:
+        seen += cnt
+        while j < len(ranks) and ranks[j] < seen:
+            stats[ranks[j]] = value
+            j += 1
+    return stats
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
@@ -151,22 +154,29 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
 
     With n sorted values s_0..s_{n-1} and h = p (n - 1), the quantile is
     s_floor(h) + (h - floor(h)) (s_floor(h)+1 - s_floor(h)); null when n = 0.
-    Columns with at most ``buffer_limit`` values are resolved together in one
-    job; larger ones are bracketed first (see :func:`order_statistics`).
+    When the columns hold at most ``buffer_limit`` distinct values each, one
+    job fetches their value counts and everything is read off exactly;
+    otherwise every column is bracketed first (see :func:`order_statistics`).
     """
+    result = {}
+    pairs = _distinct_value_counts(df, columns, buffer_limit * len(columns))
+    if pairs is not None and all(len(v) <= buffer_limit for v in pairs.values()):
+        for c in columns:
+            n = sum(cnt for _, cnt in pairs[c])
+            if n == 0:
+                result[c] = (0, [None] * len(probs))
+            else:
+                result[c] = (n, _interpolate(n, probs, _ranks_from_pairs(pairs[c], _needed_ranks(n, probs))))
+        return result
     counts = df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(c)
                       for c in columns]).first()
-    result = {c: (0, [None] * len(probs)) for c in columns if counts[c] == 0}
-    present = [c for c in columns if counts[c] > 0]
-    wanted = {c: _needed_ranks(counts[c], probs) for c in present}
-    small = [c for c in present if counts[c] <= buffer_limit]
-    if small:
-        for c, stats in _small_columns_statistics(df, small, wanted).items():
-            result[c] = (counts[c], _interpolate(counts[c], probs, stats))
-    for c in present:
-        if c not in small:
-            stats = order_statistics(df, c, wanted[c], counts[c], buffer_limit)
-            result[c] = (counts[c], _interpolate(counts[c], probs, stats))
+    for c in columns:
+        n = counts[c]
+        if n == 0:
+            result[c] = (0, [None] * len(probs))
+            continue
+        stats = order_statistics(df, c, _needed_ranks(n, probs), n, buffer_limit)
+        result[c] = (n, _interpolate(n, probs, stats))
     return result
 
 

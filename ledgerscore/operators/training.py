@@ -75,7 +75,7 @@ class LogisticFit:
 
 
 def penalized_logistic(df: DataFrame, inputs: list[str], label_col: str, weight_col: str | None = None,
-                       C: float = 1.0, max_iter: int = 500, tol: float = 1e-10) -> LogisticFit:
+                       C: float = 1.0, max_iter: int = 500, tol: float = 1e-8) -> LogisticFit:
     """Fit the intercept-penalised L2 logistic regression described in the module docstring."""
     x = F.array(*[F.col(c).cast("double") for c in inputs])
     y = F.col(label_col).cast("double")

@@ -67,3 +67,15 @@ def test_copies_count_once(spark):
     df = frame(spark, [0.1, 0.2, 0.9, 0.9], [0, 0, 1, 1])
     twice = df.unionByName(df.limit(2))
     assert m.evaluation_report(twice).collect()[0]["n_rows"] == 4
+
+
+def test_two_level_search_counts_edges_below(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(1)
+    for size in [0, 1, 5, 31, 32, 33, 64, 100, 999]:
+        edges = sorted(set(round(rng.random(), 3) for _ in range(size)))
+        scores = [rng.random() for _ in range(20)] + edges
+        df = spark.createDataFrame([(s, edges) for s in scores], "s double, e array<double>")
+        got = [r[0] for r in df.select(m.count_below(F.col("e"), m.block_heads(F.col("e")), F.col("s"))).collect()]
+        assert got == [sum(1 for e in edges if e < s) for s in scores]
