@@ -18,6 +18,7 @@ from ledgerscore.operators import labels as lab
 from ledgerscore.operators.coefficients import coefficient_map
 from ledgerscore.operators.scoring import points_from_woe
 from ledgerscore.operators.validation import INVALID_TIME, MISSING_CUSTOMER, nan_to_null
+from ledgerscore.plans.sqltext import ACTIVITY, FACTS, LABELLED, RFMS_FIXED, ZSCORES
 from ledgerscore.session import reliable_checkpoint, scratch_folder
 from ledgerscore.sources.tables import read_payments, read_table
 
@@ -101,3 +102,53 @@ def points_from_fitted_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     coefs = coefficient_map(read_table(spark, data_dir, "coefficients"))
     encoded = woe_encoding_job(spark, data_dir)
     return points_from_woe(encoded, coefs).select("customer_id", "logit", "points")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+_JOB_LABELLED = f"""{FACTS.replace('facts AS', 'facts0 AS', 1)},
+facts AS (SELECT * FROM facts0 WHERE customer_id IS NOT NULL AND t IS NOT NULL),
+{ACTIVITY}, {RFMS_FIXED}, {ZSCORES}, {LABELLED}"""
+
+SCORECARD_FEATURES_JOB_SQL = f"WITH {_JOB_LABELLED} SELECT * FROM labelled"
+
+_JOB_ENCODED = f"""{_JOB_LABELLED},
+long AS (
+  SELECT customer_id, 'Recency' AS feature, CAST(recency AS DOUBLE) AS x, default_proxy AS y FROM labelled
+  UNION ALL SELECT customer_id, 'Frequency', CAST(frequency AS DOUBLE), default_proxy FROM labelled
+  UNION ALL SELECT customer_id, 'Monetary_Value', monetary_value, default_proxy FROM labelled
+  UNION ALL SELECT customer_id, 'Std_Deviation', std_deviation, default_proxy FROM labelled),
+edges AS (
+  SELECT feature, list_sort(list_distinct(quantile_cont(x, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS e
+  FROM long WHERE x IS NOT NULL GROUP BY feature),
+assigned AS (
+  SELECT l.customer_id, l.feature, l.y, CAST(len(list_filter(e[2:len(e) - 1], lambda v: v < l.x)) AS INTEGER) AS bin
+  FROM long l JOIN edges d ON l.feature = d.feature WHERE l.x IS NOT NULL AND len(e) >= 2),
+bins AS (SELECT feature, CAST(i - 1 AS INTEGER) AS bin FROM edges, range(1, len(e)) AS r(i)),
+counts AS (SELECT b.feature, b.bin, count(a.y) FILTER (WHERE a.y = 1) AS bad, count(a.y) FILTER (WHERE a.y = 0) AS good
+           FROM bins b LEFT JOIN assigned a ON a.feature = b.feature AND a.bin = b.bin GROUP BY b.feature, b.bin),
+tot AS (SELECT feature, sum(good) AS tg, sum(bad) AS tb FROM counts GROUP BY feature),
+woe AS (SELECT c.feature, c.bin, ln(greatest(good / tg, 1e-5) / greatest(bad / tb, 1e-5)) AS woe
+        FROM counts c JOIN tot USING (feature) WHERE tg > 0 AND tb > 0),
+enc AS (SELECT a.customer_id, a.feature, w.woe FROM assigned a JOIN woe w ON a.feature = w.feature AND a.bin = w.bin),
+encoded AS (
+  SELECT l.customer_id,
+    (SELECT woe FROM enc WHERE enc.customer_id = l.customer_id AND feature = 'Recency') AS recency_woe,
+    (SELECT woe FROM enc WHERE enc.customer_id = l.customer_id AND feature = 'Frequency') AS frequency_woe,
+    (SELECT woe FROM enc WHERE enc.customer_id = l.customer_id AND feature = 'Monetary_Value') AS monetary_value_woe,
+    (SELECT woe FROM enc WHERE enc.customer_id = l.customer_id AND feature = 'Std_Deviation') AS std_deviation_woe,
+    l.default_proxy
+  FROM labelled l)"""
+
+WOE_ENCODING_JOB_SQL = f"WITH {_JOB_ENCODED} SELECT * FROM encoded"
+
+POINTS_FROM_FITTED_WOE_SQL = f"""WITH {_JOB_ENCODED},
+c AS (SELECT max(coefficient) FILTER (WHERE feature = 'Intercept') AS i,
+             max(coefficient) FILTER (WHERE feature = 'Recency_WoE') AS cr,
+             max(coefficient) FILTER (WHERE feature = 'Frequency_WoE') AS cf,
+             max(coefficient) FILTER (WHERE feature = 'Monetary_Value_WoE') AS cm,
+             max(coefficient) FILTER (WHERE feature = 'Std_Deviation_WoE') AS cs FROM coefficients),
+l AS (SELECT customer_id, i + cr * recency_woe + cf * frequency_woe + cm * monetary_value_woe
+               + cs * std_deviation_woe AS logit, i FROM encoded, c)
+SELECT customer_id, logit, CAST(round_even(600 - (20 / ln(2)) * i - (20 / ln(2)) * logit, 0) AS INTEGER) AS points
+FROM l"""

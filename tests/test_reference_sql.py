@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import compare_with_sql
-from ledgerscore.plans import evaluation, features, modelling, profiling, requests, streams, woe
+from ledgerscore.plans import evaluation, features, modelling, profiling, requests, scorecard_flow, streams, woe
 
 CASES = [
     (features.parse_payments, features.PARSE_PAYMENTS_SQL),
@@ -134,3 +134,16 @@ STREAM_CASES = [
 def test_stream_final_state_matches_reference_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
+
+JOB_CASES = [
+    (scorecard_flow.scorecard_features_job, scorecard_flow.SCORECARD_FEATURES_JOB_SQL),
+    (scorecard_flow.woe_encoding_job, scorecard_flow.WOE_ENCODING_JOB_SQL),
+    (scorecard_flow.points_from_fitted_woe, scorecard_flow.POINTS_FROM_FITTED_WOE_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", JOB_CASES, ids=[q.__name__ for q, _ in JOB_CASES])
+def test_scorecard_jobs_match_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = f"{data_root}/{dataset}"
+    compare_with_sql(query(spark, data_dir), sql, data_dir)
