@@ -108,3 +108,20 @@ def test_grid_search_prefers_the_informative_model(spark):
     trees = tr.grid_search(folds, "boosted_trees_depth", {"n_estimators": [20], "max_depth": [3]}, spec, "y", "fold")
     linear = tr.grid_search(folds, "logistic", {"C": [1.0]}, spec, "y", "fold")
     assert trees.best_cv_auc > linear.best_cv_auc + 0.2
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01"])
+def test_logistic_scorecard_query_solves_its_objective(spark, data_root, dataset):
+    from ledgerscore.plans import scorecard_flow, training
+
+    data_dir = f"{data_root}/{dataset}"
+    rows = [r for r in scorecard_flow.woe_encoding_job(spark, data_dir).collect()
+            if None not in (r["recency_woe"], r["frequency_woe"], r["monetary_value_woe"], r["std_deviation_woe"])]
+    X = np.array([[r["recency_woe"], r["frequency_woe"], r["monetary_value_woe"], r["std_deviation_woe"]] for r in rows])
+    y = np.array([r["default_proxy"] for r in rows], dtype=float)
+    n, n1 = len(y), y.sum()
+    w = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
+    want = newton_logistic(X, y, w, 1.0)
+    got = {r["feature"]: r["coefficient"] for r in training.logistic_scorecard(spark, data_dir).collect()}
+    order = ["Recency_WoE", "Frequency_WoE", "Monetary_Value_WoE", "Std_Deviation_WoE", "Intercept"]
+    assert [got[k] for k in order] == pytest.approx(list(want), abs=1e-4)
