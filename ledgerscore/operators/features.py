@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.dates import (hour_of, month_of, plus_one_day, weekday_of,
                                          whole_days_between)
+from ledgerscore.session import reliable_checkpoint
 
 # Recency of the scorecard flow is measured to this fixed date.
 SCORECARD_AS_OF = dt.datetime(2025, 1, 1)
@@ -64,12 +65,16 @@ def _zero_filled(act: DataFrame, recency) -> DataFrame:
 def with_snapshot(act: DataFrame) -> DataFrame:
     """Attach the table-wide snapshot (latest time over all rows plus one day).
 
-    The snapshot is a one-row aggregate of the per-customer table, joined back
-    as a broadcast scalar; the null-customer group takes part before it is
-    dropped.
+    The per-customer aggregate is materialised once in the shared checkpoint
+    folder, so the payments are scanned a single time; the snapshot is then a
+    scalar read off that small table and attached as a literal.  The
+    null-customer group takes part before it is dropped.
     """
-    snap = act.agg(plus_one_day(F.max("last_time")).alias("snapshot"))
-    return act.crossJoin(F.broadcast(snap)).where(F.col("customer_id").isNotNull())
+    act = reliable_checkpoint(act)
+    latest = act.agg(F.max("last_time")).first()[0]
+    snapshot = plus_one_day(F.lit(latest).cast("timestamp_ntz")) if latest is not None \
+        else F.lit(None).cast("timestamp_ntz")
+    return act.where(F.col("customer_id").isNotNull()).withColumn("snapshot", snapshot)
 
 
 def rfms_snapshot(facts: DataFrame) -> DataFrame:

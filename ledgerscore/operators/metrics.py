@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.scorecard import risk_level, valid_probability
 from ledgerscore.operators.ordering import ordered_scan
+from ledgerscore.session import reliable_checkpoint
 
 GROUP = ["run_id", "split"]
 MAX_BROADCAST_GROUPS = 10_000
@@ -154,7 +155,7 @@ def binned_auc(usable: DataFrame, group: list[str] = GROUP, n_bins: int = 1000)
 
 def evaluation_report(scores: DataFrame, group: list[str] = GROUP) -> DataFrame:
     """Every metric of each group in one row: n_rows, AUC, Gini, both KS, confusion metrics."""
-    usable = usable_scores(scores, group)
+    usable = reliable_checkpoint(usable_scores(scores, group))
     counts = usable.groupBy(*group).agg(F.count(F.lit(1)).alias("n_rows"))
     ranking = ranking_metrics(score_levels(usable, group), group)
     ks_cum = ks_cumulative(cumulative_class_shares(usable, group), group)

@@ -142,9 +142,12 @@ def boxplot_stats(payments: DataFrame) -> DataFrame:
     iqr = q75 - q25
     lo_fence, hi_fence = q25 - 1.5 * iqr, q75 + 1.5 * iqr
     a = F.col("amount")
-    w = amounts.agg(F.min(F.when(a >= lo_fence, a)).alias("lw"), F.max(F.when(a <= hi_fence, a)).alias("uw")).first()
-    n_out = amounts.where((a < F.lit(w["lw"])) | (a > F.lit(w["uw"]))).count()
-    return spark.createDataFrame([(q25, q50, q75, iqr, w["lw"], w["uw"], n_out)], BOXPLOT_SCHEMA)
+    # The lower whisker is the smallest amount at or above the lower fence, so
+    # an amount lies below the whisker exactly when it lies below the fence
+    # (likewise above): whiskers and outliers come from one pass.
+    w = amounts.agg(F.min(F.when(a >= lo_fence, a)).alias("lw"), F.max(F.when(a <= hi_fence, a)).alias("uw"),
+                    F.count_if((a < lo_fence) | (a > hi_fence)).alias("n_out")).first()
+    return spark.createDataFrame([(q25, q50, q75, iqr, w["lw"], w["uw"], w["n_out"])], BOXPLOT_SCHEMA)
 
 
 def approx_amount_quartiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:

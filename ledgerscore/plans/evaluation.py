@@ -45,7 +45,7 @@ def ks_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ks_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = usable(spark, data_dir)
+    u = reliable_checkpoint(usable(spark, data_dir))
     both = u.groupBy(*GROUP).agg(F.count_if(F.col("label") == 1).alias("_p"),
                                  F.count_if(F.col("label") == 0).alias("_q"))
     ks = m.ks_cumulative(m.cumulative_class_shares(u))
@@ -88,7 +88,7 @@ def risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run with its test-split size, AUC, Gini and one-sided KS."""
     runs = read_table(spark, data_dir, "model_runs")
-    test = usable(spark, data_dir).where(F.col("split") == "test")
+    test = reliable_checkpoint(usable(spark, data_dir).where(F.col("split") == "test"))
     n_test = test.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_test"))
     rank = m.ranking_metrics(m.score_levels(test, ["run_id"]), ["run_id"])
     return (runs.join(n_test, "run_id", "left").join(rank, "run_id", "left")

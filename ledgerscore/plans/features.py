@@ -54,7 +54,7 @@ def customer_rfms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfms_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.rfms_zscores(rfms_fixed_date(spark, data_dir))
+    return lab.rfms_zscores(customer_rfms(spark, data_dir))
 
 
 def score_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
