@@ -89,3 +89,31 @@ def test_scorecard_requests_once_across_batches(spark, tmp_path):
     batch = score_woe_requests(rq.parse_woe_requests(spark.createDataFrame(first + second, REQUESTS_SCHEMA)), COEFS)
     want = {r["request_id"]: r for r in batch.collect()}
     assert {k: tuple(v) for k, v in got.items()} == {k: tuple(v) for k, v in want.items()}
+
+
+def test_risk_stream_final_state_equals_batch_scoring(spark, tmp_path, data_root):
+    from ledgerscore.operators import training as tr
+    from ledgerscore.plans import model_jobs
+    from ledgerscore.plans.training import DESIGN, SELECTION_LABEL, selection_table
+
+    data_dir = f"{data_root}/sf0.001"
+    model_dir = str(tmp_path / "models")
+    table = selection_table(spark, data_dir)
+    model = tr.fit_model(table.where(F.col("split") == "train"), "logistic", {"C": 1.0}, DESIGN, SELECTION_LABEL)
+    model.write().overwrite().save(f"{model_dir}/selected")
+    as_of = model_jobs.training_snapshot(spark, data_dir)
+    model_jobs.save_as_of(spark, as_of, model_dir)
+
+    landing = str(tmp_path / "landing")
+    payments = spark.read.schema(PAYMENTS_SCHEMA).parquet(f"{data_dir}/payments.parquet")
+    payments.repartition(4).write.parquet(landing)
+    work = str(tmp_path / "work")
+    jobs.run(jobs.risk_scoring_job(spark, landing, model, as_of, f"{work}/scores", f"{work}/ckpt",
+                                   max_files_per_trigger=1))
+    streamed = {r["customer_id"]: (r["risk_probability"], r["risk_level"])
+                for r in jobs.KeyedChangelog(f"{work}/scores", "customer_id").current(spark).collect()}
+    batch = {r["customer_id"]: (r["risk_probability"], r["risk_level"])
+             for r in model_jobs.batch_risk_scoring(spark, data_dir, model_dir).collect()}
+    assert streamed.keys() == batch.keys()
+    for k in batch:
+        assert streamed[k][0] == pytest.approx(batch[k][0], rel=1e-9) and streamed[k][1] == batch[k][1]
