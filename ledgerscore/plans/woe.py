@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.operators import binning as bn
 from ledgerscore.operators.coefficients import coefficient_map, required_coefficients
-from ledgerscore.operators.scoring import points_from_woe, score_customers
+from ledgerscore.operators.scoring import score_customers
 from ledgerscore.plans.features import customer_rfms, labelled_customers, rfms_fixed_date
 from ledgerscore.plans.sqltext import ACTIVITY, FACTS, FEATURE_LONG, LABELLED, QUARTILE_BINS, RFMS_FIXED, ZSCORES
 from ledgerscore.sources.tables import read_table

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.functions.timeparse import loose_event_time, strict_event_time
