@@ -181,7 +181,7 @@ class SearchResult:
 
 
 def grid_search(train: DataFrame, family: str, grid: dict, spec: FeatureSpec, label_col: str, fold_col: str,
-                weighted: bool = False, parallelism: int = 4) -> SearchResult:
+                weighted: bool = False, parallelism: int = 8) -> SearchResult:
     """Mean held-out AUC of every parameter combination; the best one refitted on all rows.
 
     Ties keep the earlier combination, as the grid is listed.
