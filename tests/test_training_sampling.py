@@ -125,3 +125,24 @@ def test_logistic_scorecard_query_solves_its_objective(spark, data_root, dataset
     got = {r["feature"]: r["coefficient"] for r in training.logistic_scorecard(spark, data_dir).collect()}
     order = ["Recency_WoE", "Frequency_WoE", "Monetary_Value_WoE", "Std_Deviation_WoE", "Intercept"]
     assert [got[k] for k in order] == pytest.approx(list(want), abs=1e-4)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_split_and_fold_queries_keep_their_promises(spark, data_root, dataset):
+    from ledgerscore.plans import modelling
+
+    data_dir = f"{data_root}/{dataset}"
+    split = {r["customer_id"]: (r["default_proxy"], r["split"]) for r in modelling.stratified_split(spark, data_dir).collect()}
+    again = {r["customer_id"]: (r["default_proxy"], r["split"]) for r in modelling.stratified_split(spark, data_dir).collect()}
+    assert split == again
+    n = len(split)
+    assert sum(1 for _, s in split.values() if s == "test") == math.ceil(0.2 * n)
+    for label in (0, 1):
+        members = [s for y, s in split.values() if y == label]
+        assert abs(sum(1 for s in members if s == "test") - 0.2 * len(members)) <= 1
+    for k in (5, 3):
+        folds = modelling.stratified_folds(spark, data_dir, k=k).collect()
+        assert {r["customer_id"] for r in folds} == {c for c, (_, s) in split.items() if s == "train"}
+        for label in (0, 1):
+            sizes = [sum(1 for r in folds if r["default_proxy"] == label and r["fold"] == f) for f in range(k)]
+            assert max(sizes) - min(sizes) <= 1
