@@ -51,9 +51,12 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int,
     wanted = sorted(set(r for r in ranks if 0 <= r < n))
     # bracket per rank: (lo value or None, hi value or None, values below lo, values inside)
     brackets = {r: (None, None, 0, n) for r in wanted}
+    # A bracket is settled once it holds few values, or one repeated value (then that
+    # value is the answer and fetching it costs one row), or when it stops shrinking.
+    settled: set[int] = set()
 
     for _ in range(MAX_ROUNDS):
-        open_ranks = [r for r in wanted if brackets[r][3] > buffer_limit]
+        open_ranks = [r for r in wanted if brackets[r][3] > buffer_limit and r not in settled]
         if not open_ranks:
             break
         proposals = []
@@ -74,12 +77,16 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int,
             a, b = approx[i]
             n_below_a, n_upto_b = counted[2 * i], counted[2 * i + 1]
             lo, hi, below, size = brackets[r]
+            previous = brackets[r]
             if n_below_a <= r < n_upto_b:
                 brackets[r] = (a, b, n_below_a, n_upto_b - n_below_a)
             elif n_below_a > r:  # proposal too high on the left: keep the old left side
                 brackets[r] = (lo, b, below, n_upto_b - below) if n_upto_b > r else brackets[r]
             else:  # proposal too low on the right: keep the old right side
                 brackets[r] = (a, hi, n_below_a, below + size - n_below_a) if n_below_a <= r else brackets[r]
+            new_lo, new_hi, _, new_size = brackets[r]
+            if (new_lo is not None and new_lo == new_hi) or new_size >= previous[3]:
+                settled.add(r)
 
     if not wanted:
         return {}
