@@ -120,3 +120,17 @@ def model_features_table(facts: DataFrame) -> DataFrame:
         F.coalesce("mean_amount", F.lit(0.0)).alias("monetary_value"),
         F.coalesce("std_amount", F.lit(0.0)).alias("std_deviation"),
         *calendar_columns())
+
+
+def model_features_as_of(activity: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Model-selection features from per-customer aggregates, recency measured to ``as_of``.
+
+    Used by batch and streaming risk scoring alike, so both measure recency to
+    the same reference date (the one stored with the model).
+    """
+    return activity.select(
+        "customer_id",
+        F.coalesce(whole_days_between("last_time", F.lit(as_of).cast("timestamp_ntz")), F.lit(0)).cast("bigint")
+        .alias("recency_days"),
+        F.col("n_rows").alias("frequency"), F.coalesce("mean_amount", F.lit(0.0)).alias("monetary_value"),
+        F.coalesce("std_amount", F.lit(0.0)).alias("std_deviation"), *calendar_columns())

@@ -25,7 +25,7 @@ from ledgerscore.functions.scorecard import risk_level
 from ledgerscore.functions.timeparse import strict_event_time
 from ledgerscore.operators import requests as rq
 from ledgerscore.operators.binning import FEATURE_COLUMNS, collect_lookup, woe_columns
-from ledgerscore.operators.features import SCORECARD_AS_OF, calendar_columns, customer_activity
+from ledgerscore.operators.features import SCORECARD_AS_OF, customer_activity, model_features_as_of
 from ledgerscore.operators.scoring import points_from_woe, score_woe_requests
 from ledgerscore.operators.training import PROBABILITY, predict
 from ledgerscore.operators.validation import payment_facts, reject_reason, typed_payments
@@ -100,16 +100,6 @@ def scorecard_points_job(spark: SparkSession, source: str, lookup: DataFrame, co
                   "update", available_now)
 
 
-def model_features_from_state(state: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Model-selection features of customers from their running aggregates, recency to ``as_of``."""
-    return state.select(
-        "customer_id",
-        F.coalesce(whole_days_between("last_time", F.lit(as_of).cast("timestamp_ntz")), F.lit(0)).cast("bigint")
-        .alias("recency_days"),
-        F.col("n_rows").alias("frequency"), F.coalesce("mean_amount", F.lit(0.0)).alias("monetary_value"),
-        F.coalesce("std_amount", F.lit(0.0)).alias("std_deviation"), *calendar_columns())
-
-
 def risk_scoring_job(spark: SparkSession, source: str, model, as_of: dt.datetime, scores_dir: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Rescore the customers each micro-batch touched with a fitted model; upsert by customer id."""
@@ -117,7 +107,7 @@ def risk_scoring_job(spark: SparkSession, source: str, model, as_of: dt.datetime
     agg = customer_state_stream(read_stream(spark, source, PAYMENTS_SCHEMA, max_files_per_trigger))
 
     def handle(df, bid):
-        scored = predict(model, model_features_from_state(df, as_of))
+        scored = predict(model, model_features_as_of(df, as_of))
         p = F.col(PROBABILITY)
         table.upsert(scored.select("customer_id", p.alias("risk_probability"), risk_level(p).alias("risk_level")), bid)
 
