@@ -161,29 +161,29 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
 
     With n sorted values s_0..s_{n-1} and h = p (n - 1), the quantile is
     s_floor(h) + (h - floor(h)) (s_floor(h)+1 - s_floor(h)); null when n = 0.
-    When the columns hold at most ``buffer_limit`` distinct values each, one
-    job fetches their value counts and everything is read off exactly;
-    otherwise every column is bracketed first (see :func:`order_statistics`).
+    One pass counts the values and estimates the distinct values of every
+    column.  Columns with few distinct values (however many rows) are then
+    resolved together from their value counts in one job; the others are
+    bracketed first (see :func:`order_statistics`).
     """
-    result = {}
-    pairs = _distinct_value_counts(df, columns, buffer_limit * len(columns))
-    if pairs is not None and all(len(v) <= buffer_limit for v in pairs.values()):
-        for c in columns:
-            n = sum(cnt for _, cnt in pairs[c])
-            if n == 0:
-                result[c] = (0, [None] * len(probs))
-            else:
-                result[c] = (n, _interpolate(n, probs, _ranks_from_pairs(pairs[c], _needed_ranks(n, probs))))
-        return result
-    counts = df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(c)
-                      for c in columns]).first()
+    stats = df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(f"n{i}")
+                     for i, c in enumerate(columns)],
+                   *[F.approx_count_distinct(F.col(c).cast("double")).alias(f"d{i}")
+                     for i, c in enumerate(columns)]).first()
+    counts = {c: stats[f"n{i}"] for i, c in enumerate(columns)}
+    # The distinct estimate has a few percent of error: keep a margin below the limit.
+    small = [c for i, c in enumerate(columns) if counts[c] > 0 and stats[f"d{i}"] <= 0.8 * buffer_limit]
+    result = {c: (0, [None] * len(probs)) for c in columns if counts[c] == 0}
+    pairs = _distinct_value_counts(df, small, buffer_limit * len(small)) if small else {}
     for c in columns:
         n = counts[c]
         if n == 0:
-            result[c] = (0, [None] * len(probs))
             continue
-        stats = order_statistics(df, c, _needed_ranks(n, probs), n, buffer_limit)
-        result[c] = (n, _interpolate(n, probs, stats))
+        if pairs is not None and c in pairs and len(pairs[c]) <= buffer_limit:
+            stats_c = _ranks_from_pairs(pairs[c], _needed_ranks(n, probs))
+        else:
+            stats_c = order_statistics(df, c, _needed_ranks(n, probs), n, buffer_limit)
+        result[c] = (n, _interpolate(n, probs, stats_c))
     return result
 
 
