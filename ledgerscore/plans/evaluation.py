@@ -118,7 +118,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("experiment_id", "run_id", "family", "model_uri", "auc"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 _USABLE = """u AS (
   SELECT DISTINCT run_id, customer_id, split, label, score, prediction FROM model_scores

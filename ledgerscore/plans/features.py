@@ -83,7 +83,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.class_balance(labelled_customers(spark, data_dir))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 PARSE_PAYMENTS_SQL = f"""
 SELECT transaction_id, batch_id, account_id, subscription_id, customer_id, currency_code, country_code,

@@ -46,7 +46,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.design_matrix(selection_features(spark, data_dir))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 BALANCED_WEIGHTS_SQL = f"""WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, {ZSCORES}, {LABELLED},
 c AS (SELECT default_proxy, count(*) AS n FROM labelled GROUP BY default_proxy)

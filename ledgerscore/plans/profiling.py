@@ -100,7 +100,7 @@ def profiling_report_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return spark.read.schema(report.schema).json(out)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 def _missing_branch(name: str, dtype) -> str:
     cond = f"{name} IS NULL" + (f" OR isnan({name})" if isinstance(dtype, T.DoubleType) else "")

@@ -38,7 +38,7 @@ def scorecard_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_record_json(scored)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 _REQUEST_TIME = strict_time("json_extract_string(el, '$.TransactionStartTime')", allow_z=False)
 

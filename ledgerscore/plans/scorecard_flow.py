@@ -104,7 +104,7 @@ def points_from_fitted_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     return points_from_woe(encoded, coefs).select("customer_id", "logit", "points")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 _JOB_LABELLED = f"""{FACTS.replace('facts AS', 'facts0 AS', 1)},
 facts AS (SELECT * FROM facts0 WHERE customer_id IS NOT NULL AND t IS NOT NULL),

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries.
+"""DuckDB SQL fragments shared by the result SQL of the queries.
 
-The reference SQL states what a query returns in plain single-node SQL over
+The result SQL states what a query returns in plain single-node SQL over
 views named after the tables; tests run it in DuckDB and compare results.
 """
 

@@ -82,7 +82,7 @@ def stream_payments_ingest(spark: SparkSession, data_dir: str, work_dir: str | N
     return jobs.ingested(spark, f"{w}/clean", f"{w}/quarantine")
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 RFMS_STATE_SQL = f"""WITH {FACTS}, {ACTIVITY}
 SELECT customer_id, last_time, n_rows, n_times, mean_amount, std_amount FROM activity WHERE customer_id IS NOT NULL"""

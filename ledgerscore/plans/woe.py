@@ -75,7 +75,7 @@ def raw_to_points_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_customers(rfms_fixed_date(spark, data_dir), read_table(spark, data_dir, "bin_lookup"), coefs)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 _RFMS_SRC = f"WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, src AS (SELECT *, 0 AS default_proxy FROM rfms), {FEATURE_LONG}"
 _LABELLED_SRC = (f"WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED}, {ZSCORES}, {LABELLED}, "

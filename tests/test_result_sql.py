@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_root, dataset, query, sql):
+def test_query_matches_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
 
@@ -43,7 +43,7 @@ WOE_CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", WOE_CASES, ids=[q.__name__ for q, _ in WOE_CASES])
-def test_binning_matches_reference_sql(spark, data_root, dataset, query, sql):
+def test_binning_matches_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
 
@@ -67,7 +67,7 @@ EVAL_CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", EVAL_CASES, ids=[q.__name__ for q, _ in EVAL_CASES])
-def test_evaluation_matches_reference_sql(spark, data_root, dataset, query, sql):
+def test_evaluation_matches_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
 
@@ -89,7 +89,7 @@ PROFILE_CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", PROFILE_CASES, ids=[q.__name__ for q, _ in PROFILE_CASES])
-def test_profile_matches_reference_sql(spark, data_root, dataset, query, sql):
+def test_profile_matches_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
 
@@ -102,7 +102,7 @@ REQUEST_CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", REQUEST_CASES, ids=[q.__name__ for q, _ in REQUEST_CASES])
-def test_requests_match_reference_sql(spark, data_root, dataset, query, sql):
+def test_requests_match_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
 
@@ -116,7 +116,7 @@ MODELLING_CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", MODELLING_CASES, ids=[q.__name__ for q, _ in MODELLING_CASES])
-def test_modelling_inputs_match_reference_sql(spark, data_root, dataset, query, sql):
+def test_modelling_inputs_match_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
 
@@ -131,7 +131,7 @@ STREAM_CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
-def test_stream_final_state_matches_reference_sql(spark, data_root, dataset, query, sql):
+def test_stream_final_state_matches_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)
 
@@ -144,6 +144,6 @@ JOB_CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", JOB_CASES, ids=[q.__name__ for q, _ in JOB_CASES])
-def test_scorecard_jobs_match_reference_sql(spark, data_root, dataset, query, sql):
+def test_scorecard_jobs_match_result_sql(spark, data_root, dataset, query, sql):
     data_dir = f"{data_root}/{dataset}"
     compare_with_sql(query(spark, data_dir), sql, data_dir)

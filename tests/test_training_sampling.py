@@ -16,7 +16,7 @@ from ledgerscore.operators.ordering import ordered_scan
 
 
 def newton_logistic(X, y, w, C):
-    """Reference solution of 0.5 * ||beta||^2 + C * sum(w * logloss) with the intercept last."""
+    """Exact solution of 0.5 * ||beta||^2 + C * sum(w * logloss) with the intercept last."""
     A = np.hstack([X, np.ones((len(X), 1))])
     beta = np.zeros(A.shape[1])
     for _ in range(100):
