@@ -10,15 +10,26 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
+def wall_clock(value: dt.datetime | dt.date | None) -> Column:
+    """A ``timestamp_ntz`` literal of a naive date-time.
+
+    Built from its ISO text: a Python ``datetime`` literal would be taken as
+    an instant in the session time zone, which can move the wall clock.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_column(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         return F.col(value)
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
+    if isinstance(value, (dt.datetime, dt.date)):
+        return wall_clock(value)
     return F.lit(value)
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.dates import (hour_of, month_of, plus_one_day, weekday_of,
+from ledgerscore.functions.dates import (hour_of, month_of, plus_one_day, wall_clock, weekday_of,
                                          whole_days_between)
 from ledgerscore.session import reliable_checkpoint
 
@@ -72,8 +72,7 @@ def with_snapshot(act: DataFrame) -> DataFrame:
     """
     act = reliable_checkpoint(act)
     latest = act.agg(F.max("last_time")).first()[0]
-    snapshot = plus_one_day(F.lit(latest).cast("timestamp_ntz")) if latest is not None \
-        else F.lit(None).cast("timestamp_ntz")
+    snapshot = plus_one_day(wall_clock(latest)) if latest is not None else wall_clock(None)
     return act.where(F.col("customer_id").isNotNull()).withColumn("snapshot", snapshot)
 
 
@@ -130,7 +129,7 @@ def model_features_as_of(activity: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     return activity.select(
         "customer_id",
-        F.coalesce(whole_days_between("last_time", F.lit(as_of).cast("timestamp_ntz")), F.lit(0)).cast("bigint")
+        F.coalesce(whole_days_between("last_time", wall_clock(as_of)), F.lit(0)).cast("bigint")
         .alias("recency_days"),
         F.col("n_rows").alias("frequency"), F.coalesce("mean_amount", F.lit(0.0)).alias("monetary_value"),
         F.coalesce("std_amount", F.lit(0.0)).alias("std_deviation"), *calendar_columns())

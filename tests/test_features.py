@@ -119,3 +119,14 @@ def test_elapsed_days_ignore_session_time_zone(spark):
         assert [r[0] for r in df.select(whole_days_between("a", "b")).collect()] == [2, 1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_fixed_date_recency_ignores_session_time_zone(spark, seven):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = by_customer(feat.rfms_fixed_date(seven))
+        snap = by_customer(feat.rfms_snapshot(seven))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {c: r["recency"] for c, r in got.items()} == {"CUST_A": -5, "CUST_B": -20, "CUST_C": -20, "CUST_D": -1}
+    assert snap["CUST_A"]["recency"] == 16
