@@ -17,7 +17,7 @@ import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,11 +158,21 @@ def bin_label_counts(labelled: DataFrame, edges: dict[str, list[float]], label_c
 
 def bin_shares(counts: DataFrame) -> DataFrame:
     """Each bin's share of its feature's goods and bads (null when a total is 0), not floored."""
-    totals = counts.groupBy("feature").agg(F.sum("good_count").alias("_tg"), F.sum("bad_count").alias("_tb"))
-    return (counts.join(F.broadcast(totals), "feature")
-            .select("feature", "bin",
-                    F.try_divide(F.col("good_count").cast("double"), F.col("_tg")).alias("good_share"),
-                    F.try_divide(F.col("bad_count").cast("double"), F.col("_tb")).alias("bad_share")))
+    totals = with_feature_totals(counts)
+    return totals.select("feature", "bin",
+                         F.try_divide(F.col("good_count").cast("double"), F.col("_tg")).alias("good_share"),
+                         F.try_divide(F.col("bad_count").cast("double"), F.col("_tb")).alias("bad_share"))
+
+
+def with_feature_totals(counts: DataFrame) -> DataFrame:
+    """Goods and bads of each feature on every bin row.
+
+    The counts table has one row per feature and bin (a few dozen rows), so a
+    window over it is cheap and avoids evaluating the counts twice.
+    """
+    per_feature = Window.partitionBy("feature")
+    return counts.select("*", F.sum("good_count").over(per_feature).alias("_tg"),
+                         F.sum("bad_count").over(per_feature).alias("_tb"))
 
 
 def woe_table(counts: DataFrame, floor: float = SHARE_FLOOR) -> DataFrame:
@@ -172,10 +182,9 @@ def woe_table(counts: DataFrame, floor: float = SHARE_FLOOR) -> DataFrame:
     floored at ``floor``; woe = ln(g / b) (positive means safer) and the
     bin's IV term is (g - b) * woe.  Empty bins stay, with woe 0.
     """
-    totals = counts.groupBy("feature").agg(F.sum("good_count").alias("_tg"), F.sum("bad_count").alias("_tb"))
     g = F.greatest(F.col("good_count") / F.col("_tg"), F.lit(floor))
     b = F.greatest(F.col("bad_count") / F.col("_tb"), F.lit(floor))
-    return (counts.join(F.broadcast(totals), "feature")
+    return (with_feature_totals(counts)
             .where((F.col("_tg") > 0) & (F.col("_tb") > 0))
             .select("feature", "bin", "lo", "hi", "total_count", "bad_count", "good_count",
                     g.alias("good_share"), b.alias("bad_share"))

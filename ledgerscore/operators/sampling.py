@@ -23,9 +23,26 @@ def seeded_hash(seed: int, key: str) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.col(key).cast("string"))
 
 
+MAX_CLASSES = 1000
+
+
 def class_counts(df: DataFrame, label_col: str) -> dict:
-    """Rows per class (a handful of rows, collected)."""
-    return {r[label_col]: r["count"] for r in df.groupBy(label_col).count().collect()}
+    """Rows per class: a handful of rows, fetched after a size check."""
+    rows = df.groupBy(label_col).count().limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"{label_col} has more than {MAX_CLASSES} classes")
+    return {r[label_col]: r["count"] for r in rows}
+
+
+def class_weight_expr(label: Column, counts: dict) -> Column:
+    """n / (2 * rows of the row's class) as a literal lookup on the label."""
+    n = sum(counts.values())
+    expr = None
+    for c, k in counts.items():
+        cond = label.isNull() if c is None else (label == F.lit(c))
+        w = F.lit(n / (2.0 * k))
+        expr = F.when(cond, w) if expr is None else expr.when(cond, w)
+    return expr if expr is not None else F.lit(None).cast("double")
 
 
 def largest_remainder_quotas(counts: dict, share: float, total: int) -> dict:
@@ -71,9 +88,9 @@ def stratified_folds(df: DataFrame, k: int, label_col: str = "default_proxy", ke
 
 
 def balanced_weights(df: DataFrame, label_col: str = "default_proxy") -> DataFrame:
-    """Add ``weight`` = n / (2 * rows of the row's class); each class sums to n / 2."""
-    per_class = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_nc"))
-    total = per_class.agg(F.sum("_nc").alias("_n"))
-    # One row per class: a bounded, broadcast lookup.
-    weights = per_class.crossJoin(total).select(label_col, (F.col("_n") / (2.0 * F.col("_nc"))).alias("weight"))
-    return df.join(F.broadcast(weights), label_col, "left")
+    """Add ``weight`` = n / (2 * rows of the row's class); each class sums to n / 2.
+
+    The class sizes are one small aggregate; the weights are then literals,
+    so weighting is a projection with no join.
+    """
+    return df.withColumn("weight", class_weight_expr(F.col(label_col), class_counts(df, label_col)))

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.operators import preprocessing as pp
+from ledgerscore.operators.sampling import class_counts, class_weight_expr
 
 PROBABILITY = "risk_probability"
 
@@ -95,10 +96,7 @@ def penalized_logistic(df: DataFrame, inputs: list[str], label_col: str, weight_
 
 def with_balanced_weight(df: DataFrame, label_col: str, weight_col: str = "_weight") -> DataFrame:
     """Class-balancing weights n / (2 * rows of the class), computed on ``df`` itself."""
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_nc"))
-    total = counts.agg(F.sum("_nc").alias("_n"))
-    weights = counts.crossJoin(total).select(label_col, (F.col("_n") / (2.0 * F.col("_nc"))).alias(weight_col))
-    return df.join(F.broadcast(weights), label_col)
+    return df.withColumn(weight_col, class_weight_expr(F.col(label_col), class_counts(df, label_col)))
 
 
 # ------------------------------------------------------------------ model families

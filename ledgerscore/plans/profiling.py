@@ -37,7 +37,8 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.frequency_histogram(pr.transactions_per_customer(read_payments(spark, data_dir)))
+    """Per-customer counts are materialised once: the range and the bins both read them."""
+    return pr.frequency_histogram(reliable_checkpoint(pr.transactions_per_customer(read_payments(spark, data_dir))))
 
 
 def describe_amount(spark: SparkSession, data_dir: str) -> DataFrame:
