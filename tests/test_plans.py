@@ -28,3 +28,23 @@ def test_feature_scan_reads_three_columns_and_pushes_the_null_filter(spark, data
     assert "ReadSchema: struct<customer_id:string,amount:double,transaction_start_time:string>" in scan
     assert "PushedFilters: [IsNotNull(customer_id)]" in scan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_hot_customer_is_combined_before_the_shuffle(spark):
+    import datetime as dt
+
+    from ledgerscore.operators import features as feat
+
+    # Made-up activity: one customer holds a third of all rows.
+    rows = [("HOT", float(i % 97), dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i)) for i in range(3000)]
+    rows += [(f"C{i % 600}", float(i % 13), dt.datetime(2024, 2, 1) + dt.timedelta(hours=i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "customer_id string, amount double, event_time timestamp_ntz").repartition(12)
+    out = feat.rfms_fixed_date(df)
+    plan = physical_plan(out)
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_max" in plan[exchange:] and "partial_stddev_samp" in plan[exchange:]
+    hot = out.where("customer_id = 'HOT'").collect()[0]
+    amounts = [float(i % 97) for i in range(3000)]
+    mean = sum(amounts) / len(amounts)
+    assert hot["frequency"] == 3000 and hot["monetary_value"] == pytest.approx(mean)
+    assert out.count() == 601
