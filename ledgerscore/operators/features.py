@@ -133,3 +133,13 @@ def model_features_as_of(activity: DataFrame, as_of: dt.datetime) -> DataFrame:
         .alias("recency_days"),
         F.col("n_rows").alias("frequency"), F.coalesce("mean_amount", F.lit(0.0)).alias("monetary_value"),
         F.coalesce("std_amount", F.lit(0.0)).alias("std_deviation"), *calendar_columns())
+
+
+def model_features_per_customer(activity: DataFrame) -> DataFrame:
+    """Model-selection features with each customer's recency measured to its own last payment plus one day."""
+    return activity.select(
+        "customer_id",
+        F.coalesce(whole_days_between("last_time", plus_one_day("last_time")), F.lit(0)).cast("bigint")
+        .alias("recency_days"),
+        F.col("n_rows").alias("frequency"), F.coalesce("mean_amount", F.lit(0.0)).alias("monetary_value"),
+        F.coalesce("std_amount", F.lit(0.0)).alias("std_deviation"), *calendar_columns())

@@ -53,15 +53,21 @@ def payment_facts(raw: DataFrame, customer_col: str = "customer_id",
         nan_to_null(amount_col).alias("amount"))
 
 
-def reject_reason(customer: Column, event_time: Column, amount: Column) -> Column:
-    """First failing rule for a payment, or null when the payment is valid."""
-    return (F.when(customer.isNull() | customer.rlike(r"^\s*$"), F.lit(MISSING_CUSTOMER))
-            .when(event_time.isNull(), F.lit(INVALID_TIME))
-            .when(amount.isNull() | F.isnan(amount), F.lit(MISSING_AMOUNT))
-            .when(amount <= 0, F.lit(NON_POSITIVE_AMOUNT)))
+def reject_reason(customer: Column, event_time: Column, amount: Column,
+                  require_positive_amount: bool = True) -> Column:
+    """First failing rule for a payment, or null when the payment is valid.
+
+    Credits are negative amounts; scoring requests accept only positive ones,
+    so that rule is on by default and can be switched off for feature work.
+    """
+    reason = (F.when(customer.isNull() | customer.rlike(r"^\s*$"), F.lit(MISSING_CUSTOMER))
+              .when(event_time.isNull(), F.lit(INVALID_TIME))
+              .when(amount.isNull() | F.isnan(amount), F.lit(MISSING_AMOUNT)))
+    return reason.when(amount <= 0, F.lit(NON_POSITIVE_AMOUNT)) if require_positive_amount else reason
 
 
-def validate_payments(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def validate_payments(raw: DataFrame, keep: list[str] | None = None,
+                      require_positive_amount: bool = True) -> DataFrame:
     """Tag each raw payment with ``valid`` and ``reject_reason``.
 
     ``keep`` lists the raw columns to carry along (default: transaction and
@@ -69,7 +75,7 @@ def validate_payments(raw: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     keep = keep or ["transaction_id", "customer_id"]
     reason = reject_reason(F.col("customer_id"), strict_event_time(F.col("transaction_start_time")),
-                           F.col("amount"))
+                           F.col("amount"), require_positive_amount)
     return (raw.select(*keep, reason.alias("reject_reason"))
             .select(*keep, F.col("reject_reason").isNull().alias("valid"), "reject_reason"))
 

@@ -17,6 +17,7 @@ can start again from the next batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -30,10 +31,16 @@ class BatchFolders:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """All batches written so far; with ``schema``, an empty table before the first batch."""
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+        try:
+            return reader.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+        except AnalysisException:
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema)
 
 
 class KeyedChangelog:

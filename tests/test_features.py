@@ -130,3 +130,20 @@ def test_fixed_date_recency_ignores_session_time_zone(spark, seven):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert {c: r["recency"] for c, r in got.items()} == {"CUST_A": -5, "CUST_B": -20, "CUST_C": -20, "CUST_D": -1}
     assert snap["CUST_A"]["recency"] == 16
+
+
+def test_signed_amounts_can_be_accepted(spark):
+    from ledgerscore.operators.validation import validate_payments
+
+    # Made-up raw records: a credit (negative amount) and a debit.
+    raw = spark.createDataFrame([("TX-1", "CU-1", -5.0, "2024-01-01T00:00:00Z"), ("TX-2", "CU-1", 5.0, "2024-01-01T00:00:00Z")],
+                                "transaction_id string, customer_id string, amount double, transaction_start_time string")
+    strict = {r["transaction_id"]: r["reject_reason"] for r in validate_payments(raw).collect()}
+    loose = {r["transaction_id"]: r["valid"] for r in validate_payments(raw, require_positive_amount=False).collect()}
+    assert strict == {"TX-1": "non-positive amount", "TX-2": None} and loose == {"TX-1": True, "TX-2": True}
+
+
+def test_per_customer_model_features(seven):
+    got = {r["customer_id"]: r["recency_days"]
+           for r in feat.model_features_per_customer(feat.customer_activity(seven)).collect()}
+    assert set(got.values()) == {1}
