@@ -96,8 +96,15 @@ def frequency_histogram(per_customer: DataFrame, n_bins: int = 50, value_col: st
         F.when(F.col("_mx") == F.col("_mn"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"))
     rng = rng.where(F.col("_lo").isNotNull())
     width = (F.col("_hi") - F.col("_lo")) / F.lit(n_bins)
-    binned = per_customer.crossJoin(F.broadcast(rng)).select(
-        F.least(F.floor((F.col(value_col) - F.col("_lo")) / width), F.lit(n_bins - 1)).cast("int").alias("bin"))
+    guess = F.least(F.floor((F.col(value_col) - F.col("_lo")) / width), F.lit(n_bins - 1)).cast("int")
+    # Division can land one bin off at an exact edge: settle against the edges as emitted.
+    lo_of = lambda b: F.col("_lo") + b * width
+    value = F.col(value_col)
+    settled = (F.when(value < lo_of(F.col("_b")), F.col("_b") - 1)
+               .when((F.col("_b") < n_bins - 1) & (value >= lo_of(F.col("_b") + 1)), F.col("_b") + 1)
+               .otherwise(F.col("_b")))
+    binned = (per_customer.crossJoin(F.broadcast(rng)).select(value_col, "_lo", "_hi", guess.alias("_b"))
+              .select(settled.cast("int").alias("bin")))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n_customers"))
     bins = rng.select("_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))
     w = (F.col("_hi") - F.col("_lo")) / F.lit(n_bins)

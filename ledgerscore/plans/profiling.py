@@ -137,7 +137,9 @@ FROM ({TRANSACTIONS_PER_CUSTOMER_SQL}) ORDER BY rank LIMIT 5"""
 FREQUENCY_HISTOGRAM_SQL = f"""WITH pc AS ({TRANSACTIONS_PER_CUSTOMER_SQL}),
 r AS (SELECT CASE WHEN max(n_rows) = min(n_rows) THEN min(n_rows) - 0.5 ELSE min(n_rows) END AS lo,
              CASE WHEN max(n_rows) = min(n_rows) THEN max(n_rows) + 0.5 ELSE max(n_rows) END AS hi FROM pc),
-b AS (SELECT least(CAST(floor((n_rows - lo) / ((hi - lo) / 50)) AS INTEGER), 49) AS bin FROM pc, r),
+g0 AS (SELECT n_rows, lo, hi, least(CAST(floor((n_rows - lo) / ((hi - lo) / 50)) AS INTEGER), 49) AS g FROM pc, r),
+b AS (SELECT CASE WHEN n_rows < lo + g * ((hi - lo) / 50) THEN g - 1
+                  WHEN g < 49 AND n_rows >= lo + (g + 1) * ((hi - lo) / 50) THEN g + 1 ELSE g END AS bin FROM g0),
 c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
 SELECT CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / 50) AS lo, lo + (i + 1) * ((hi - lo) / 50) AS hi,
        coalesce(c.n, 0) AS n_customers

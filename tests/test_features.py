@@ -147,3 +147,15 @@ def test_per_customer_model_features(seven):
     got = {r["customer_id"]: r["recency_days"]
            for r in feat.model_features_per_customer(feat.customer_activity(seven)).collect()}
     assert set(got.values()) == {1}
+
+
+def test_histogram_bins_agree_with_their_edges(spark):
+    from ledgerscore.operators.profiling import frequency_histogram
+
+    # Counts 0..34: at n = 17 plain division lands one bin below the emitted edges.
+    counts = spark.createDataFrame([(f"c{i}", i) for i in range(35)], "customer_id string, n_rows long")
+    bins = frequency_histogram(counts).collect()
+    for b in bins:
+        inside = [n for n in range(35) if b["lo"] <= n < b["hi"] or (b["bin"] == 49 and n == 34)]
+        assert b["n_customers"] == len(inside), (b, inside)
+    assert sum(b["n_customers"] for b in bins) == 35
