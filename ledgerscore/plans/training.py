@@ -61,8 +61,9 @@ def cluster_proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-selection features joined one-to-one with the cluster label, split 80/20."""
     feats = reliable_checkpoint(model_features_table(spark, data_dir))
-    labels = seg.cluster_proxy_label(seg.kmeans_segments(feats, seed=SEED))
-    table = feats.join(labels, "customer_id", "inner")
+    columns = [c for c in feats.columns if c != "customer_id"]
+    # The segments carry every feature column, so the label needs no join back.
+    table = seg.cluster_proxy_label(seg.kmeans_segments(feats, seed=SEED, keep=columns), keep=columns)
     return reliable_checkpoint(stratified_split(table, SELECTION_LABEL, seed=SEED))
 
 
