@@ -193,3 +193,66 @@ def time_ordered_payments(payments: DataFrame) -> DataFrame:
 
 def approx_quantile_summary(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     return approx_quantiles(df, [column], probs)[column]
+
+
+def profile_sections(payments: DataFrame, per_customer: DataFrame, categories: DataFrame) -> dict[str, DataFrame]:
+    """Every profile section, sharing passes over the payment log.
+
+    One wide aggregate gives the row count, the missing values of every
+    column, the amount summary and the date span; the per-customer counts
+    and category counts are passed in materialised; the amount quartiles are
+    computed once for both the description and the box plot.  The sections
+    equal the single-purpose queries above.
+    """
+    spark = payments.sparkSession
+    dtypes = dict(payments.dtypes)
+    a = nan_to_null("amount")
+    t = loose_event_time(F.col("transaction_start_time"))
+    missing = []
+    for c in payments.columns:
+        cond = F.col(c).isNull()
+        if dtypes[c] in ("double", "float"):
+            cond = cond | F.isnan(c)
+        missing.append(F.count_if(cond).alias(f"m_{c}"))
+    wide = payments.agg(
+        F.count(F.lit(1)).alias("rows"), *missing,
+        F.count(a).alias("n"), F.avg(a).alias("mean"), F.stddev_samp(a).alias("std"),
+        F.min(a).alias("min"), F.max(a).alias("max"), F.min(t).alias("t0"), F.max(t).alias("t1")).first()
+
+    counts = spark.createDataFrame([(wide["rows"], per_customer.count())], "n_rows bigint, n_customers bigint")
+    ranked = sorted(((c, wide[f"m_{c}"]) for c in payments.columns if wide[f"m_{c}"] > 0),
+                    key=lambda x: (-x[1], x[0]))
+    missing_df = spark.createDataFrame(
+        [(c, n, 100.0 * n / wide["rows"], i + 1) for i, (c, n) in enumerate(ranked)],
+        "column_name string, n_missing bigint, pct_missing double, rank int")
+
+    amounts = _amounts(payments)
+    _, (q25, q50, q75) = exact_quantiles(amounts, ["amount"], [0.25, 0.5, 0.75])["amount"]
+    describe = spark.createDataFrame([(wide["n"], wide["mean"], wide["std"], wide["min"], q25, q50, q75, wide["max"])],
+                                     DESCRIBE_SCHEMA)
+    if q25 is None:
+        box = spark.createDataFrame([(None, None, None, None, None, None, 0)], BOXPLOT_SCHEMA)
+    else:
+        iqr = q75 - q25
+        lo_fence, hi_fence = q25 - 1.5 * iqr, q75 + 1.5 * iqr
+        col = F.col("amount")
+        w = amounts.agg(F.min(F.when(col >= lo_fence, col)).alias("lw"), F.max(F.when(col <= hi_fence, col)).alias("uw"),
+                        F.count_if((col < lo_fence) | (col > hi_fence)).alias("n_out")).first()
+        box = spark.createDataFrame([(q25, q50, q75, iqr, w["lw"], w["uw"], w["n_out"])], BOXPLOT_SCHEMA)
+
+    span = spark.createDataFrame([(wide["t0"], wide["t1"])], "a timestamp_ntz, b timestamp_ntz").select(
+        F.to_date("a").alias("first_date"), F.to_date("b").alias("last_date"),
+        whole_days_between("a", "b").alias("span_days"))
+    top_cat = top_values(categories.where(F.col("column_name") == "product_category")
+                         .select(F.col("value").alias("product_category"), "n_rows"), "product_category")
+    return {
+        "dataset_counts": counts,
+        "missing_profile": missing_df,
+        "value_counts": categories,
+        "top_categories": top_cat,
+        "top_customers": top_values(per_customer, "customer_id"),
+        "frequency_histogram": frequency_histogram(per_customer),
+        "describe_amount": describe,
+        "boxplot_stats": box,
+        "date_span": span,
+    }

@@ -74,28 +74,26 @@ def _as_report(section: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
         "section", "item", "p.metric", "p.value")
 
 
+REPORT_KEYS = {"dataset_counts": [], "missing_profile": ["column_name"], "value_counts": ["column_name", "value"],
+               "top_categories": ["rank"], "top_customers": ["rank"], "frequency_histogram": ["bin"],
+               "describe_amount": [], "boxplot_stats": [], "date_span": []}
+
+
 def profiling_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every profile section as one long report table, written as JSON and returned.
 
-    The per-customer counts are materialised once and feed the top-customer
-    list and the histogram.
+    The sections share their passes over the payment log (see
+    ``profile_sections``); per-customer and category counts are materialised
+    once and feed several sections.
     """
     payments = read_payments(spark, data_dir)
     per_customer = reliable_checkpoint(pr.transactions_per_customer(payments))
-    sections = [
-        _as_report("dataset_counts", pr.dataset_counts(payments), []),
-        _as_report("missing_profile", pr.missing_profile(payments), ["column_name"]),
-        _as_report("value_counts", pr.value_counts(payments), ["column_name", "value"]),
-        _as_report("top_categories", pr.top_categories(payments), ["rank"]),
-        _as_report("top_customers", pr.top_values(per_customer, "customer_id"), ["rank"]),
-        _as_report("frequency_histogram", pr.frequency_histogram(per_customer), ["bin"]),
-        _as_report("describe_amount", pr.describe_amount(payments), []),
-        _as_report("boxplot_stats", pr.boxplot_stats(payments), []),
-        _as_report("date_span", pr.date_span(payments), []),
-    ]
-    report = sections[0]
-    for s in sections[1:]:
-        report = report.unionByName(s)
+    categories = reliable_checkpoint(pr.value_counts(payments))
+    sections = pr.profile_sections(payments, per_customer, categories)
+    parts = [_as_report(name, sections[name], keys) for name, keys in REPORT_KEYS.items()]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
     out = output_dir or scratch_folder(spark, "profile")
     report.write.mode("overwrite").json(out)
     return spark.read.schema(report.schema).json(out)

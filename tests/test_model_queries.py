@@ -53,3 +53,23 @@ def test_profile_report_agrees_with_the_profile_queries(spark, data_dir):
         assert got[("top_customers", str(r["rank"]), "customer_id")] == r["customer_id"]
     span = profiling.date_span(spark, data_dir).collect()[0]
     assert got[("date_span", "", "span_days")] == str(span["span_days"])
+
+
+def test_shared_pass_sections_equal_the_single_queries(spark, data_dir):
+    from ledgerscore.operators import profiling as pr
+    from ledgerscore.sources.tables import read_payments
+
+    payments = read_payments(spark, data_dir)
+    per_customer = pr.transactions_per_customer(payments)
+    sections = pr.profile_sections(payments, per_customer, pr.value_counts(payments))
+    singles = {"dataset_counts": profiling.dataset_counts, "missing_profile": profiling.missing_profile,
+               "top_categories": profiling.top_categories, "top_customers": profiling.top_customers,
+               "frequency_histogram": profiling.frequency_histogram, "describe_amount": profiling.describe_amount,
+               "boxplot_stats": profiling.boxplot_stats, "date_span": profiling.date_span}
+    for name, query in singles.items():
+        a = sorted(tuple(r) for r in sections[name].collect())
+        b = sorted(tuple(r) for r in query(spark, data_dir).collect())
+        assert len(a) == len(b), name
+        for ra, rb in zip(a, b):
+            for va, vb in zip(ra, rb):
+                assert va == pytest.approx(vb, rel=1e-12) if isinstance(va, float) else va == vb, (name, ra, rb)
