@@ -56,6 +56,20 @@ def categories(df: DataFrame, columns: list[str] = list(CATEGORICAL_FEATURES)) -
     return out
 
 
+def design_state(df: DataFrame) -> tuple[dict, dict]:
+    """Scaling statistics and calendar categories in one aggregate.
+
+    The calendar fields have fixed domains (12 months, 7 weekdays), so their
+    distinct values are collected as sets inside the same pass.
+    """
+    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
+                 *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES],
+                 *[F.array_sort(F.collect_set(c)).alias(f"v_{c}") for c in CATEGORICAL_FEATURES]).first()
+    stats = {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in NUMERIC_FEATURES}
+    cats = {c: list(row[f"v_{c}"]) for c in CATEGORICAL_FEATURES}
+    return stats, cats
+
+
 def one_hot(x: Column, values: list) -> Column:
     """One 0/1 entry per known value in order; all zeros for null or unseen values."""
     if not values:

@@ -115,8 +115,7 @@ class FeatureSpec:
     def stages(self, train: DataFrame) -> tuple[list, list[str]]:
         if not self.design:
             return [], list(self.columns)
-        stats = pp.scaling_stats(train)
-        cats = pp.categories(train)
+        stats, cats = pp.design_state(train)
         pipeline = pp.design_pipeline(stats, cats)
         sql_stage = pipeline.getStages()[0]
         return [sql_stage], list(pipeline.getStages()[1].getInputCols())

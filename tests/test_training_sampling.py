@@ -146,3 +146,15 @@ def test_split_and_fold_queries_keep_their_promises(spark, data_root, dataset):
         for label in (0, 1):
             sizes = [sum(1 for r in folds if r["default_proxy"] == label and r["fold"] == f) for f in range(k)]
             assert max(sizes) - min(sizes) <= 1
+
+
+def test_design_state_equals_separate_passes(spark, data_root):
+    from ledgerscore.operators import preprocessing as pp
+    from ledgerscore.plans.modelling import selection_features
+
+    feats = selection_features(spark, f"{data_root}/odd")
+    stats, cats = pp.design_state(feats)
+    assert cats == pp.categories(feats)
+    separate = pp.scaling_stats(feats)
+    for c in pp.NUMERIC_FEATURES:
+        assert stats[c] == pytest.approx(separate[c], rel=1e-12)
