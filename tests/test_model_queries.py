@@ -55,10 +55,12 @@ def test_profile_report_agrees_with_the_profile_queries(spark, data_dir):
     assert got[("date_span", "", "span_days")] == str(span["span_days"])
 
 
-def test_shared_pass_sections_equal_the_single_queries(spark, data_dir):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_shared_pass_sections_equal_the_single_queries(spark, data_root, dataset):
     from ledgerscore.operators import profiling as pr
     from ledgerscore.sources.tables import read_payments
 
+    data_dir = f"{data_root}/{dataset}"
     payments = read_payments(spark, data_dir)
     per_customer = pr.transactions_per_customer(payments)
     sections = pr.profile_sections(payments, per_customer, pr.value_counts(payments))
