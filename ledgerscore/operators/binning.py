@@ -29,7 +29,7 @@ FEATURE_COLUMNS = {"Recency": "recency", "Frequency": "frequency",
 SHARE_FLOOR = 1e-5
 STRONG_IV = 0.3
 # Lookups up to this many bins are compiled into expressions; larger ones are joined.
-MAX_COMPILED_BINS = 4096
+MAX_COMPILED_BINS = 256
 
 BINS_SCHEMA = T.StructType([
     T.StructField("feature", T.StringType()), T.StructField("bin", T.IntegerType()),

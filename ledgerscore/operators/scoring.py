@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.scorecard import (BASE_SCORE, INTERCEPT, MODEL_STATUS, PDO, WOE_TERMS,
                                              logit_expr, points_expr)
-from ledgerscore.operators.binning import FEATURE_COLUMNS, collect_lookup, woe_columns
+from ledgerscore.operators.binning import FEATURE_COLUMNS, woe_transform
 
 # Scorecard term of each customer feature column.
 TERM_OF_COLUMN = {"recency": "Recency_WoE", "frequency": "Frequency_WoE",
@@ -30,8 +30,7 @@ def points_from_woe(encoded: DataFrame, coefficients: dict[str, float], keep: li
 
 def score_customers(rfms: DataFrame, lookup: DataFrame, coefficients: dict[str, float]) -> DataFrame:
     """Customer RFMS to WoE, log-odds and points with a stored lookup and coefficients."""
-    bins = collect_lookup(lookup)
-    encoded = rfms.select("customer_id", *woe_columns(bins, FEATURE_COLUMNS, with_bin=False))
+    encoded = woe_transform(rfms, lookup, FEATURE_COLUMNS, with_bin=False)
     woe_cols = [f"{c}_woe" for c in FEATURE_COLUMNS.values()]
     return points_from_woe(encoded, coefficients, keep=["customer_id", *woe_cols])
 

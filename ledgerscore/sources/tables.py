@@ -96,10 +96,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payments")
 
-
-def read_payments_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The payment log as a stream of new Parquet files, with the same schema."""
-    reader = spark.readStream.schema(PAYMENTS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, "payments"))

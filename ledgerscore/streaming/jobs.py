@@ -22,13 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.functions.scorecard import risk_level
-from ledgerscore.functions.timeparse import strict_event_time
 from ledgerscore.operators import requests as rq
 from ledgerscore.operators.binning import FEATURE_COLUMNS, collect_lookup, woe_columns
 from ledgerscore.operators.features import SCORECARD_AS_OF, customer_activity, model_features_as_of
 from ledgerscore.operators.scoring import points_from_woe, score_woe_requests
 from ledgerscore.operators.training import PROBABILITY, predict
-from ledgerscore.operators.validation import payment_facts, reject_reason, typed_payments
+from ledgerscore.operators.validation import payment_facts, split_valid_rejected
 from ledgerscore.sources.tables import PAYMENTS_SCHEMA, REQUESTS_SCHEMA
 from ledgerscore.streaming.sinks import BatchFolders, KeyedChangelog
 
@@ -121,16 +120,15 @@ def payments_ingest_job(spark: SparkSession, source: str, clean_dir: str, quaran
     """Validate arriving payments: typed valid rows to ``clean_dir``, rejected rows with reason to quarantine."""
     clean, quarantine = BatchFolders(clean_dir), BatchFolders(quarantine_dir)
     raw = read_stream(spark, source, PAYMENTS_SCHEMA, max_files_per_trigger)
-    tagged = raw.withColumn("reject_reason", reject_reason(
-        F.col("customer_id"), strict_event_time(F.col("transaction_start_time")), F.col("amount")))
 
     def handle(df, bid):
         df = df.persist()
-        clean.write(typed_payments(df.where(F.col("reject_reason").isNull()).drop("reject_reason")), bid)
-        quarantine.write(df.where(F.col("reject_reason").isNotNull()), bid)
+        valid, rejected = split_valid_rejected(df)
+        clean.write(valid, bid)
+        quarantine.write(rejected, bid)
         df.unpersist()
 
-    return _start(tagged, handle, checkpoint, "append", available_now)
+    return _start(raw, handle, checkpoint, "append", available_now)
 
 
 def ingested(spark: SparkSession, clean_dir: str, quarantine_dir: str) -> DataFrame:

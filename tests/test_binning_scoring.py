@@ -119,3 +119,20 @@ def test_exact_quantiles_by_bracketing_equal_single_buffer(spark):
     ranks = [0, 1, 4999, 7999]
     stats = order_statistics(df, "v", ranks, len(values), buffer_limit=50)
     assert [stats[r] for r in ranks] == list(np.sort(values)[ranks])
+
+
+def test_large_lookups_join_like_compiled_ones(spark):
+    customers = spark.createDataFrame([(f"c{i}", float(i) * 0.37 - 3.0) for i in range(60)] + [("none", None)],
+                                      "customer_id string, x double")
+    lookup = spark.createDataFrame([("X", i, -3.0 + i * 0.005, -3.0 + (i + 1) * 0.005, 1, 0, float(i) / 7.0, 0.0)
+                                    for i in range(bn.MAX_COMPILED_BINS + 1)],
+                                   "feature string, bin int, lo double, hi double, total_count long, "
+                                   "bad_count long, woe double, iv double")
+    joined = {r["customer_id"]: (r["x_bin"], r["x_woe"]) for r in bn.woe_transform(customers, lookup, ONE).collect()}
+    small = lookup.where(f"bin < {bn.MAX_COMPILED_BINS}")
+    compiled = {r["customer_id"]: (r["x_bin"], r["x_woe"]) for r in bn.woe_transform(customers, small, ONE).collect()}
+    assert joined.keys() == compiled.keys()
+    for k in joined:
+        if compiled[k][0] is not None:
+            assert joined[k] == compiled[k]
+    assert joined["none"] == (None, None)
