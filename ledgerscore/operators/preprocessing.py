@@ -38,14 +38,15 @@ def standard_scale(df: DataFrame, columns: list[str] = NUMERIC_FEATURES, stats=N
     return df.select("customer_id", *[scaled(F.col(c), *stats[c]).alias(f"{c}_scaled") for c in columns])
 
 
-MAX_CATEGORIES = 1000
+MAX_CATEGORIES = 100
 
 
 def categories(df: DataFrame, columns: list[str] = list(CATEGORICAL_FEATURES)) -> dict[str, list]:
     """Distinct non-null values per categorical column, ascending.
 
     Calendar fields have small fixed domains; a column with more than
-    ``MAX_CATEGORIES`` values is refused rather than collected.
+    ``MAX_CATEGORIES`` values is refused rather than collected, since every
+    category becomes one expression of the encoding.
     """
     out = {}
     for c in columns:

@@ -23,7 +23,7 @@ def seeded_hash(seed: int, key: str) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.col(key).cast("string"))
 
 
-MAX_CLASSES = 1000
+MAX_CLASSES = 100
 
 
 def class_counts(df: DataFrame, label_col: str) -> dict:
