@@ -48,3 +48,12 @@ def test_hot_customer_is_combined_before_the_shuffle(spark):
     mean = sum(amounts) / len(amounts)
     assert hot["frequency"] == 3000 and hot["monetary_value"] == pytest.approx(mean)
     assert out.count() == 601
+
+
+@pytest.mark.parametrize("query", [profiling.time_ordered_payments, evaluation.cumulative_class_shares,
+                                   evaluation.roc_curve],
+                         ids=["time_ordered_payments", "cumulative_class_shares", "roc_curve"])
+def test_global_order_never_uses_a_single_partition(spark, data_root, query):
+    df = query(spark, f"{data_root}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    assert "SinglePartition" not in physical_plan(df)
