@@ -74,3 +74,16 @@ class BatchTokenizer:
 def _where(texts: pa.Array, wanted: np.ndarray) -> list[str | None]:
     """The wanted texts as Python strings, None elsewhere."""
     return pc.if_else(pa.array(wanted), texts, pa.scalar(None, texts.type)).to_pylist()
+
+
+class TextCodec:
+    """Ids of single texts, and texts from ids."""
+
+    def __init__(self, ranks_path: str):
+        self._encoding = BatchTokenizer(ranks_path)._encoding
+
+    def encode(self, text: str) -> list[int]:
+        return self._encoding.encode_ordinary(text)
+
+    def decode(self, ids: list[int]) -> str:
+        return self._encoding.decode_bytes(ids).decode()
