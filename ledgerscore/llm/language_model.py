@@ -31,7 +31,7 @@ from ledgerscore.session import scratch_folder
 ORDER = 2
 STRENGTH = 1000.0
 ADDED = 0.1
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 # Distinct n-grams compared by one task at a time, about.
 GROUP_TOKENS = 3_000_000
 END_HASH = np.uint64(0xE5D0F7E87)
@@ -40,32 +40,42 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 STEPS = 4096
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all lowest bytes first: the upper ones are mostly zero."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restore(squeezed: bytes, dtype: str) -> np.ndarray:
+    n, width = int.from_bytes(squeezed[:8], "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(squeezed[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(dtype).reshape(n)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as word numbers with a list of the hashes of the distinct words, in blocks."""
     part, number = TaskContext.get().partitionId(), 0
+    known, docs, size = {}, [], 0
 
-    def block(rows: list) -> pa.RecordBatch:
-        nonlocal number
-        known: dict[bytes, int] = {}
-        codes = [np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)) for _, _, words in rows]
+    def block() -> pa.RecordBatch:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
-        number += 1
+        doc_ids, learned, codes = zip(*docs)
         return pa.RecordBatch.from_pylist([{
-            "block": part << 32 | number, "n_tokens": sum(map(len, codes)) + len(codes),
-            "doc_ids": [r[0] for r in rows], "learned": [r[1] for r in rows], "sizes": [len(c) for c in codes],
-            "codes": np.concatenate(codes).tobytes(), "words": hashes.tobytes()}], schema=BLOCK)
+            "block": part << 32 | number, "n_tokens": sum(map(len, codes)) + len(codes), "doc_ids": doc_ids,
+            "learned": learned, "sizes": [len(c) for c in codes], "codes": _squeeze(np.concatenate(codes)),
+            "words": hashes.tobytes()}], schema=BLOCK)
 
-    rows, size = [], 0
     for batch in batches:
         for doc_id, learned, text in zip(*batch.columns):
-            raw = text.as_py() or b""
-            rows.append((doc_id.as_py(), learned.as_py(), raw.lower().split()))
-            size += len(raw) + 100
+            words = (text.as_py() or b"").lower().split()
+            codes = np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words))
+            docs.append((doc_id.as_py(), learned.as_py(), codes))
+            size += sum(map(len, words)) + len(words) + 100
             if size >= BLOCK_BYTES:
-                yield block(rows)
-                rows, size = [], 0
-    if rows:
-        yield block(rows)
+                yield block()
+                known, docs, size, number = {}, [], 0, number + 1
+    if docs:
+        yield block()
 
 
 BLOCK = pa.schema([("block", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -84,7 +94,7 @@ class Tokens:
         text = np.ones(self.last[-1] + 1, bool)
         text[self.first] = text[self.last] = False
         self.word = np.full(len(text), len(words), np.int64)
-        self.word[text] = np.frombuffer(row["codes"], np.uint32)
+        self.word[text] = _restore(row["codes"], "<u4")
         self.hash = np.append(words, END_HASH)[self.word]
         self.doc = np.repeat(np.arange(len(sizes)), sizes + 2)
         self.learned = np.array(row["learned"], bool)[self.doc]
@@ -108,34 +118,36 @@ def _ask(order: int, groups: int):
                 keys, inverse = np.unique(gram[there], return_inverse=True)
                 counts = np.bincount(inverse, weights=tokens.learned[there], minlength=len(keys)).astype("<u4")
                 # Keys are sorted, so each group is a range of them.
-                cuts = np.searchsorted(keys, np.array([(g << 64) // groups for g in range(groups)], np.uint64))
-                pieces = [(n, g, row["block"], keys[a:b].tobytes(), counts[a:b].tobytes())
+                cuts = np.searchsorted(keys, np.array([(g << 64) // groups for g in range(groups)], np.uint64)).tolist()
+                pieces = [(n, g, row["block"], a, _squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), _squeeze(counts[a:b]))
                           for g, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])) if a < b]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), (
-                    pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["n", "part", "block", "keys", "counts"])
+                    pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                    ["n", "part", "block", "begin", "steps", "counts"])
     return work
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Corpus counts of one group of n-grams, for each block where they differ from its own.
 
+    A count is told by its place among the block's sorted n-grams, as the distance from the one before.
     A row without a block tells how many distinct n-grams there are, and how many in all.
     """
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in asked["keys"]]
-    own = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in asked["counts"]])
+    keys = [np.cumsum(_restore(k.as_py(), "<u8"), dtype=np.uint64) for k in asked["steps"]]
+    own = np.concatenate([_restore(c.as_py(), "<u4") for c in asked["counts"]])
     distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(inverse, weights=own, minlength=len(distinct)).astype(np.int64)
     n, end, rows = asked["n"][0].as_py(), 0, []
-    for block, key in zip(asked["block"].to_pylist(), keys):
+    for block, begin, key in zip(asked["block"].to_pylist(), asked["begin"].to_pylist(), keys):
         here = slice(end, end := end + len(key))
         count = total[inverse[here]]
-        news = count != own[here]
-        if news.any():
-            rows.append((n, block, key[news].tobytes(), count[news].astype("<i8").tobytes(), 0, 0))
-    rows.append((n, None, b"", b"", int((total > 0).sum()), int(total.sum())))
+        news = np.flatnonzero(count != own[here])
+        if len(news):
+            rows.append((n, block, begin, _squeeze(np.diff(news, prepend=0).astype("<u4")), _squeeze(count[news]), 0, 0))
+    rows.append((n, None, 0, b"", b"", int((total > 0).sum()), int(total.sum())))
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-        pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()))],
-        ["n", "block", "keys", "counts", "distinct", "total"])
+        pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()))],
+        ["n", "block", "begin", "steps", "counts", "distinct", "total"])
 
 
 class Level:
@@ -172,14 +184,14 @@ class Level:
 def score_block(row: dict, order: int, strength: float, total: int, distinct: int) -> dict[str, np.ndarray]:
     """Scores of a block's texts; ``row`` also has the corpus counts that differ from the block's own."""
     tokens = Tokens(row)
-    news = {a["n"]: (np.frombuffer(a["keys"], np.uint64), np.frombuffer(a["counts"], "<i8")) for a in _joined(row["answers"])}
     scored = tokens.depth > 0
     log_p, base, node, context_count = np.zeros(len(tokens.word)), None, None, None
     for n, (gram, there) in enumerate(tokens.grams(order), 1):
         keys, inverse = np.unique(gram[there], return_inverse=True)
         count = np.bincount(inverse, weights=tokens.learned[there], minlength=len(keys))
-        if n in news:
-            count[np.searchsorted(keys, news[n][0])] = news[n][1]
+        for answer in row["answers"] or []:
+            if answer["n"] == n:
+                count[answer["begin"] + np.cumsum(_restore(answer["steps"], "<u4"))] = _restore(answer["counts"], "<i8")
         each = np.zeros(len(gram))
         each[there] = count[inverse]
         if n == 1:
@@ -211,15 +223,6 @@ def score_block(row: dict, order: int, strength: float, total: int, distinct: in
             "base_score": pa.array(add(base)), "score": pa.array(add(log_p))}
 
 
-def _joined(answers: list[dict] | None) -> list[dict]:
-    """One answer per n from the answers of all groups."""
-    by_n: dict[int, list[dict]] = {}
-    for answer in answers or []:
-        by_n.setdefault(answer["n"], []).append(answer)
-    return [{"n": n, "keys": b"".join(a["keys"] for a in some), "counts": b"".join(a["counts"] for a in some)}
-            for n, some in by_n.items()]
-
-
 def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, strength: float = STRENGTH) -> DataFrame:
     """Log10 probability of every text of ``docs(doc_id, text)`` under a model of those where ``learned``.
 
@@ -235,13 +238,13 @@ def score_texts(docs: DataFrame, learned: Column, order: int = ORDER, strength:
                               "sizes array<long>, codes binary, words binary").write.parquet(f"{folder}/blocks", compression="zstd")
     blocks = spark.read.parquet(f"{folder}/blocks")
     groups = 1 + (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP_TOKENS
-    asked = blocks.mapInArrow(_ask(order, groups), "n int, part int, block long, keys binary, counts binary")
+    asked = blocks.mapInArrow(_ask(order, groups), "n int, part int, block long, begin long, steps binary, counts binary")
     asked.groupBy("n", "part").applyInArrow(
-        _answer, "n int, block long, keys binary, counts binary, distinct long, total long").write.parquet(f"{folder}/counts")
+        _answer, "n int, block long, begin long, steps binary, counts binary, distinct long, total long").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     sums = counts.where("block is null and n = 1").agg(F.sum("distinct"), F.sum("total")).first()
     distinct, total = sums[0] or 0, sums[1] or 0
-    back = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("n", "keys", "counts")).alias("answers"))
+    back = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("n", "begin", "steps", "counts")).alias("answers"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
