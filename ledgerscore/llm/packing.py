@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.llm.bpe import RANKS_FILE, BatchTokenizer
-from ledgerscore.llm.text import read_table
+from ledgerscore.llm.text import read_table, small_batches
 from ledgerscore.session import scratch_folder
 
 END_ID = 0
@@ -42,7 +42,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = BatchTokenizer(ranks_path).encode, TaskContext.get().partitionId()
         held = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, ends = encode(batch.column(1))
             ids, ends = np.insert(ids, ends, END_ID), ends + np.arange(1, len(ends) + 1)
             sizes = np.diff(ends, prepend=0)

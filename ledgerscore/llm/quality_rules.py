@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.text import read_table, text_key, whole_rows
+from ledgerscore.llm.text import read_table, small_batches, text_key, whole_rows
 from ledgerscore.session import reliable_checkpoint
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -66,7 +66,7 @@ def measure(docs: DataFrame) -> DataFrame:
              "n_bare", "n_lines", "n_distinct"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             text = pc.fill_null(batch.column(1), "")
             rows = []
             for raw in text.cast(pa.binary()):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,11 @@ def text_key(docs: DataFrame) -> Column:
 def whole_rows(docs: DataFrame, *more: Column) -> DataFrame:
     """Each row as one column ``row``, so that nothing joined to it can clash with its columns."""
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *more)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that work on whole batches stays small."""
+    for batch in batches:
+        rows = max(1, len(batch) * size // max(batch.nbytes, size))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
