@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts: date, 'T' (or, loosely, a space), time, optional 'Z'.
-STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
-LOOSE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+# Accepted layouts: date, 'T' (or, loosely, a space), time, optional 'Z', end of text.
+STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
+LOOSE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
 
 
 def _digits(text: Column, start: int, length: int) -> Column:
@@ -28,7 +28,7 @@ def _parse(text: Column, pattern: str) -> Column:
     stamp = F.try_make_timestamp_ntz(
         _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2),
         _digits(text, 12, 2), _digits(text, 15, 2), second)
-    return F.when(text.rlike(pattern) & (second < 60), stamp)
+    return F.when(text.rlike(pattern) & (second < 60) & (_digits(text, 1, 4) >= 1), stamp)
 
 
 def strict_event_time(text: Column | str) -> Column:

@@ -14,6 +14,7 @@ bins also place the minimum in bin 0.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from functools import reduce
 
 import numpy as np
@@ -222,30 +223,35 @@ def collect_lookup(lookup: DataFrame) -> dict[str, list[tuple[int, float, float,
     return out
 
 
-def lookup_case(x: Column, bins: list[tuple[int, float, float, float]], field: int) -> Column:
+def lookup_case(x: Column, bins: list[tuple[int, float, float, float]], field: int,
+                include_lowest: bool = False) -> Column:
     """``CASE WHEN lo < x <= hi THEN <field>`` over the bins in bin order."""
     expr = None
     for row in bins:
-        cond = (x > F.lit(row[1])) & (x <= F.lit(row[2]))
+        above = x >= F.lit(row[1]) if include_lowest and row is bins[0] else x > F.lit(row[1])
+        cond = above & (x <= F.lit(row[2]))
         expr = F.when(cond, F.lit(row[field])) if expr is None else expr.when(cond, F.lit(row[field]))
     return expr if expr is not None else F.lit(None)
 
 
 def woe_columns(bins_by_feature, features: dict[str, str] = FEATURE_COLUMNS,
-                with_bin: bool = True) -> list[Column]:
+                with_bin: bool = True, include_lowest: bool = False) -> list[Column]:
     cols = []
     for name, col in features.items():
         bins = bins_by_feature.get(name, [])
         if with_bin:
-            cols.append(lookup_case(F.col(col), bins, 0).cast("int").alias(f"{col}_bin"))
-        cols.append(lookup_case(F.col(col), bins, 3).cast("double").alias(f"{col}_woe"))
+            cols.append(lookup_case(F.col(col), bins, 0, include_lowest).cast("int").alias(f"{col}_bin"))
+        cols.append(lookup_case(F.col(col), bins, 3, include_lowest).cast("double").alias(f"{col}_woe"))
     return cols
 
 
 def woe_transform(customers: DataFrame, lookup: DataFrame, features: dict[str, str] = FEATURE_COLUMNS,
-                  keep: list[str] | None = None, with_bin: bool = True) -> DataFrame:
+                  keep: list[str] | None = None, with_bin: bool = True, include_lowest: bool = False) -> DataFrame:
     """Replace each feature by the bin and WoE of the lookup row with lo < x <= hi (else null).
 
+    A lookup fitted here begins at the smallest value itself: ``include_lowest``
+    puts that value into the first bin.
+
     Lookups of up to ``MAX_COMPILED_BINS`` rows become expressions; larger
     ones are range-joined instead.
     """
@@ -254,7 +260,7 @@ def woe_transform(customers: DataFrame, lookup: DataFrame, features: dict[str, s
         cols = [c for col in features.values() for c in ((f"{col}_bin",) if with_bin else ()) + (f"{col}_woe",)]
         return joined.select("customer_id", *(keep or []), *cols)
     bins = collect_lookup(lookup)
-    return customers.select("customer_id", *(keep or []), *woe_columns(bins, features, with_bin))
+    return customers.select("customer_id", *(keep or []), *woe_columns(bins, features, with_bin, include_lowest))
 
 
 def lookup_join(customers: DataFrame, lookup: DataFrame, features: dict[str, str] = FEATURE_COLUMNS) -> DataFrame:
@@ -270,27 +276,22 @@ def lookup_join(customers: DataFrame, lookup: DataFrame, features: dict[str, str
 
 # ------------------------------------------------ matching through rounded interval labels
 
-def _round_frac(x: float, precision: int) -> float:
-    if not math.isfinite(x) or x == 0:
-        return x
-    frac, whole = math.modf(x)
-    digits = (-int(math.floor(math.log10(abs(frac)))) - 1 + precision) if whole == 0 else precision
-    return float(np.around(x, digits))
-
-
-def rounded_edges(edges: list[float], base_precision: int = 0) -> list[float]:
-    """Edges as printed in interval labels: rounded half to even at the smallest precision
-    that keeps them distinct (counting significant digits for edges between -1 and 1),
-    then the first edge lowered by one unit of that precision so the minimum stays inside."""
-    precision = base_precision
-    for p in range(base_precision, 20):
-        if len(set(_round_frac(e, p) for e in edges)) == len(edges):
-            precision = p
-            break
-    out = [_round_frac(e, precision) for e in edges]
-    if out:
-        out[0] = out[0] - 10 ** (-precision)
-    return out
+def _label_value(edge: float, digits: int) -> float:
+    """An edge as a label shows it: ``digits`` decimals, or significant digits below 1."""
+    if not math.isfinite(edge) or edge == 0:
+        return edge
+    leading_zeros = -1 - Decimal(edge).adjusted() if abs(edge) < 1 else 0
+    return round(edge, digits + leading_zeros)
+
+
+def rounded_edges(edges: list[float], least_digits: int = 0) -> list[float]:
+    """Edges as interval labels show them: the fewest digits that keep them apart,
+    and the lowest edge one unit further down, so that the minimum lies inside."""
+    for digits in range(least_digits, 20):
+        shown = [_label_value(edge, digits) for edge in edges]
+        if len(set(shown)) == len(shown):
+            return [shown[0] - 10.0 ** -digits, *shown[1:]] if shown else []
+    raise ValueError("edges must be distinct")
 
 
 def rounded_lookup(bins_by_feature) -> dict[str, list[tuple[int, float, float, float]]]:

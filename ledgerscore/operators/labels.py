@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerscore.operators.quantiles import approx_quantiles, exact_quantiles
+from ledgerscore.session import reliable_checkpoint
 
 RFMS_COLUMNS = ["recency", "frequency", "monetary_value", "std_deviation"]
 Z_NAMES = {"recency": "z_recency", "frequency": "z_frequency",
@@ -63,7 +64,8 @@ def quantile_proxy_label(rfms: DataFrame, quantile: float = PROXY_QUANTILE) -> D
 
     Ties at the threshold are all flagged; a null score or threshold gives 0.
     """
-    scored = rfms_zscores(rfms, keep=RFMS_COLUMNS)
+    # The threshold is one of these very scores, so they must not be summed up anew.
+    scored = reliable_checkpoint(rfms_zscores(rfms, keep=RFMS_COLUMNS))
     threshold, _ = score_threshold(scored, quantile)
     flag = (F.when(F.col("rfms_score") <= F.lit(threshold), 1).otherwise(0) if threshold is not None
             else F.lit(0))

@@ -17,8 +17,8 @@ from ledgerscore.functions.scorecard import WOE_TERMS
 from ledgerscore.functions.timeparse import _parse
 
 # Risk-request times must be exactly yyyy-MM-ddTHH:mm:ss (no zone suffix).
-REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NUMERIC_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 # Rejection reasons, in the order they are checked.
@@ -30,6 +30,17 @@ MISSING_FIELD = "missing field"
 NOT_A_NUMBER = "not a number"
 
 
+def _whole_json(body: Column) -> Column:
+    """The parsed body, null unless all of it is one JSON value.
+
+    The parser ignores what follows the first value.  Inside an array trailing
+    text breaks the brackets, inside an object a second value breaks the field.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.when(in_array & in_object, F.try_parse_json(body))
+
+
 def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
@@ -45,7 +56,7 @@ def _finite(x: Column) -> Column:
 def parse_risk_requests(requests: DataFrame) -> DataFrame:
     """Parse bodies into ``request_id``, ``reason``, ``valid``, ``customer_id``, ``n_transactions``
     and the typed ``transactions`` array (customer, amount, time) of valid requests."""
-    v = F.try_parse_json(F.col("body"))
+    v = _whole_json(F.col("body"))
     arr = F.when(_type_of(v, "$.transactions").startswith("ARRAY"),
                  F.try_variant_get(v, "$.transactions", "array<variant>"))
     parsed = requests.select("request_id", F.col("body").isNull().alias("_null"), arr.alias("_arr"))
@@ -120,7 +131,7 @@ def parse_woe_requests(requests: DataFrame) -> DataFrame:
     Returns ``request_id``, ``valid``, ``reason`` and one double column per
     WoE term (null unless valid).  Exact copies of a request count once.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = _whole_json(F.col("body"))
     base = requests.dropDuplicates(["request_id"]).select("request_id", "body", v.alias("_v"))
     is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     values = {}

@@ -81,8 +81,10 @@ def penalized_logistic(df: DataFrame, inputs: list[str], label_col: str, weight_
     x = F.array(*[F.col(c).cast("double") for c in inputs])
     y = F.col(label_col).cast("double")
     w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    sign = F.when(F.pmod(F.xxhash64(x, y), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    rows = df.select(x.alias("_x"), y.alias("_y"), w.alias("_w"), sign.alias("_s"))
+    # Equal rows count as one with their joint weight.  Each is given twice, as it is and
+    # mirrored, at half weight: the objective stays, and no column can be constant.
+    rows = df.select(x.alias("_x"), y.alias("_y"), w.alias("_w")).groupBy("_x", "_y").agg(F.sum("_w").alias("_w"))
+    rows = rows.select("_x", "_y", (F.col("_w") / 2).alias("_w"), F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("_s"))
     flipped = rows.select(
         array_to_vector(F.concat(F.transform("_x", lambda v: v * F.col("_s")), F.array(F.col("_s")))).alias("_f"),
         F.when(F.col("_s") < 0, 1.0 - F.col("_y")).otherwise(F.col("_y")).alias("_l"), "_w")
@@ -138,7 +140,7 @@ def fit_model(train: DataFrame, family: str, params: dict, spec: FeatureSpec, la
         gbt = GBTClassifier(maxIter=params["n_estimators"], maxDepth=params["max_depth"],
                             stepSize=params.get("learning_rate", DEFAULT_TREE_RATE), lossType="logistic", seed=seed)
     elif family == "boosted_trees_leaves":
-        depth = max(1, math.ceil(math.log2(params["num_leaves"])))
+        depth = max(1, math.floor(math.log2(params["num_leaves"])))
         gbt = GBTClassifier(maxIter=params["n_estimators"], maxDepth=depth, minInstancesPerNode=LEAVES_MIN_ROWS,
                             stepSize=LEAVES_RATE, lossType="logistic", seed=seed)
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.operators import metrics as m
-from ledgerscore.session import reliable_checkpoint, scratch_folder
+from ledgerscore.session import lasting_folder, reliable_checkpoint
 from ledgerscore.sources.tables import read_table
 
 GROUP = ["run_id", "split"]
@@ -105,7 +105,7 @@ def run_log_summary(spark: SparkSession, data_dir: str, log_dir: str | None = No
     summary = reliable_checkpoint(run_summary(spark, data_dir).select(
         "run_id", "experiment_id", "flow", "family", "params", "label_definition", "model_uri",
         "n_test", "auc", "gini", F.col("ks_roc").alias("ks")))
-    append_run_log(summary, log_dir or scratch_folder(spark, "run-log"))
+    append_run_log(summary, log_dir or lasting_folder(spark, "run-log"))
     return summary
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.operators import features as feat
 from ledgerscore.operators import labels as lab
-from ledgerscore.operators.validation import payment_facts, typed_payments, validate_payments
+from ledgerscore.operators.validation import payment_facts, split_valid_rejected, typed_payments, validate_payments
 from ledgerscore.plans.sqltext import (ACTIVITY, FACTS, LABELLED, RFMS_FIXED, ZSCORES, floor_days,
                                        loose_time, nan_null, strict_time)
-from ledgerscore.session import reliable_checkpoint
+from ledgerscore.session import reliable_checkpoint, scratch_folder
 from ledgerscore.sources.tables import read_payments
 
 
@@ -22,9 +22,16 @@ def parse_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_payments(read_payments(spark, data_dir))
 
 
-def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment with ``valid`` and the first failing rule."""
-    return validate_payments(read_payments(spark, data_dir))
+def validate_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every payment with ``valid`` and the first failing rule.
+
+    Valid and rejected rows are also written apart, to ``valid`` and ``rejected``
+    in the output folder.
+    """
+    out, payments = output_dir or scratch_folder(spark, "validated-payments"), read_payments(spark, data_dir)
+    for name, rows in zip(("valid", "rejected"), split_valid_rejected(payments)):
+        rows.write.parquet(f"{out}/{name}")
+    return validate_payments(payments)
 
 
 def rfms_fixed_date(spark: SparkSession, data_dir: str) -> DataFrame:

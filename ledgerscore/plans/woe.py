@@ -10,6 +10,7 @@ from ledgerscore.operators.coefficients import coefficient_map, required_coeffic
 from ledgerscore.operators.scoring import score_customers
 from ledgerscore.plans.features import customer_rfms, labelled_customers, rfms_fixed_date
 from ledgerscore.plans.sqltext import ACTIVITY, FACTS, FEATURE_LONG, LABELLED, QUARTILE_BINS, RFMS_FIXED, ZSCORES
+from ledgerscore.session import scratch_folder
 from ledgerscore.sources.tables import read_table
 
 
@@ -37,6 +38,13 @@ def fitted_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bn.bin_label_counts(labelled, bn.quantile_edges(labelled))
 
 
+def stored(result: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
+    """Write a result as Parquet, by default to a new shared folder, and return what was written."""
+    out = output_dir or scratch_folder(result.sparkSession, purpose)
+    result.write.parquet(out)
+    return result.sparkSession.read.parquet(out)
+
+
 def bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_bin_counts(spark, data_dir).select("feature", "bin", "total_count", "bad_count", "good_count")
 
@@ -45,13 +53,18 @@ def bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return bn.bin_shares(fitted_bin_counts(spark, data_dir))
 
 
-def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bn.woe_table(fitted_bin_counts(spark, data_dir))
+def woe_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bins with their weight of evidence, stored as a lookup for scoring.
+
+    Score with ``woe_transform(..., include_lowest=True)``, as the first bin
+    begins at the smallest value itself.
+    """
+    return stored(bn.woe_table(fitted_bin_counts(spark, data_dir)), output_dir, "woe-lookup")
 
 
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four RFMS features ranked by information value, with strength and bin count."""
-    return bn.information_value(woe_table(spark, data_dir)).orderBy(F.desc("iv"), "feature")
+    return bn.information_value(bn.woe_table(fitted_bin_counts(spark, data_dir))).orderBy(F.desc("iv"), "feature")
 
 
 def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +82,11 @@ def coefficient_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return required_coefficients(read_table(spark, data_dir, "coefficients"))
 
 
-def raw_to_points_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw payments to integer points with the stored lookup and coefficients."""
+def raw_to_points_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw payments to integer points with the stored lookup and coefficients; the scores are written too."""
     coefs = coefficient_map(read_table(spark, data_dir, "coefficients"))
-    return score_customers(rfms_fixed_date(spark, data_dir), read_table(spark, data_dir, "bin_lookup"), coefs)
+    scored = score_customers(rfms_fixed_date(spark, data_dir), read_table(spark, data_dir, "bin_lookup"), coefs)
+    return stored(scored, output_dir, "scored-customers")
 
 
 # ------------------------------------------------------------------ SQL of the result (DuckDB)

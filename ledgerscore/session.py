@@ -69,6 +69,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder in the warehouse that later sessions find again."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerscore/{purpose}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store its path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for job outputs."""
     root = checkpoint_dir(spark).rstrip("/")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.functions.timeparse import loose_event_time, strict_event_time
@@ -13,60 +16,70 @@ from ledgerscore.operators import labels as lab
 
 D = dt.datetime
 
-# Seven transactions of four customers, all at midnight.
-SEVEN = [("CUST_A", 100.0, D(2025, 1, 1)), ("CUST_A", 50.0, D(2025, 1, 6)), ("CUST_B", 200.0, D(2025, 1, 21)),
-         ("CUST_C", 10.0, D(2025, 1, 11)), ("CUST_C", 15.0, D(2025, 1, 16)), ("CUST_C", 5.0, D(2025, 1, 21)),
-         ("CUST_D", 500.0, D(2025, 1, 2))]
+# Payments of March 2024: two regular customers, one with a single payment, one who stopped early.
+PAYMENTS = [("north", 30.0, D(2024, 3, 3, 8)), ("north", 90.0, D(2024, 3, 9, 21)), ("east", 120.0, D(2024, 3, 20, 6)),
+            ("south", 8.0, D(2024, 3, 5, 7)), ("south", 12.0, D(2024, 3, 12, 7)), ("south", 16.0, D(2024, 3, 20, 6)),
+            ("west", 700.0, D(2024, 3, 2, 15))]
 FACT_SCHEMA = "customer_id string, amount double, event_time timestamp_ntz"
 
 
 @pytest.fixture(scope="module")
-def seven(spark):
-    return spark.createDataFrame(SEVEN, FACT_SCHEMA)
+def payments(spark):
+    return spark.createDataFrame(PAYMENTS, FACT_SCHEMA)
 
 
 def by_customer(df):
     return {r["customer_id"]: r.asDict() for r in df.collect()}
 
 
-def test_snapshot_rfms(seven):
-    got = by_customer(feat.rfms_snapshot(seven))
-    assert len(got) == 4
-    assert got["CUST_A"]["recency"] == 16 and got["CUST_A"]["frequency"] == 2
-    assert got["CUST_A"]["monetary_value"] == pytest.approx(75.0)
-    assert got["CUST_A"]["std_deviation"] == pytest.approx(35.355339, rel=1e-6)
-    assert got["CUST_B"]["recency"] == 1 and got["CUST_C"]["recency"] == 1 and got["CUST_D"]["recency"] == 20
-    assert got["CUST_D"]["std_deviation"] == 0.0
-    assert got["CUST_C"]["std_deviation"] == pytest.approx(5.0)
+def test_snapshot_rfms(payments):
+    got = by_customer(feat.rfms_snapshot(payments))
+    # Days to the 21st, one day after the last payment of all.
+    assert {c: r["recency"] for c, r in got.items()} == {"north": 11, "east": 1, "south": 1, "west": 18}
+    assert {c: r["frequency"] for c, r in got.items()} == {"north": 2, "east": 1, "south": 3, "west": 1}
+    assert {c: r["monetary_value"] for c, r in got.items()} == {"north": 60, "east": 120, "south": 12, "west": 700}
+    assert got["north"]["std_deviation"] == pytest.approx(math.sqrt(2) * 30)
+    assert got["south"]["std_deviation"] == pytest.approx(4.0)
+    assert got["west"]["std_deviation"] == 0.0
 
 
-def test_fixed_date_rfms(seven):
-    got = by_customer(feat.rfms_fixed_date(seven))
-    assert {c: r["recency"] for c, r in got.items()} == {"CUST_A": -5, "CUST_B": -20, "CUST_C": -20, "CUST_D": -1}
+def test_fixed_date_rfms(payments):
+    got = by_customer(feat.rfms_fixed_date(payments))
+    assert {c: r["recency"] for c, r in got.items()} == {"north": 297, "east": 286, "south": 286, "west": 304}
 
 
-def test_per_customer_rfms_is_one(seven):
-    got = by_customer(feat.rfms_per_customer(seven))
+def test_per_customer_rfms_is_one(payments):
+    got = by_customer(feat.rfms_per_customer(payments))
     assert {r["recency"] for r in got.values()} == {1}
 
 
-def test_calendar_features(seven):
-    got = by_customer(feat.last_transaction_features(seven))
-    assert {r["transaction_hour"] for r in got.values()} == {0}
-    assert {r["transaction_month"] for r in got.values()} == {1}
-    assert {c: r["transaction_day_of_week"] for c, r in got.items()} == {
-        "CUST_A": 0, "CUST_B": 1, "CUST_C": 1, "CUST_D": 3}
+def test_calendar_features(payments):
+    got = by_customer(feat.last_transaction_features(payments))
+    assert {c: r["transaction_hour"] for c, r in got.items()} == {"north": 21, "east": 6, "south": 6, "west": 15}
+    assert {r["transaction_month"] for r in got.values()} == {3}
+    # Two Saturdays and a Wednesday, counted from Monday.
+    assert {c: r["transaction_day_of_week"] for c, r in got.items()} == {"north": 5, "east": 2, "south": 2, "west": 5}
 
 
-def test_rfms_score_and_label(seven):
-    rfms = feat.rfms_snapshot(seven)
+def test_rfms_score_and_label(payments):
+    rfms = feat.rfms_snapshot(payments)
+    rows = by_customer(rfms)
     scores = {r["customer_id"]: r["rfms_score"] for r in lab.rfms_zscores(rfms).collect()}
-    assert scores["CUST_A"] == pytest.approx(0.5354, abs=1e-4)
-    assert scores["CUST_B"] == pytest.approx(-0.5050, abs=1e-4)
-    assert scores["CUST_C"] == pytest.approx(1.0036, abs=1e-4)
-    assert scores["CUST_D"] == pytest.approx(-1.0340, abs=1e-4)
+    sign = {"recency": -1, "frequency": 1, "monetary_value": 1, "std_deviation": 1}
+    for customer, row in rows.items():
+        columns = {c: [r[c] for r in rows.values()] for c in sign}
+        expected = sum(s * (row[c] - statistics.mean(columns[c])) / statistics.stdev(columns[c]) for c, s in sign.items())
+        assert scores[customer] == pytest.approx(expected)
     labels = {r["customer_id"]: r["default_proxy"] for r in lab.quantile_proxy_label(rfms).collect()}
-    assert labels == {"CUST_A": 0, "CUST_B": 0, "CUST_C": 0, "CUST_D": 1}
+    assert labels == {c: int(c == min(scores, key=scores.get)) for c in rows}
+
+
+def test_customers_tied_at_the_threshold_are_all_flagged(spark):
+    rows = [(f"c{i}", 5, 1 + (i >= 60), 0.1 * (i >= 60), 0.0 + (i >= 60) * 0.7) for i in range(100)]
+    rfms = spark.createDataFrame(rows, "customer_id string, recency int, frequency int, monetary_value double, "
+                                       "std_deviation double").withColumn("recency", F.col("recency") + (F.col("frequency") == 1).cast("int"))
+    labels = lab.quantile_proxy_label(rfms.repartition(7)).collect()
+    assert {r["customer_id"] for r in labels if r["default_proxy"]} == {f"c{i}" for i in range(60)}
 
 
 def test_single_transaction_customers_get_no_bad_label(spark):
@@ -121,15 +134,15 @@ def test_elapsed_days_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_fixed_date_recency_ignores_session_time_zone(spark, seven):
+def test_fixed_date_recency_ignores_session_time_zone(spark, payments):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
-        got = by_customer(feat.rfms_fixed_date(seven))
-        snap = by_customer(feat.rfms_snapshot(seven))
+        got = by_customer(feat.rfms_fixed_date(payments))
+        snap = by_customer(feat.rfms_snapshot(payments))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert {c: r["recency"] for c, r in got.items()} == {"CUST_A": -5, "CUST_B": -20, "CUST_C": -20, "CUST_D": -1}
-    assert snap["CUST_A"]["recency"] == 16
+    assert {c: r["recency"] for c, r in got.items()} == {"north": 297, "east": 286, "south": 286, "west": 304}
+    assert snap["north"]["recency"] == 11
 
 
 def test_signed_amounts_can_be_accepted(spark):
@@ -143,9 +156,9 @@ def test_signed_amounts_can_be_accepted(spark):
     assert strict == {"TX-1": "non-positive amount", "TX-2": None} and loose == {"TX-1": True, "TX-2": True}
 
 
-def test_per_customer_model_features(seven):
+def test_per_customer_model_features(payments):
     got = {r["customer_id"]: r["recency_days"]
-           for r in feat.model_features_per_customer(feat.customer_activity(seven)).collect()}
+           for r in feat.model_features_per_customer(feat.customer_activity(payments)).collect()}
     assert set(got.values()) == {1}
 
 
@@ -159,3 +172,9 @@ def test_histogram_bins_agree_with_their_edges(spark):
         inside = [n for n in range(35) if b["lo"] <= n < b["hi"] or (b["bin"] == 49 and n == 34)]
         assert b["n_customers"] == len(inside), (b, inside)
     assert sum(b["n_customers"] for b in bins) == 35
+
+
+def test_times_must_be_exact_and_of_our_era(spark):
+    texts = ["2024-02-29T10:00:00", "2024-02-29T10:00:00\n", "0000-01-01T00:00:00", "0001-01-01T00:00:00", "2023-02-29T10:00:00"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(strict_event_time("t").isNotNull()).collect()
+    assert [r[0] for r in got] == [True, False, False, True, False]

@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 import pytest
+from ledgerscore.operators.requests import parse_woe_requests
+from ledgerscore.operators.training import penalized_logistic
 from pyspark.sql import functions as F
 
 from ledgerscore.operators import sampling as sm
@@ -158,3 +160,18 @@ def test_design_state_equals_separate_passes(spark, data_root):
     separate = pp.scaling_stats(feats)
     for c in pp.NUMERIC_FEATURES:
         assert stats[c] == pytest.approx(separate[c], rel=1e-12)
+
+
+def test_logistic_fit_on_few_distinct_rows(spark):
+    df = spark.createDataFrame([(1.0, 1)] * 6 + [(-1.0, 0)] * 2, "x double, y int")
+    fit = penalized_logistic(df, ["x"], "y")
+    assert fit.coefficients[0] == pytest.approx(1.4016, abs=1e-3)
+    assert fit.intercept == pytest.approx(0.3590, abs=1e-3)
+
+
+def test_requests_must_be_one_whole_json_value(spark):
+    good = '{"Recency_WoE": 1, "Frequency_WoE": 1, "Monetary_Value_WoE": 1, "Std_Deviation_WoE": 1}'
+    bodies = [good, good + " trailing", good + good, good + "," + good, good[:-1]]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = {r["request_id"]: r["valid"] for r in parse_woe_requests(rows).collect()}
+    assert got == {0: True, 1: False, 2: False, 3: False, 4: False}
