@@ -99,17 +99,19 @@ def repeated_runs(docs: DataFrame, length: int = RUN_SENTENCES, min_words: int =
         yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (run.view(np.int64), doc, at)] + [pa.array(~first)], names)
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        # The first place of the run that the last batch ended in.
+        held = [np.zeros(0, np.int64)] * 3
         for batch in batches:
-            run, doc, at, repeated = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            if len(run):
-                before = np.concatenate([[run[0] if last is None else last], run[:-1]])
-                again = (run == before) & ~repeated
-                if last is None and not repeated[0]:
-                    again[0] = False
-                last = None if repeated[-1] else run[-1]
-                keep = pa.array(repeated | again)
-                yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2)], ["doc_id", "at"]).filter(keep)
+            *places, repeated = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            keep, open_rows = repeated.copy(), np.flatnonzero(~repeated)
+            if len(open_rows):
+                run, doc, at = (np.concatenate([h, p[open_rows]]) for h, p in zip(held, places))
+                begins = np.concatenate([[True], run[1:] != run[:-1]])
+                first = np.maximum.accumulate(np.where(begins, np.arange(len(run)), 0))
+                later = (doc != doc[first]) | (at != at[first])
+                keep[open_rows] = later[-len(open_rows):]
+                held = [x[first[-1:]] for x in (run, doc, at)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2)], ["doc_id", "at"]).filter(pa.array(keep))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(docs["text"]).alias("hash"))
     # Settled rows go anywhere; the others meet by run.

@@ -123,6 +123,8 @@ def estimate(votes: np.ndarray, count: np.ndarray, rounds: int = 200) -> np.ndar
     but also pass most bad ones.  The start says so, and weighs like a few
     documents; it keeps the two classes from swapping.
     """
+    if not len(votes):
+        return np.zeros(0)
     good, bad = (votes == GOOD), (votes == BAD)
     start = np.array([[0.98], [0.4]])
     accuracy = np.repeat(start, votes.shape[1], axis=1)
