@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerscore.operators.metrics import block_heads, count_below
 from ledgerscore.operators.quantiles import approx_quantiles, exact_quantiles
 
 # Lookup feature names and the customer columns they encode.
@@ -29,8 +30,6 @@ FEATURE_COLUMNS = {"Recency": "recency", "Frequency": "frequency",
                    "Monetary_Value": "monetary_value", "Std_Deviation": "std_deviation"}
 SHARE_FLOOR = 1e-5
 STRONG_IV = 0.3
-# Lookups up to this many bins are compiled into expressions; larger ones are joined.
-MAX_COMPILED_BINS = 256
 
 BINS_SCHEMA = T.StructType([
     T.StructField("feature", T.StringType()), T.StructField("bin", T.IntegerType()),
@@ -210,39 +209,24 @@ def iv_strength(iv: Column) -> Column:
 
 # ---------------------------------------------------------------- applying a lookup
 
-def collect_lookup(lookup: DataFrame) -> dict[str, list[tuple[int, float, float, float]]]:
-    """The lookup's bins per feature as ``(bin, lo, hi, woe)``, after a size check."""
-    n = lookup.count()
-    if n > MAX_COMPILED_BINS:
-        raise ValueError(f"lookup has {n} bins; use lookup_join for lookups this large")
-    out: dict[str, list] = {}
-    for r in lookup.select("feature", "bin", "lo", "hi", "woe").collect():
-        out.setdefault(r["feature"], []).append((r["bin"], r["lo"], r["hi"], r["woe"]))
-    for bins in out.values():
-        bins.sort()
-    return out
+def sorted_bins(lookup: DataFrame, features: dict[str, str] = FEATURE_COLUMNS) -> DataFrame:
+    """The lookup as one row: per feature its bins by lower edge, these edges, and their block heads.
 
+    A lookup is a fitted result with a few bins per feature, whatever the number of customers.
+    """
+    bins = lookup.agg(*[F.array_sort(F.collect_list(F.when(F.col("feature") == name, F.struct("lo", "hi", "bin", "woe"))))
+                        .alias(f"_{col}_bins") for name, col in features.items()])
+    edges = bins.select("*", *[F.col(f"_{col}_bins.lo").alias(f"_{col}_edges") for col in features.values()])
+    return edges.select("*", *[block_heads(F.col(f"_{col}_edges")).alias(f"_{col}_heads") for col in features.values()])
 
-def lookup_case(x: Column, bins: list[tuple[int, float, float, float]], field: int,
-                include_lowest: bool = False) -> Column:
-    """``CASE WHEN lo < x <= hi THEN <field>`` over the bins in bin order."""
-    expr = None
-    for row in bins:
-        above = x >= F.lit(row[1]) if include_lowest and row is bins[0] else x > F.lit(row[1])
-        cond = above & (x <= F.lit(row[2]))
-        expr = F.when(cond, F.lit(row[field])) if expr is None else expr.when(cond, F.lit(row[field]))
-    return expr if expr is not None else F.lit(None)
 
-
-def woe_columns(bins_by_feature, features: dict[str, str] = FEATURE_COLUMNS,
-                with_bin: bool = True, include_lowest: bool = False) -> list[Column]:
-    cols = []
-    for name, col in features.items():
-        bins = bins_by_feature.get(name, [])
-        if with_bin:
-            cols.append(lookup_case(F.col(col), bins, 0, include_lowest).cast("int").alias(f"{col}_bin"))
-        cols.append(lookup_case(F.col(col), bins, 3, include_lowest).cast("double").alias(f"{col}_woe"))
-    return cols
+def _bin_of(col: str, include_lowest: bool) -> Column:
+    """The bin of :func:`sorted_bins` with lo < x <= hi, else null."""
+    x, bins = F.col(col).cast("double"), F.col(f"_{col}_bins")
+    below = count_below(F.col(f"_{col}_edges"), F.col(f"_{col}_heads"), x)
+    if include_lowest:
+        below = F.greatest(below, (x == F.get(bins, F.lit(0))["lo"]).cast("int"))
+    return F.get(bins, below - 1)
 
 
 def woe_transform(customers: DataFrame, lookup: DataFrame, features: dict[str, str] = FEATURE_COLUMNS,
@@ -251,27 +235,16 @@ def woe_transform(customers: DataFrame, lookup: DataFrame, features: dict[str, s
 
     A lookup fitted here begins at the smallest value itself: ``include_lowest``
     puts that value into the first bin.
-
-    Lookups of up to ``MAX_COMPILED_BINS`` rows become expressions; larger
-    ones are range-joined instead.
     """
-    if lookup.count() > MAX_COMPILED_BINS:
-        joined = lookup_join(customers, lookup, features)
-        cols = [c for col in features.values() for c in ((f"{col}_bin",) if with_bin else ()) + (f"{col}_woe",)]
-        return joined.select("customer_id", *(keep or []), *cols)
-    bins = collect_lookup(lookup)
-    return customers.select("customer_id", *(keep or []), *woe_columns(bins, features, with_bin, include_lowest))
-
-
-def lookup_join(customers: DataFrame, lookup: DataFrame, features: dict[str, str] = FEATURE_COLUMNS) -> DataFrame:
-    """Join form of :func:`woe_transform` for lookups too large to compile into expressions."""
-    out = customers
-    for name, col in features.items():
-        sub = lookup.where(F.col("feature") == name).select(
-            F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
-            F.col("bin").alias(f"{col}_bin"), F.col("woe").alias(f"{col}_woe"))
-        out = out.join(sub, (F.col(col) > F.col("_lo")) & (F.col(col) <= F.col("_hi")), "left").drop("_lo", "_hi")
-    return out
+    kept = ["customer_id", *(keep or [])]
+    found = customers.crossJoin(F.broadcast(sorted_bins(lookup, features))).select(
+        *kept, *features.values(), *[_bin_of(col, include_lowest).alias(f"_{col}") for col in features.values()])
+    columns = []
+    for col in features.values():
+        inside = F.col(col) <= F.col(f"_{col}.hi")
+        columns += [F.when(inside, F.col(f"_{col}.bin")).cast("int").alias(f"{col}_bin")] if with_bin else []
+        columns.append(F.when(inside, F.col(f"_{col}.woe")).cast("double").alias(f"{col}_woe"))
+    return found.select(*kept, *columns)
 
 
 # ------------------------------------------------ matching through rounded interval labels
@@ -294,18 +267,19 @@ def rounded_edges(edges: list[float], least_digits: int = 0) -> list[float]:
     raise ValueError("edges must be distinct")
 
 
-def rounded_lookup(bins_by_feature) -> dict[str, list[tuple[int, float, float, float]]]:
+def rounded_lookup(lookup: DataFrame) -> DataFrame:
     """The same bins with their edges replaced by the rounded label edges."""
-    out = {}
-    for name, bins in bins_by_feature.items():
-        edges = [bins[0][1]] + [b[2] for b in bins]
-        r = rounded_edges(edges)
-        out[name] = [(b[0], r[i], r[i + 1], b[3]) for i, b in enumerate(bins)]
-    return out
+    by_feature: dict[str, list] = {}
+    for r in lookup.select("feature", "bin", "lo", "hi", "woe").distinct().orderBy("bin").collect():  # a few bins per feature
+        by_feature.setdefault(r["feature"], []).append(r)
+    rows = []
+    for name, bins in by_feature.items():
+        edges = rounded_edges([bins[0]["lo"]] + [b["hi"] for b in bins])
+        rows += [(name, b["bin"], edges[i], edges[i + 1], b["woe"]) for i, b in enumerate(bins)]
+    return lookup.sparkSession.createDataFrame(rows, "feature string, bin int, lo double, hi double, woe double")
 
 
 def woe_transform_rounded(customers: DataFrame, lookup: DataFrame,
                           features: dict[str, str] = FEATURE_COLUMNS, keep: list[str] | None = None) -> DataFrame:
     """WoE matched through rounded interval labels: a value may change bin, or match none."""
-    bins = rounded_lookup(collect_lookup(lookup))
-    return customers.select("customer_id", *(keep or []), *woe_columns(bins, features, True))
+    return woe_transform(customers, rounded_lookup(lookup), features, keep)

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.scorecard import risk_level, valid_probability
 from ledgerscore.operators.ordering import ordered_scan
-from ledgerscore.session import reliable_checkpoint
+from ledgerscore.session import reliable_checkpoint, stored
 
 GROUP = ["run_id", "split"]
-MAX_BROADCAST_GROUPS = 10_000
 
 
 def usable_scores(scores: DataFrame, group: list[str] = GROUP, key: str = "customer_id") -> DataFrame:
@@ -138,10 +137,9 @@ def binned_auc(usable: DataFrame, group: list[str] = GROUP, n_bins: int = 1000)
     edges = usable.groupBy(*group).agg(
         F.array_sort(F.array_distinct(F.percentile_approx("score", probs, n_bins))).alias("_edges"))
     edges = edges.select(*group, "_edges", block_heads(F.col("_edges")).alias("_heads"))
-    # One edge array per group; broadcast only while the number of groups is modest.
-    n_groups = edges.count()
-    edges = F.broadcast(edges) if n_groups <= MAX_BROADCAST_GROUPS else edges
-    binned = usable.join(edges, group).select(
+    # Written out first: Spark then broadcasts the edges if their size allows it, and
+    # otherwise splits the join of a large group.
+    binned = usable.join(stored(edges, "edges"), group).select(
         *group, count_below(F.col("_edges"), F.col("_heads"), F.col("score")).alias("_bin"), "label")
     per_bin = binned.groupBy(*group, "_bin").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))

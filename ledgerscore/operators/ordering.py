@@ -12,9 +12,8 @@ per group - while every stage stays parallel:
    partition, and the tagged rows are checkpointed to the shared folder so
    every later step sees the same assignment, even after executor loss;
 3. a small table of per-partition, per-group totals gives each partition its
-   starting offset: it has at most partitions + groups rows, so up to a
-   checked size it is summed on the driver and broadcast back, and beyond
-   that it is summed by a window and joined;
+   starting offset: it has at most partitions + groups rows and is written
+   out, so that Spark knows its size when it chooses how to join it;
 4. positions come from the sequence number and the offset; running sums add
    the offset to a window that never crosses a partition boundary.
 """
@@ -26,55 +25,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.session import reliable_checkpoint
-
-# Offsets tables up to this many rows are broadcast; larger ones are joined normally.
-OFFSETS_BROADCAST_ROWS = 200_000
-
+from ledgerscore.session import reliable_checkpoint, stored
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def _small_offsets(stats: DataFrame, keys: list[str], group_cols: list[str], sum_cols: list[str],
-                   with_totals: bool) -> DataFrame | None:
-    """Offsets computed on the driver from at most OFFSETS_BROADCAST_ROWS stats rows, or None."""
-    rows = stats.limit(OFFSETS_BROADCAST_ROWS + 1).collect()
-    if len(rows) > OFFSETS_BROADCAST_ROWS:
-        return None
-    rows.sort(key=lambda r: (tuple((r[g] is not None, r[g]) for g in group_cols), r["_part"]))
-    out, running, totals = [], {}, {}
-    for r in rows:
-        g = tuple(r[c] for c in group_cols)
-        acc = running.setdefault(g, [0] * (1 + len(sum_cols)))
-        values = [r["_n"]] + [r[f"_s_{c}"] or 0 for c in sum_cols]
-        out.append([r[k] for k in keys] + [r["_first"]] + list(acc))
-        running[g] = [a + v for a, v in zip(acc, values)]
-    if with_totals:
-        for item in out:
-            g = tuple(item[1:1 + len(group_cols)])
-            item.extend(running[g])
-    dtypes = dict(stats.dtypes)
-    fields = [f"`{k}` {dtypes[k]}" for k in keys] + ["_first bigint", "_off_n bigint"]
-    fields += [f"`_off_{c}` {dtypes['_s_' + c]}" for c in sum_cols]
-    if with_totals:
-        fields += ["group_rows bigint"] + [f"`total_{c}` {dtypes['_s_' + c]}" for c in sum_cols]
-    spark = stats.sparkSession
-    return F.broadcast(spark.createDataFrame([tuple(x) for x in out], ", ".join(fields)))
-
-
-def _distributed_offsets(stats: DataFrame, keys: list[str], group_cols: list[str], sum_cols: list[str],
-                         with_totals: bool) -> DataFrame:
-    """Offsets by a running sum over the stats table when it is too large to fetch."""
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+def _offsets(stats: DataFrame, keys: list[str], group_cols: list[str], sum_cols: list[str],
+             with_totals: bool) -> DataFrame:
+    """Where each partition starts within its group: running sums over the per-partition totals."""
     whole = Window.partitionBy(*group_cols)
-    offsets = stats.select(
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return stats.select(
         *keys, "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
         *([F.sum("_n").over(whole).alias("group_rows")] if with_totals else []),
         *([F.sum(f"_s_{c}").over(whole).alias(f"total_{c}") for c in sum_cols] if with_totals else []))
-    return reliable_checkpoint(offsets)
 
 
 def ordered_scan(df: DataFrame, order: list[Column], group_cols: list[str] | None = None,
@@ -101,16 +68,14 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: list[str] | Non
     stats = tagged.groupBy(*keys).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"),
         *[F.sum(c).alias(f"_s_{c}") for c in sum_cols])
-    right = _small_offsets(stats, keys, group_cols, sum_cols, with_totals)
-    if right is None:
-        right = _distributed_offsets(stats, keys, group_cols, sum_cols, with_totals)
+    right = stored(_offsets(stats, keys, group_cols, sum_cols, with_totals), "offsets")
 
     if sum_cols:
         local = Window.partitionBy(*keys).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
         tagged = tagged.select("*", *[F.sum(c).over(local).alias(f"_l_{c}") for c in sum_cols])
     joined = tagged.join(right, _null_safe_keys(tagged, right, keys), "inner")
     out_cols = [tagged[c] for c in df.columns]
-    out_cols.append((F.col("_off_n") + F.col("_seq") - F.col("_first") + 1).alias(position_col))
+    out_cols.append((F.col("_before") + F.col("_seq") - F.col("_first") + 1).alias(position_col))
     out_cols += [(F.col(f"_off_{c}") + F.col(f"_l_{c}")).alias(f"cum_{c}") for c in sum_cols]
     if with_totals:
         out_cols += [F.col("group_rows")] + [F.col(f"total_{c}") for c in sum_cols]

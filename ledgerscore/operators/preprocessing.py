@@ -38,25 +38,6 @@ def standard_scale(df: DataFrame, columns: list[str] = NUMERIC_FEATURES, stats=N
     return df.select("customer_id", *[scaled(F.col(c), *stats[c]).alias(f"{c}_scaled") for c in columns])
 
 
-MAX_CATEGORIES = 100
-
-
-def categories(df: DataFrame, columns: list[str] = list(CATEGORICAL_FEATURES)) -> dict[str, list]:
-    """Distinct non-null values per categorical column, ascending.
-
-    Calendar fields have small fixed domains; a column with more than
-    ``MAX_CATEGORIES`` values is refused rather than collected, since every
-    category becomes one expression of the encoding.
-    """
-    out = {}
-    for c in columns:
-        values = df.where(F.col(c).isNotNull()).select(c).distinct().limit(MAX_CATEGORIES + 1).collect()
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories; one-hot encoding is not suitable")
-        out[c] = sorted(r[0] for r in values)
-    return out
-
-
 def design_state(df: DataFrame) -> tuple[dict, dict]:
     """Scaling statistics and calendar categories in one aggregate.
 
@@ -79,7 +60,7 @@ def one_hot(x: Column, values: list) -> Column:
 
 
 def one_hot_calendar(df: DataFrame, cats: dict | None = None) -> DataFrame:
-    cats = cats or categories(df)
+    cats = cats or design_state(df)[1]
     return df.select("customer_id", *[one_hot(F.col(c), cats[c]).alias(f"{name}_onehot")
                                       for c, name in CATEGORICAL_FEATURES.items()])
 
@@ -92,8 +73,8 @@ def design_columns(stats: dict, cats: dict) -> Column:
 
 
 def design_matrix(df: DataFrame, stats=None, cats=None) -> DataFrame:
-    stats = stats or scaling_stats(df)
-    cats = cats or categories(df)
+    if stats is None or cats is None:
+        stats, cats = design_state(df)
     return df.select("customer_id", design_columns(stats, cats).alias("features"))
 
 

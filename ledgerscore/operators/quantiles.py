@@ -1,195 +1,119 @@
 """Exact and approximate quantiles that never gather a column into one buffer.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  That is fine for a few hundred thousand values and
-fatal for billions.  :func:`order_statistics` finds exact order statistics
-by bracketing instead:
-
-* an approximate pass (``percentile_approx``, rank error 1/accuracy) proposes
-  two values around each wanted rank;
-* one counting pass verifies that the wanted rank lies between them and
-  records how many values fall below the bracket;
-* brackets are narrowed the same way until each holds at most
-  ``buffer_limit`` values; then only the distinct values inside the
-  brackets, with their counts, are fetched and the rank is read off exactly.
-
-Each round shrinks a bracket by about ``accuracy / 4``, so even 10^12 values
-need two or three rounds, and nothing larger than ``buffer_limit`` rows ever
-reaches one task or the driver.  Linear interpolation between neighbouring
-order statistics then gives the exact quantile.
+aggregation buffer, which is fatal for billions of values.
+:func:`exact_quantiles` takes two passes instead, for all columns at once:
+
+* an approximate pass (``percentile_approx``, rank error 1/accuracy) puts a
+  narrow bracket around each wanted quantile;
+* a grouped pass counts the distinct values inside the brackets, and only the
+  number, minimum and maximum of the values in each gap between them.
+
+A distributed ordered scan over these counts then finds the rows holding the
+wanted ranks, so only those rows reach Spark's driver.  Linear interpolation
+between neighbouring order statistics gives the exact quantile.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-APPROX_ACCURACY = 10_000
-BUFFER_LIMIT = 200_000
-MAX_ROUNDS = 8
+from ledgerscore.operators.ordering import ordered_scan
 
+APPROX_ACCURACY = 10_000
 
-def _in_bracket(x, lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (x >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (x <= F.lit(hi))
-    return cond
 
+def _number(column: str) -> Column:
+    """The column as a double, NaN as null."""
+    x = F.col(column).cast("double")
+    return F.when(~F.isnan(x), x)
+
+
+def _brackets(df: DataFrame, columns: list[str], probs: list[float], slack: float,
+              accuracy: int) -> list[list[tuple[float, float]]]:
+    """Disjoint ascending value ranges per column that hold the quantiles of ``probs``."""
+    sides = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-slack, slack)]
+    row = df.agg(*[F.percentile_approx(_number(c), sides, accuracy) for c in columns]).first()
+    out = []
+    for cuts in row:
+        merged: list[tuple[float, float]] = []
+        for lo, hi in sorted(zip(cuts[::2], cuts[1::2])) if cuts else []:
+            if merged and lo <= merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(hi, merged[-1][1]))
+            else:
+                merged.append((lo, hi))
+        out.append(merged)
+    return out
 
-def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int,
-                     buffer_limit: int = BUFFER_LIMIT, accuracy: int = APPROX_ACCURACY) -> dict[int, float]:
-    """Exact k-th smallest non-null values (0-based ``ranks``) of ``column``.
 
-    ``n`` is the number of non-null values.  Returns ``{rank: value}``.
-    """
-    x = F.col("x")
-    base = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    wanted = sorted(set(r for r in ranks if 0 <= r < n))
-    # bracket per rank: (lo value or None, hi value or None, values below lo, values inside)
-    brackets = {r: (None, None, 0, n) for r in wanted}
-    # A bracket is settled once it holds few values, or one repeated value (then that
-    # value is the answer and fetching it costs one row), or when it stops shrinking.
-    settled: set[int] = set()
-
-    for _ in range(MAX_ROUNDS):
-        open_ranks = [r for r in wanted if brackets[r][3] > buffer_limit and r not in settled]
-        if not open_ranks:
-            break
-        proposals = []
-        for r in open_ranks:
-            lo, hi, below, size = brackets[r]
-            slack = 2.0 * size / accuracy + 1
-            local = r - below
-            p_lo = min(max((local - slack) / size, 0.0), 1.0)
-            p_hi = min(max((local + 1 + slack) / size, 0.0), 1.0)
-            proposals.append(F.percentile_approx(F.when(_in_bracket(x, lo, hi), x), [p_lo, p_hi], accuracy))
-        approx = base.agg(*proposals).first()
-        counts = []
-        for i, r in enumerate(open_ranks):
-            a, b = approx[i]
-            counts += [F.count_if(x < F.lit(a)), F.count_if(x <= F.lit(b))]
-        counted = base.agg(*counts).first()
-        for i, r in enumerate(open_ranks):
-            a, b = approx[i]
-            n_below_a, n_upto_b = counted[2 * i], counted[2 * i + 1]
-            lo, hi, below, size = brackets[r]
-            previous = brackets[r]
-            if n_below_a <= r < n_upto_b:
-                brackets[r] = (a, b, n_below_a, n_upto_b - n_below_a)
-            elif n_below_a > r:  # proposal too high on the left: keep the old left side
-                brackets[r] = (lo, b, below, n_upto_b - below) if n_upto_b > r else brackets[r]
-            else:  # proposal too low on the right: keep the old right side
-                brackets[r] = (a, hi, n_below_a, below + size - n_below_a) if n_below_a <= r else brackets[r]
-            new_lo, new_hi, _, new_size = brackets[r]
-            if (new_lo is not None and new_lo == new_hi) or new_size >= previous[3]:
-                settled.add(r)
-
-    if not wanted:
-        return {}
-    cond = F.lit(False)
-    for r in wanted:
-        lo, hi, _, _ = brackets[r]
-        cond = cond | _in_bracket(x, lo, hi)
-    # Distinct values inside the brackets with their counts: bounded by buffer_limit per bracket.
-    pairs = sorted((row[0], row[1]) for row in base.where(cond).groupBy("x").count().collect())
-    out = {}
-    for r in wanted:
-        lo, hi, below, _ = brackets[r]
-        seen = below
-        for value, cnt in pairs:
-            if (lo is not None and value < lo) or (hi is not None and value > hi):
-                continue
-            seen += cnt
-            if seen > r:
-                out[r] = value
-                break
-    return out
+def _zone(x: Column, brackets: list[tuple[float, float]]) -> Column:
+    """Odd numbers for the brackets and even ones for the gaps around them, ascending."""
+    zone = F.lit(0)
+    for lo, hi in brackets:
+        zone = zone + (x >= F.lit(lo)).cast("int") + (x > F.lit(hi)).cast("int")
+    return zone
 
 
-def _interpolate(n: int, probs: list[float], stats: dict[int, float]) -> list[float]:
-    values = []
-    for p in probs:
-        h = p * (n - 1)
-        lo_rank = int(math.floor(h))
-        lo_v = stats[lo_rank]
-        hi_v = stats[min(lo_rank + 1, n - 1)]
-        values.append(lo_v + (h - lo_rank) * (hi_v - lo_v))
-    return values
+def _ranks(prob: float, n: int) -> tuple[int, int]:
+    below = math.floor(prob * (n - 1))
+    return below, min(below + 1, n - 1)
 
 
-def _needed_ranks(n: int, probs: list[float]) -> list[int]:
-    ranks = set()
+def _ranked_values(df: DataFrame, columns: list[str], probs: list[float],
+                   brackets: list[list[tuple[float, float]]]) -> dict[int, tuple[int, dict[int, float]]]:
+    """Per column number: its count of values, and the values found at the wanted ranks."""
+    entries = F.array(*[F.struct(F.lit(i).alias("k"), _number(c).alias("x"), _zone(_number(c), brackets[i]).alias("zone"))
+                        for i, c in enumerate(columns)])
+    values = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("x").isNotNull())
+    counts = (values.groupBy("k", "zone", F.when(F.col("zone") % 2 == 1, F.col("x")).alias("v"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("low"), F.max("x").alias("high")))
+    placed = ordered_scan(counts, [F.col("zone").asc(), F.col("v").asc()], ["k"], ["n"], with_totals=True)
+    start, holds = F.col("cum_n") - F.col("n"), F.lit(False)
     for p in probs:
-        lo_rank = int(math.floor(p * (n - 1)))
-        ranks.update((lo_rank, min(lo_rank + 1, n - 1)))
-    return sorted(ranks)
-
-
-def _distinct_value_counts(df: DataFrame, columns: list[str], limit: int) -> dict[str, list] | None:
-    """Sorted (value, count) pairs of every column from one job, or None when the
-    columns hold more than ``limit`` distinct values in total (nothing large is fetched)."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("x"))
-                                for i, c in enumerate(columns)]))
-    rows = (df.select(pairs.alias("p")).select("p.k", "p.x")
-            .where(F.col("x").isNotNull() & ~F.isnan("x"))
-            .groupBy("k", "x").count().limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    by_column: dict[int, list] = {}
-    for r in rows:
-        by_column.setdefault(r["k"], []).append((r["x"], r["count"]))
-    return {c: sorted(by_column.get(i, [])) for i, c in enumerate(columns)}
-
-
-def _ranks_from_pairs(pairs: list, ranks: list[int]) -> dict[int, float]:
-    stats, seen, j = {}, 0, 0
-    for value, cnt in pairs:
-        seen += cnt
-        while j < len(ranks) and ranks[j] < seen:
-            stats[ranks[j]] = value
-            j += 1
-    return stats
+        below = F.floor(F.lit(p) * (F.col("total_n") - 1))
+        holds = holds | ((below + 1 >= start) & (below < F.col("cum_n")))
+    found: dict[int, tuple[int, dict[int, float]]] = {}
+    for r in placed.where(holds).select("k", start.alias("start"), "n", "low", "high", "total_n").collect():
+        _, ranked = found.setdefault(r["k"], (r["total_n"], {}))
+        last = r["start"] + r["n"] - 1
+        for rank in {rank for p in probs for rank in _ranks(p, r["total_n"]) if r["start"] <= rank <= last}:
+            if r["low"] == r["high"] or rank in (r["start"], last):
+                ranked[rank] = r["low"] if rank == r["start"] else r["high"]
+    return found
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    buffer_limit: int = BUFFER_LIMIT) -> dict[str, tuple[int, list[float | None]]]:
+                    accuracy: int = APPROX_ACCURACY) -> dict[str, tuple[int, list[float | None]]]:
     """Exact quantiles with linear interpolation, per column: ``{column: (n, [q per prob])}``.
 
     With n sorted values s_0..s_{n-1} and h = p (n - 1), the quantile is
     s_floor(h) + (h - floor(h)) (s_floor(h)+1 - s_floor(h)); null when n = 0.
-    One pass counts the values and estimates the distinct values of every
-    column.  Columns with few distinct values (however many rows) are then
-    resolved together from their value counts in one job; the others are
-    bracketed first (see :func:`order_statistics`).
+    Nulls and NaN do not count.
     """
-    stats = df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(f"n{i}")
-                     for i, c in enumerate(columns)],
-                   *[F.approx_count_distinct(F.col(c).cast("double")).alias(f"d{i}")
-                     for i, c in enumerate(columns)]).first()
-    counts = {c: stats[f"n{i}"] for i, c in enumerate(columns)}
-    # The distinct estimate has a few percent of error: keep a margin below the limit.
-    small = [c for i, c in enumerate(columns) if counts[c] > 0 and stats[f"d{i}"] <= 0.8 * buffer_limit]
-    result = {c: (0, [None] * len(probs)) for c in columns if counts[c] == 0}
-    pairs = _distinct_value_counts(df, small, buffer_limit * len(small)) if small else {}
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            continue
-        if pairs is not None and c in pairs and len(pairs[c]) <= buffer_limit:
-            stats_c = _ranks_from_pairs(pairs[c], _needed_ranks(n, probs))
-        else:
-            stats_c = order_statistics(df, c, _needed_ranks(n, probs), n, buffer_limit)
-        result[c] = (n, _interpolate(n, probs, stats_c))
+    slack = 2.0 / accuracy
+    while True:
+        found = _ranked_values(df, columns, probs, _brackets(df, columns, probs, slack, accuracy))
+        if all(rank in ranked for n, ranked in found.values() for p in probs for rank in _ranks(p, n)):
+            break
+        slack *= 16  # wider brackets, in the end the whole range
+    result = {}
+    for i, c in enumerate(columns):
+        n, ranked = found.get(i, (0, {}))
+        values: list[float | None] = [None] * len(probs)
+        if n:
+            for j, p in enumerate(probs):
+                below, above = (ranked[rank] for rank in _ranks(p, n))
+                h = p * (n - 1)
+                values[j] = below + (h - math.floor(h)) * (above - below) if above != below else below
+        result[c] = (n, values)
     return result
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                      accuracy: int = APPROX_ACCURACY) -> dict[str, list[float | None]]:
     """Approximate quantiles (actual input values, rank error at most 1/accuracy), one pass."""
-    row = df.agg(*[F.percentile_approx(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")),
-                                       list(probs), accuracy).alias(c) for c in columns]).first()
+    row = df.agg(*[F.percentile_approx(_number(c), list(probs), accuracy).alias(c) for c in columns]).first()
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}

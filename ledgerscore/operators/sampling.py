@@ -23,15 +23,15 @@ def seeded_hash(seed: int, key: str) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.col(key).cast("string"))
 
 
-MAX_CLASSES = 100
+def class_counts(df: DataFrame, label_col: str, rows: Column | None = None) -> dict:
+    """Rows per class: label 0, label 1 and unlabelled, without empty classes.
 
-
-def class_counts(df: DataFrame, label_col: str) -> dict:
-    """Rows per class: a handful of rows, fetched after a size check."""
-    rows = df.groupBy(label_col).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label_col} has more than {MAX_CLASSES} classes")
-    return {r[label_col]: r["count"] for r in rows}
+    ``rows`` says how many rows each row stands for (one by default).
+    """
+    rows, label = F.lit(1) if rows is None else rows, F.col(label_col)
+    cases = {0: label == 0, 1: label == 1, None: label.isNull()}
+    counts = df.agg(*[F.sum(F.when(case, rows)) for case in cases.values()]).first()
+    return {c: n for c, n in zip(cases, counts) if n}
 
 
 def class_weight_expr(label: Column, counts: dict) -> Column:

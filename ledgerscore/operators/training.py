@@ -30,13 +30,15 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.operators import preprocessing as pp
 from ledgerscore.operators.sampling import class_counts, class_weight_expr
+from ledgerscore.session import reliable_checkpoint
 
 PROBABILITY = "risk_probability"
+ROWS = "_rows"
 
 # Parameter grids of the two flows.
 SCORECARD_LOGISTIC_GRID = {"C": [0.01, 0.1, 1.0, 10.0]}
@@ -96,9 +98,23 @@ def penalized_logistic(df: DataFrame, inputs: list[str], label_col: str, weight_
     return LogisticFit(list(inputs), [float(b) for b in beta[:-1]], float(beta[-1]))
 
 
+def row_count(df: DataFrame) -> Column:
+    """How many customers a row stands for (see :func:`joined_rows`)."""
+    return F.col(ROWS) if ROWS in df.columns else F.lit(1)
+
+
+def joined_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Equal rows as one with their number.
+
+    WoE values are few, so the result stays small however many customers there are.
+    """
+    return reliable_checkpoint(df.groupBy(*columns).agg(F.count(F.lit(1)).alias(ROWS)))
+
+
 def with_balanced_weight(df: DataFrame, label_col: str, weight_col: str = "_weight") -> DataFrame:
     """Class-balancing weights n / (2 * rows of the class), computed on ``df`` itself."""
-    return df.withColumn(weight_col, class_weight_expr(F.col(label_col), class_counts(df, label_col)))
+    weight = class_weight_expr(F.col(label_col), class_counts(df, label_col, row_count(df)))
+    return df.withColumn(weight_col, weight * row_count(df))
 
 
 # ------------------------------------------------------------------ model families
@@ -127,12 +143,21 @@ def fit_model(train: DataFrame, family: str, params: dict, spec: FeatureSpec, la
               weighted: bool = False, seed: int = 42) -> PipelineModel:
     """Fit one family with one parameter set; the result scores raw customer columns."""
     prep, inputs = spec.stages(train)
-    prepared = train
-    for stage in prep:
-        prepared = stage.transform(prepared)
+    return fit_prepared(transformed(train, prep), prep, inputs, family, params, label_col, weighted, seed)
+
+
+def transformed(df: DataFrame, stages: list) -> DataFrame:
+    for stage in stages:
+        df = stage.transform(df)
+    return df
+
+
+def fit_prepared(prepared: DataFrame, prep: list, inputs: list[str], family: str, params: dict, label_col: str,
+                 weighted: bool = False, seed: int = 42) -> PipelineModel:
+    """As :func:`fit_model`, on rows that the feature steps ``prep`` have already transformed."""
     if family == "logistic":
-        data = with_balanced_weight(prepared, label_col) if weighted else prepared
-        fit = penalized_logistic(data, inputs, label_col, "_weight" if weighted else None, C=params["C"])
+        data = with_balanced_weight(prepared, label_col) if weighted else prepared.withColumn("_weight", row_count(prepared))
+        fit = penalized_logistic(data, inputs, label_col, "_weight", C=params["C"])
         score = SQLTransformer(statement=f"SELECT *, {fit.probability_sql(inputs)} AS {PROBABILITY} FROM __THIS__")
         return PipelineModel(prep + [score])
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
@@ -146,17 +171,21 @@ def fit_model(train: DataFrame, family: str, params: dict, spec: FeatureSpec, la
     else:
         raise ValueError(f"unknown model family {family!r}")
     gbt = gbt.setFeaturesCol("_features").setLabelCol("_label").setPredictionCol("_gbt_prediction")
-    gbt = gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw")
-    assembled = assembler.transform(prepared).withColumn("_label", F.col(label_col).cast("double"))
-    model = gbt.fit(assembled)
-    return PipelineModel(prep + [assembler, model])
+    gbt = gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw").setWeightCol("_weight")
+    assembled = assembler.transform(prepared).select(
+        "_features", F.col(label_col).cast("double").alias("_label"), row_count(prepared).cast("double").alias("_weight"))
+    return PipelineModel(prep + [assembler, gbt.fit(assembled)])
+
+
+def with_probability(scored: DataFrame) -> DataFrame:
+    if PROBABILITY in scored.columns:
+        return scored
+    return scored.withColumn(PROBABILITY, vector_to_array("_probability")[1])
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``risk_probability`` (probability of class 1) and ``prediction`` (1 only above 0.5)."""
-    out = model.transform(df)
-    if PROBABILITY not in out.columns:
-        out = out.withColumn(PROBABILITY, vector_to_array("_probability")[1])
+    out = with_probability(model.transform(df))
     drop = [c for c in ("_features", "_raw", "_probability", "_gbt_prediction") if c in out.columns]
     drop += [c for c in out.columns if c.startswith("_d_")]
     out = out.drop(*drop)
@@ -166,8 +195,9 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 def exact_auc(scored: DataFrame, label_col: str) -> float:
     """Exact area under the ROC curve (all thresholds, ties one half)."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=PROBABILITY, labelCol="_auc_label",
-                                              metricName="areaUnderROC", numBins=0)
-    return evaluator.evaluate(scored.withColumn("_auc_label", F.col(label_col).cast("double")))
+                                              weightCol="_auc_weight", metricName="areaUnderROC", numBins=0)
+    return evaluator.evaluate(scored.select(PROBABILITY, F.col(label_col).cast("double").alias("_auc_label"),
+                                            row_count(scored).cast("double").alias("_auc_weight")))
 
 
 @dataclass
@@ -186,18 +216,24 @@ def grid_search(train: DataFrame, family: str, grid: dict, spec: FeatureSpec, la
     Ties keep the earlier combination, as the grid is listed.
     """
     points = grid_points(grid)
-    folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
-    tasks = [(i, f) for i in range(len(points)) for f in folds]
+    if not spec.design:
+        train = joined_rows(train, [*spec.columns, label_col, fold_col])
+    folds = []
+    for fold in sorted(r[0] for r in train.select(fold_col).distinct().collect()):
+        prep, inputs = spec.stages(train.where(F.col(fold_col) != fold))
+        # The feature steps of a fold do not depend on the parameters: take them once.
+        folds.append((fold, prep, inputs, transformed(train, prep).persist()))
 
     def run(task):
-        i, fold = task
-        fit_rows = train.where(F.col(fold_col) != fold)
-        held_out = train.where(F.col(fold_col) == fold)
-        model = fit_model(fit_rows, family, points[i], spec, label_col, weighted)
-        return i, exact_auc(predict(model, held_out), label_col)
+        i, (fold, prep, inputs, rows) = task
+        model = fit_prepared(rows.where(F.col(fold_col) != fold), prep, inputs, family, points[i], label_col, weighted)
+        held_out = transformed(rows.where(F.col(fold_col) == fold), model.stages[len(prep):])
+        return i, exact_auc(with_probability(held_out), label_col)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(run, tasks))
+        scores = list(pool.map(run, itertools.product(range(len(points)), folds)))
+    for *_, rows in folds:
+        rows.unpersist()
     means = []
     for i, p in enumerate(points):
         vals = [s for j, s in scores if j == i]

@@ -20,7 +20,7 @@ from ledgerscore.operators import training as tr
 from ledgerscore.operators.sampling import stratified_folds, stratified_split
 from ledgerscore.plans.features import model_features_table
 from ledgerscore.plans.scorecard_flow import ENCODED_COLUMNS, woe_encoding_job
-from ledgerscore.session import checkpoint_dir, reliable_checkpoint, scratch_folder
+from ledgerscore.session import lasting_folder, reliable_checkpoint, scratch_folder
 
 SEED = 42
 SELECTION_LABEL = "is_high_risk"
@@ -185,4 +185,4 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the model-selection job of a data folder keeps its models by default."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark).rstrip('/')}/ledgerscore-models/{digest}"
+    return lasting_folder(spark, f"models/{digest}")

@@ -10,7 +10,7 @@ from ledgerscore.operators.coefficients import coefficient_map, required_coeffic
 from ledgerscore.operators.scoring import score_customers
 from ledgerscore.plans.features import customer_rfms, labelled_customers, rfms_fixed_date
 from ledgerscore.plans.sqltext import ACTIVITY, FACTS, FEATURE_LONG, LABELLED, QUARTILE_BINS, RFMS_FIXED, ZSCORES
-from ledgerscore.session import scratch_folder
+from ledgerscore.session import stored
 from ledgerscore.sources.tables import read_table
 
 
@@ -38,13 +38,6 @@ def fitted_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bn.bin_label_counts(labelled, bn.quantile_edges(labelled))
 
 
-def stored(result: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
-    """Write a result as Parquet, by default to a new shared folder, and return what was written."""
-    out = output_dir or scratch_folder(result.sparkSession, purpose)
-    result.write.parquet(out)
-    return result.sparkSession.read.parquet(out)
-
-
 def bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_bin_counts(spark, data_dir).select("feature", "bin", "total_count", "bad_count", "good_count")
 
@@ -59,7 +52,7 @@ def woe_table(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     Score with ``woe_transform(..., include_lowest=True)``, as the first bin
     begins at the smallest value itself.
     """
-    return stored(bn.woe_table(fitted_bin_counts(spark, data_dir)), output_dir, "woe-lookup")
+    return stored(bn.woe_table(fitted_bin_counts(spark, data_dir)), "woe-lookup", output_dir)
 
 
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +79,7 @@ def raw_to_points_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     """Raw payments to integer points with the stored lookup and coefficients; the scores are written too."""
     coefs = coefficient_map(read_table(spark, data_dir, "coefficients"))
     scored = score_customers(rfms_fixed_date(spark, data_dir), read_table(spark, data_dir, "bin_lookup"), coefs)
-    return stored(scored, output_dir, "scored-customers")
+    return stored(scored, "scored-customers", output_dir)
 
 
 # ------------------------------------------------------------------ SQL of the result (DuckDB)

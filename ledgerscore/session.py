@@ -84,3 +84,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for job outputs."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str, output_dir: str | None = None) -> DataFrame:
+    """Write a table as Parquet, by default to a new shared folder, and return what was written."""
+    out = output_dir or scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)

@@ -23,10 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.functions.scorecard import risk_level
 from ledgerscore.operators import requests as rq
-from ledgerscore.operators.binning import (FEATURE_COLUMNS, MAX_COMPILED_BINS, collect_lookup, lookup_join,
-                                           woe_columns)
 from ledgerscore.operators.features import SCORECARD_AS_OF, customer_activity, model_features_as_of
-from ledgerscore.operators.scoring import points_from_woe, score_woe_requests
+from ledgerscore.operators.scoring import score_customers, score_woe_requests
 from ledgerscore.operators.training import PROBABILITY, predict
 from ledgerscore.operators.validation import payment_facts, split_valid_rejected
 from ledgerscore.sources.tables import PAYMENTS_SCHEMA, REQUESTS_SCHEMA
@@ -75,36 +73,22 @@ def rfms_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return KeyedChangelog(state_dir, "customer_id").current(spark).select(*STATE_COLUMNS)
 
 
-def points_from_state(state: DataFrame, bins, coefficients: dict, as_of: dt.datetime = SCORECARD_AS_OF) -> DataFrame:
-    """Scorecard points of customers from their running aggregates (recency to ``as_of``).
-
-    ``bins`` is a compiled lookup (see ``collect_lookup``) or, for lookups too
-    large to compile, the lookup DataFrame itself, which is then range-joined.
-    """
+def points_from_state(state: DataFrame, lookup: DataFrame, coefficients: dict, as_of: dt.datetime = SCORECARD_AS_OF) -> DataFrame:
+    """Scorecard points of customers from their running aggregates (recency to ``as_of``)."""
     rfms = state.select(
         "customer_id", whole_days_between("last_time", as_of).alias("recency"),
         F.col("n_times").alias("frequency"), F.col("mean_amount").alias("monetary_value"),
         F.coalesce("std_amount", F.lit(0.0)).alias("std_deviation"))
-    woe_cols = [f"{c}_woe" for c in FEATURE_COLUMNS.values()]
-    if isinstance(bins, DataFrame):
-        encoded = lookup_join(rfms, bins).select("customer_id", *woe_cols)
-    else:
-        encoded = rfms.select("customer_id", *woe_columns(bins, FEATURE_COLUMNS, with_bin=False))
-    return points_from_woe(encoded, coefficients, keep=["customer_id", *woe_cols])
+    return score_customers(rfms, lookup, coefficients)
 
 
 def scorecard_points_job(spark: SparkSession, source: str, lookup: DataFrame, coefficients: dict, points_dir: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Rescore the customers each micro-batch touched; upsert their points by customer id.
-
-    The lookup and coefficients are checked and compiled once, at start (a
-    lookup too large to compile is range-joined in each micro-batch).
-    """
-    bins = collect_lookup(lookup) if lookup.count() <= MAX_COMPILED_BINS else lookup
+    """Rescore the customers each micro-batch touched; upsert their points by customer id."""
     table = KeyedChangelog(points_dir, "customer_id")
     agg = customer_state_stream(read_stream(spark, source, PAYMENTS_SCHEMA, max_files_per_trigger))
-    return _start(agg, lambda df, bid: table.upsert(points_from_state(df, bins, coefficients), bid), checkpoint,
+    return _start(agg, lambda df, bid: table.upsert(points_from_state(df, lookup, coefficients), bid), checkpoint,
                   "update", available_now)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerscore.functions.scorecard import logit_expr, points_expr
 from ledgerscore.operators import binning as bn
 from ledgerscore.operators.coefficients import CoefficientError, coefficient_map
-from ledgerscore.operators.quantiles import exact_quantiles, order_statistics
+from ledgerscore.operators.quantiles import exact_quantiles
 
 ONE = {"X": "x"}
 
@@ -113,26 +113,25 @@ def test_exact_quantiles_by_bracketing_equal_single_buffer(spark):
     values = np.concatenate([rng.normal(size=5000), np.full(2000, 0.25), rng.integers(0, 5, 1000)])
     df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(6)
     probs = [0.0, 0.2, 0.25, 0.5, 0.75, 1.0]
-    n, got = exact_quantiles(df, ["v"], probs, buffer_limit=50)["v"]
+    n, got = exact_quantiles(df, ["v"], probs, accuracy=20)["v"]
     assert n == len(values)
     assert got == pytest.approx(list(np.quantile(values, probs)), abs=1e-12)
-    ranks = [0, 1, 4999, 7999]
-    stats = order_statistics(df, "v", ranks, len(values), buffer_limit=50)
-    assert [stats[r] for r in ranks] == list(np.sort(values)[ranks])
 
 
-def test_large_lookups_join_like_compiled_ones(spark):
-    customers = spark.createDataFrame([(f"c{i}", float(i) * 0.37 - 3.0) for i in range(60)] + [("none", None)],
-                                      "customer_id string, x double")
-    lookup = spark.createDataFrame([("X", i, -3.0 + i * 0.005, -3.0 + (i + 1) * 0.005, 1, 0, float(i) / 7.0, 0.0)
-                                    for i in range(bn.MAX_COMPILED_BINS + 1)],
-                                   "feature string, bin int, lo double, hi double, total_count long, "
-                                   "bad_count long, woe double, iv double")
-    joined = {r["customer_id"]: (r["x_bin"], r["x_woe"]) for r in bn.woe_transform(customers, lookup, ONE).collect()}
-    small = lookup.where(f"bin < {bn.MAX_COMPILED_BINS}")
-    compiled = {r["customer_id"]: (r["x_bin"], r["x_woe"]) for r in bn.woe_transform(customers, small, ONE).collect()}
-    assert joined.keys() == compiled.keys()
-    for k in joined:
-        if compiled[k][0] is not None:
-            assert joined[k] == compiled[k]
-    assert joined["none"] == (None, None)
+def test_quantiles_of_empty_and_odd_columns(spark):
+    df = spark.createDataFrame([(None, float("nan"), 1.0), (None, 3.0, float("inf"))], "a double, b double, c double")
+    got = exact_quantiles(df, ["a", "b", "c"], [0.5, 1.0])
+    assert got == {"a": (0, [None, None]), "b": (1, [3.0, 3.0]), "c": (2, [float("inf")] * 2)}
+
+
+def test_lookups_of_any_size_match_a_plain_search(spark):
+    customers = [(f"c{i}", float(i) * 0.37 - 3.0) for i in range(60)] + [("none", None), ("nan", float("nan"))]
+    bins = [("X", i, -3.0 + i * 0.005, -3.0 + (i + 1) * 0.005, float(i) / 7.0) for i in range(700)]
+    lookup = spark.createDataFrame(bins, "feature string, bin int, lo double, hi double, woe double")
+    for lowest in (False, True):
+        got = bn.woe_transform(spark.createDataFrame(customers, "customer_id string, x double"), lookup, ONE,
+                               include_lowest=lowest)
+        for name, i, woe in got.collect():
+            x = dict(customers)[name]
+            fits = [(b[1], b[4]) for b in bins if x is not None and (b[2] < x <= b[3] or lowest and b[1] == 0 and x == b[2])]
+            assert [(i, woe)] == (fits or [(None, None)])

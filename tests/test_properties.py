@@ -17,11 +17,11 @@ values = st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6,
 
 
 @SETTINGS
-@given(xs=values, limit=st.sampled_from([1, 3, 50, 100000]))
-def test_exact_quantiles_match_numpy(spark, xs, limit):
+@given(xs=values, accuracy=st.sampled_from([3, 50, 10000]))
+def test_exact_quantiles_match_numpy(spark, xs, accuracy):
     df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(3)
     probs = [0.0, 0.2, 0.25, 0.5, 0.75, 1.0]
-    n, got = exact_quantiles(df, ["x"], probs, buffer_limit=limit)["x"]
+    n, got = exact_quantiles(df, ["x"], probs, accuracy=accuracy)["x"]
     assert n == len(xs)
     assert got == pytest.approx(list(np.quantile(np.array(xs), probs)), rel=1e-12, abs=1e-9)
 

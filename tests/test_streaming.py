@@ -119,8 +119,7 @@ def test_risk_stream_final_state_equals_batch_scoring(spark, tmp_path, data_root
         assert streamed[k][0] == pytest.approx(batch[k][0], rel=1e-9) and streamed[k][1] == batch[k][1]
 
 
-def test_points_stream_with_a_lookup_too_large_to_compile(spark, tmp_path):
-    from ledgerscore.operators.binning import MAX_COMPILED_BINS
+def test_points_stream_with_a_large_lookup(spark, tmp_path):
     from ledgerscore.operators.scoring import score_customers
 
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
@@ -129,12 +128,11 @@ def test_points_stream_with_a_lookup_too_large_to_compile(spark, tmp_path):
         land(spark, landing, p, n)
     features = {"Recency": (-400.0, 0.5), "Frequency": (0.0, 0.1), "Monetary_Value": (-100.0, 1.0),
                 "Std_Deviation": (-1.0, 1.0)}
-    size = MAX_COMPILED_BINS // 4 + 1
+    size = 65
     rows = [(name, i, lo + i * step, lo + (i + 1) * step, 1, 0, (i % 9) / 10.0, 0.0)
             for name, (lo, step) in features.items() for i in range(size)]
     lookup = spark.createDataFrame(rows, "feature string, bin int, lo double, hi double, total_count long, "
                                          "bad_count long, woe double, iv double")
-    assert lookup.count() > MAX_COMPILED_BINS
     jobs.run(jobs.scorecard_points_job(spark, f"{landing}/part*", lookup, COEFS, f"{work}/points", f"{work}/ckpt",
                                        max_files_per_trigger=1))
     got = {r["customer_id"]: (r["logit"], r["points"])

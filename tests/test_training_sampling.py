@@ -156,7 +156,8 @@ def test_design_state_equals_separate_passes(spark, data_root):
 
     feats = selection_features(spark, f"{data_root}/odd")
     stats, cats = pp.design_state(feats)
-    assert cats == pp.categories(feats)
+    for column, values in cats.items():
+        assert values == sorted(r[0] for r in feats.where(f"{column} IS NOT NULL").select(column).distinct().collect())
     separate = pp.scaling_stats(feats)
     for c in pp.NUMERIC_FEATURES:
         assert stats[c] == pytest.approx(separate[c], rel=1e-12)
@@ -175,3 +176,23 @@ def test_requests_must_be_one_whole_json_value(spark):
     rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
     got = {r["request_id"]: r["valid"] for r in parse_woe_requests(rows).collect()}
     assert got == {0: True, 1: False, 2: False, 3: False, 4: False}
+
+
+def test_equal_rows_count_as_often_as_they_occur(spark):
+    from ledgerscore.operators import training as tr
+
+    rows = [(float(i % 3), float(i % 5), int(i % 7 < 2 + i % 3)) for i in range(210)]
+    single = spark.createDataFrame(rows, "a double, b double, y int")
+    joined = tr.joined_rows(single, ["a", "b", "y"])
+    assert joined.count() < 40
+    spec = tr.FeatureSpec(columns=["a", "b"])
+    for family, params, weighted in [("logistic", {"C": 1.0}, True),
+                                     ("boosted_trees_depth", {"n_estimators": 3, "max_depth": 2}, False)]:
+        scores = []
+        for train in (single, joined):
+            scored = tr.predict(tr.fit_model(train, family, params, spec, "y", weighted), joined)
+            scores.append({(r["a"], r["b"]): r[tr.PROBABILITY] for r in scored.collect()})
+            auc = tr.exact_auc(scored, "y")
+        assert scores[0] == pytest.approx(scores[1], abs=1e-5)
+        assert auc == pytest.approx(tr.exact_auc(tr.predict(tr.fit_model(joined, family, params, spec, "y", weighted),
+                                                            single), "y"), abs=1e-9)
