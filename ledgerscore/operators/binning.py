@@ -96,6 +96,9 @@ def equal_width_edges(customers: DataFrame, features: dict[str, str] = FEATURE_C
     return edges
 
 
+STRATEGIES = {"quantile": quantile_edges, "equal_width": equal_width_edges}
+
+
 def bin_index(x: Column, edges: list[float], include_lowest: bool = True) -> Column:
     """Right-closed bin number of ``x`` for ``edges`` (null outside them or when x is null)."""
     if len(edges) < 2:
@@ -238,7 +241,7 @@ def woe_transform(customers: DataFrame, lookup: DataFrame, features: dict[str, s
     """
     kept = ["customer_id", *(keep or [])]
     found = customers.crossJoin(F.broadcast(sorted_bins(lookup, features))).select(
-        *kept, *features.values(), *[_bin_of(col, include_lowest).alias(f"_{col}") for col in features.values()])
+        *kept, *[c for c in features.values() if c not in kept], *[_bin_of(col, include_lowest).alias(f"_{col}") for col in features.values()])
     columns = []
     for col in features.values():
         inside = F.col(col) <= F.col(f"_{col}.hi")

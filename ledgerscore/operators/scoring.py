@@ -1,6 +1,6 @@
 """Scorecard points and risk levels for whole tables.
 
-Scoring a customer is a projection: WoE by compiled bin expressions, the
+Scoring a customer is a projection: WoE by a search among the sorted bins, the
 log-odds and points by literal coefficients.  Nothing is joined per row and
 nothing is shuffled beyond the feature aggregate itself.
 """
@@ -28,11 +28,16 @@ def points_from_woe(encoded: DataFrame, coefficients: dict[str, float], keep: li
         "points", points_expr(F.col("logit"), coefficients[INTERCEPT], anchor=anchor))
 
 
-def score_customers(rfms: DataFrame, lookup: DataFrame, coefficients: dict[str, float]) -> DataFrame:
-    """Customer RFMS to WoE, log-odds and points with a stored lookup and coefficients."""
-    encoded = woe_transform(rfms, lookup, FEATURE_COLUMNS, with_bin=False)
+def score_customers(rfms: DataFrame, lookup: DataFrame, coefficients: dict[str, float],
+                    keep: list[str] | None = None, include_lowest: bool = False) -> DataFrame:
+    """Customer RFMS to WoE, log-odds and points with a stored lookup and coefficients.
+
+    ``keep`` lists further columns to carry; for ``include_lowest`` see ``woe_transform``.
+    """
+    keep = list(keep or [])
+    encoded = woe_transform(rfms, lookup, FEATURE_COLUMNS, keep, with_bin=False, include_lowest=include_lowest)
     woe_cols = [f"{c}_woe" for c in FEATURE_COLUMNS.values()]
-    return points_from_woe(encoded, coefficients, keep=["customer_id", *woe_cols])
+    return points_from_woe(encoded, coefficients, keep=["customer_id", *keep, *woe_cols])
 
 
 def score_woe_requests(parsed: DataFrame, coefficients: dict[str, float]) -> DataFrame:

@@ -55,10 +55,10 @@ def scorecard_features_job(spark: SparkSession, data_dir: str, output_dir: str |
     return build_labelled_customers(read_payments(spark, data_dir), f"{out}/rejected", f"{out}/labelled")
 
 
-def fit_woe(labelled: DataFrame, n_bins: int = 4) -> tuple[dict, DataFrame]:
-    """Quartile edges and the WoE lookup fitted on labelled customers."""
-    edges = bn.quantile_edges(labelled, n_bins=n_bins)
-    lookup = bn.woe_table(bn.bin_label_counts(labelled, edges))
+def fit_woe(labelled: DataFrame, strategy: str = "quantile", label_col: str = "default_proxy") -> tuple[dict, DataFrame]:
+    """Bin edges (quartiles, or ``equal_width``) and the WoE lookup fitted on labelled customers."""
+    edges = bn.STRATEGIES[strategy](labelled)
+    lookup = bn.woe_table(bn.bin_label_counts(labelled, edges, label_col))
     return edges, lookup
 
 

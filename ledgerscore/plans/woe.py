@@ -157,8 +157,8 @@ FROM rfms r""" + "".join(_LOOKUP_MATCH.format(a=a, name=n, col=c) for a, n, c in
     ("lr", "Recency", "recency"), ("lf", "Frequency", "frequency"),
     ("lm", "Monetary_Value", "monetary_value"), ("ls", "Std_Deviation", "std_deviation")])
 
-RAW_TO_POINTS_SCORING_SQL = f"""WITH {FACTS}, {ACTIVITY}, {RFMS_FIXED},
-c AS (SELECT max(coefficient) FILTER (WHERE feature = 'Intercept') AS i,
+# Points of the rows of "rfms", one per customer_id.
+POINTS_OF_RFMS = """c AS (SELECT max(coefficient) FILTER (WHERE feature = 'Intercept') AS i,
              max(coefficient) FILTER (WHERE feature = 'Recency_WoE') AS cr,
              max(coefficient) FILTER (WHERE feature = 'Frequency_WoE') AS cf,
              max(coefficient) FILTER (WHERE feature = 'Monetary_Value_WoE') AS cm,
@@ -170,10 +170,14 @@ w AS (
     ("lr", "Recency", "recency"), ("lf", "Frequency", "frequency"),
     ("lm", "Monetary_Value", "monetary_value"), ("ls", "Std_Deviation", "std_deviation")]) + """),
 l AS (SELECT w.*, i + cr * recency_woe + cf * frequency_woe + cm * monetary_value_woe + cs * std_deviation_woe AS logit,
-             i FROM w, c)
-SELECT customer_id, recency_woe, frequency_woe, monetary_value_woe, std_deviation_woe, logit,
-       CAST(round_even(600 - (20 / ln(2)) * i - (20 / ln(2)) * logit, 0) AS INTEGER) AS points
-FROM l"""
+             i FROM w, c),
+scored_points AS (
+  SELECT customer_id, recency_woe, frequency_woe, monetary_value_woe, std_deviation_woe, logit,
+         CAST(round_even(600 - (20 / ln(2)) * i - (20 / ln(2)) * logit, 0) AS INTEGER) AS points
+  FROM l)"""
+RFMS_POINTS = f"{FACTS}, {ACTIVITY}, {RFMS_FIXED}, {POINTS_OF_RFMS}"
+
+RAW_TO_POINTS_SCORING_SQL = f"WITH {RFMS_POINTS} SELECT * FROM scored_points"
 
 COEFFICIENT_LOAD_CHECK_SQL = """
 SELECT feature, coefficient FROM coefficients

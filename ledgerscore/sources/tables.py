@@ -73,6 +73,14 @@ MODEL_SCORES_SCHEMA = T.StructType([
     T.StructField("prediction", T.IntegerType()),
 ])
 
+LOAN_OUTCOMES_SCHEMA = T.StructType([
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("granted_at", T.TimestampNTZType()),
+    T.StructField("observed_at", T.TimestampNTZType()),
+    T.StructField("defaulted", T.IntegerType()),
+])
+
 SCHEMAS = {
     "payments": PAYMENTS_SCHEMA,
     "score_requests": REQUESTS_SCHEMA,
@@ -81,6 +89,7 @@ SCHEMAS = {
     "bin_lookup": BIN_LOOKUP_SCHEMA,
     "model_runs": MODEL_RUNS_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
+    "loan_outcomes": LOAN_OUTCOMES_SCHEMA,
 }
 
 

@@ -11,7 +11,7 @@ import pytest
 from ledgerscore.session import build_session
 
 TABLES = ["payments", "score_requests", "scorecard_requests", "coefficients", "bin_lookup",
-          "model_runs", "model_scores"]
+          "model_runs", "model_scores", "loan_outcomes"]
 
 
 @pytest.fixture(scope="session")
