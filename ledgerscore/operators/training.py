@@ -26,11 +26,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.operators import preprocessing as pp
@@ -177,6 +177,28 @@ def fit_prepared(prepared: DataFrame, prep: list, inputs: list[str], family: str
     return PipelineModel(prep + [assembler, gbt.fit(assembled)])
 
 
+def first_trees(model: PipelineModel, n: int) -> PipelineModel:
+    """The boosted model with only its first ``n`` trees.
+
+    Boosting adds one tree after the other, so this is the model that ``n``
+    estimators would have given.
+    """
+    *before, boosted = model.stages
+    if boosted.getNumTrees == n:
+        return model
+    spark = SparkSession.active()
+    gateway, trees = spark.sparkContext._gateway, boosted._java_obj.trees()
+    kept = gateway.new_array(spark._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(spark._jvm.double, n)
+    for i, weight in enumerate(boosted.treeWeights[:n]):
+        kept[i], weights[i] = trees[i], float(weight)
+    shorter = GBTClassificationModel(
+        spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(f"{boosted.uid}_{n}", kept, weights))
+    shorter.setFeaturesCol("_features").setPredictionCol("_gbt_prediction")
+    shorter.setProbabilityCol("_probability").setRawPredictionCol("_raw")
+    return PipelineModel([*before, shorter])
+
+
 def with_probability(scored: DataFrame) -> DataFrame:
     if PROBABILITY in scored.columns:
         return scored
@@ -210,7 +232,7 @@ class SearchResult:
 
 
 def grid_search(train: DataFrame, family: str, grid: dict, spec: FeatureSpec, label_col: str, fold_col: str,
-                weighted: bool = False, parallelism: int = 8) -> SearchResult:
+                weighted: bool = False, parallelism: int = 20) -> SearchResult:
     """Mean held-out AUC of every parameter combination; the best one refitted on all rows.
 
     Ties keep the earlier combination, as the grid is listed.
@@ -224,14 +246,24 @@ def grid_search(train: DataFrame, family: str, grid: dict, spec: FeatureSpec, la
         # The feature steps of a fold do not depend on the parameters: take them once.
         folds.append((fold, prep, inputs, transformed(train, prep).persist()))
 
+    # Points that differ in the number of trees alone share one fit with the most trees.
+    fits: dict[tuple, list[int]] = {}
+    for i, point in enumerate(points):
+        fits.setdefault(tuple((k, v) for k, v in point.items() if k != "n_estimators"), []).append(i)
+
     def run(task):
-        i, (fold, prep, inputs, rows) = task
-        model = fit_prepared(rows.where(F.col(fold_col) != fold), prep, inputs, family, points[i], label_col, weighted)
-        held_out = transformed(rows.where(F.col(fold_col) == fold), model.stages[len(prep):])
-        return i, exact_auc(with_probability(held_out), label_col)
+        members, (fold, prep, inputs, rows) = task
+        largest = max((points[i] for i in members), key=lambda p: p.get("n_estimators", 0))
+        fitted = fit_prepared(rows.where(F.col(fold_col) != fold), prep, inputs, family, largest, label_col, weighted)
+        scores = []
+        for i in members:
+            model = first_trees(fitted, points[i]["n_estimators"]) if "n_estimators" in largest else fitted
+            held_out = transformed(rows.where(F.col(fold_col) == fold), model.stages[len(prep):])
+            scores.append((i, exact_auc(with_probability(held_out), label_col)))
+        return scores
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(run, itertools.product(range(len(points)), folds)))
+        scores = [s for part in pool.map(run, itertools.product(fits.values(), folds)) for s in part]
     for *_, rows in folds:
         rows.unpersist()
     means = []

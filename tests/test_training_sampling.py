@@ -196,3 +196,15 @@ def test_equal_rows_count_as_often_as_they_occur(spark):
         assert scores[0] == pytest.approx(scores[1], abs=1e-5)
         assert auc == pytest.approx(tr.exact_auc(tr.predict(tr.fit_model(joined, family, params, spec, "y", weighted),
                                                             single), "y"), abs=1e-9)
+
+
+def test_first_trees_are_the_model_with_fewer_estimators(spark):
+    from ledgerscore.operators import training as tr
+
+    rows = spark.createDataFrame([(float(i % 7), float(i % 11), int(i % 13 < i % 7)) for i in range(300)],
+                                 "a double, b double, y int")
+    few, many = (tr.fit_model(rows, "boosted_trees_depth", {"n_estimators": n, "max_depth": 2},
+                              tr.FeatureSpec(columns=["a", "b"]), "y") for n in (3, 6))
+    want, got, longer = (sorted(tuple(r) for r in tr.predict(m, rows).select("a", "b", tr.PROBABILITY).distinct().collect())
+                         for m in (few, tr.first_trees(many, 3), many))
+    assert got == want and got != longer
