@@ -80,6 +80,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return [status.getPath().toString() for status in found or []]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for job outputs."""
     root = checkpoint_dir(spark).rstrip("/")

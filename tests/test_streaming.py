@@ -141,3 +141,17 @@ def test_points_stream_with_a_large_lookup(spark, tmp_path):
     want = {r["customer_id"]: (r["logit"], r["points"])
             for r in score_customers(feat.rfms_fixed_date(payment_facts(everything)), lookup, COEFS).collect()}
     assert got == want and len(got) == 3
+
+
+def test_snapshots_and_later_batches_give_the_latest_rows(spark, tmp_path):
+    from ledgerscore.streaming.sinks import KeyedChangelog
+
+    table, want = KeyedChangelog(str(tmp_path / "table"), "k", compact_every=2), {}
+    for batch in range(7):
+        rows = [(k, batch * 10 + k) for k in range(5) if (k + batch) % 3 == 0]
+        want |= dict(rows)
+        for _ in range(2):  # a replay changes nothing
+            table.upsert(spark.createDataFrame(rows, "k long, v long"), batch)
+        table = KeyedChangelog(table.path, "k", compact_every=2)  # as after a restart
+        assert {r["k"]: r["v"] for r in table.current(spark).collect()} == want
+    assert sorted(p.name for p in (tmp_path / "table" / "snapshots").iterdir()) == ["1", "3", "5"]
