@@ -52,16 +52,17 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)`` of every row of ``docs(doc_id, text)``; a null text counts as empty."""
+    """``(doc_id, text_hash, bits)`` of every row of ``docs(doc_id, text)``; a null text counts as empty."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.fromiter((simhash(t.as_py() or b"", shingle_words) for t in batch.column(1)), np.uint64,
+            bits = np.fromiter((simhash(t.as_py() or b"", shingle_words) for t in batch.column(2)), np.uint64,
                                len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits.view(np.int64))],
+                                             ["doc_id", "text_hash", "bits"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
-    return texts.mapInArrow(work, "doc_id long, bits long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("string").cast("binary"))
+    return texts.mapInArrow(work, "doc_id long, text_hash long, bits long")
 
 
 def ring(segments: int, max_distance: int) -> tuple[list[int], list[int]]:
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     words have fingerprint 0 and are linked like any other.  A row without a
     doc_id takes part in no link; it gets the group of its fingerprint, or null.
     """
-    marked = reliable_checkpoint(fingerprints(docs, shingle_words))
+    marked = reliable_checkpoint(fingerprints(docs, shingle_words).select("doc_id", "bits"))
     nodes = marked.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node"))
     groups = components(near_links(nodes.select("node", "bits"), max_distance))
     by_bits = (nodes.join(groups, "node", "left")
@@ -187,12 +188,18 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the document with the smallest doc_id.
+    """The rows of ``docs`` without near copies: of each group the text with the smallest doc_id.
 
-    Rows that repeat a doc_id are copies too and leave one; rows without a
-    doc_id go if their text has a group, and stay otherwise.
+    Only texts make copies: different texts that share a doc_id, or have none,
+    are told apart.  A text without a doc_id stays if no other of its group has
+    one.  Of repeated rows one stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    kept = whole_rows(docs).join(first, F.col("row.doc_id") == F.col("first_id"), "left_semi")
-    return kept.withColumn("id", F.col("row.doc_id")).dropDuplicates(["id"]).select("row.*")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    nodes = reliable_checkpoint(fingerprints(docs, shingle_words).groupBy("bits").agg(F.min(place).alias("first")))
+    groups = components(near_links(nodes.select(F.col("bits").alias("node"), "bits"), max_distance))
+    first = (nodes.join(groups, F.col("bits") == F.col("node"), "left")
+             .groupBy(F.coalesce("component", "bits")).agg(F.min("first").alias("first"))
+             .select(F.struct("first.doc_id", "first.text_hash").alias("first")))
+    key = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    kept = whole_rows(docs, key.alias("key")).join(first, F.col("key") == F.col("first"), "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
