@@ -4,7 +4,8 @@ The standard library's parser streams a page as events; text between two block
 tags is one line.  Article text has long lines with few tags, menus and link
 lists the opposite.  The ratio of characters to tags is smoothed over
 neighbouring lines with a Gaussian, and the lines above one standard deviation
-mark the content region.  From that region all lines are taken, short
+mark the content region.  Ratios are capped first: beyond some length a line is
+surely text, and a very long one must not raise the bar for the others.  From that region all lines are taken, short
 paragraphs and headings included, except those of elements that are never part
 of an article.
 """
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerscore.llm.text import read_table
 
+# Characters a tag from which on a line counts as plain text, however long.
+TEXT_RATIO = 100
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
                     "ruby s samp small span strike strong sub sup time tt u var wbr").split())
@@ -101,7 +104,7 @@ class Lines(HTMLParser):
 
 def content_lines(sizes: np.ndarray, tags: np.ndarray, spread: float = 1.0) -> np.ndarray:
     """Which lines stand out by their smoothed ratio of characters to tags."""
-    ratio = sizes / np.maximum(tags, 1)
+    ratio = np.minimum(sizes / np.maximum(tags, 1), TEXT_RATIO)
     reach = int(3 * spread)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / spread) ** 2)
     smooth = np.convolve(np.pad(ratio, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
