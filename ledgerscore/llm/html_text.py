@@ -121,11 +121,12 @@ def main_text(html: str) -> str:
     texts, tags, articles = zip(*parser.lines)
     sizes, article = np.array([len(t) for t in texts]), np.array(articles)
     content = content_lines(sizes, np.array(tags))
-    best = np.bincount(article, weights=sizes * content).argmax()
-    region = article == best
-    if best == 0:  # no article element: from the first to the last line that stands out
-        found = np.flatnonzero(content & region)
-        region[:found[0]] = region[found[-1] + 1:] = False
+    weight = sizes * content
+    if 2 * weight[article > 0].sum() >= weight.sum():  # every article element with a line that stands out
+        region = np.isin(article, article[content & (article > 0)])
+    else:  # the text lies elsewhere: from the first to the last line that stands out
+        found = np.flatnonzero(content)
+        region = (np.arange(len(texts)) >= found[0]) & (np.arange(len(texts)) <= found[-1])
     return "\n\n".join(t for t, inside in zip(texts, region) if inside)
 
 
