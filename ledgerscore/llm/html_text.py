@@ -31,37 +31,46 @@ INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em f
 NEVER_TEXT = frozenset("script style noscript template title svg iframe object canvas audio video math".split())
 NOT_ARTICLE = NEVER_TEXT | frozenset("nav footer aside form button select textarea dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
-# Words in a class, id or role that mark an element as no part of the article.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|cookies?|"
+# Classes, ids and roles that mark an element as no part of the article.  The whole
+# name must say so: "share-buttons" does, "with-sidebar" and "no-comments" don't.
+ASIDE_WORDS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|cookies?|"
     r"consent|notice|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|"
-    r"recommended|comments?|disqus|replies|widget|toolbar|pagination|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"recommended|comments?|disqus|replies|widget|toolbar|pagination|complementary|contentinfo)")
+ASIDE_PARTS = r"(?:area|block|box|buttons?|container|links?|list|posts?|section|slot|wrapper)"
+ASIDE_NAME = re.compile(rf"(?:^|\s){ASIDE_WORDS}(?:[_-](?:{ASIDE_WORDS}|{ASIDE_PARTS}))*(?=$|\s)", re.I)
+# How an element's own text is left out: blocks inside of an inline aside are judged like other blocks.
+SHOWN, INLINE_ASIDE, HIDDEN = range(3)
 
 
 class Lines(HTMLParser):
-    """Collects lines of text as [text, tags before and inside, article number]; 0 is outside of any."""
+    """Collects lines of text as (text, tags before and inside, article number, aside number); 0 is outside of any.
+
+    Asides are elements named like one; ``around`` has the next aside around each.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.around = [0]
         self._text: list[str] = []
         self._tags = 0
-        # Open block elements: name, whether their text is left out, article number.
-        self._open: list[tuple[str, bool, int]] = [("", False, 0)]
+        # Open block elements: name, whether their text is left out, article number, aside number.
+        self._open: list[tuple[str, int, int, int]] = [("", SHOWN, 0, 0)]
         self._articles = 0
 
     def _end_line(self) -> None:
         words = " ".join("".join(self._text).split())
         self._text = []
         if words:
-            self.lines.append((words, self._tags, self._open[-1][2]))
+            self.lines.append((words, self._tags, *self._open[-1][2:]))
             self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
-        aside = tag in NOT_ARTICLE or (named and tag not in ("html", "body") and ASIDE_WORDS.search(named) is not None)
-        if tag in INLINE and not aside:
+        named_aside = bool(named) and tag not in ("html", "body") and ASIDE_NAME.search(named) is not None
+        if tag in INLINE and not named_aside:
             if tag == "br":
                 self._text.append(" ")
             return
@@ -71,11 +80,20 @@ class Lines(HTMLParser):
                 self._open.pop()
         if tag in VOID:
             return
-        _, hidden, article = self._open[-1]
-        if tag in ARTICLE and not article and not hidden and not aside:
+        _, hidden, article, aside = self._open[-1]
+        if hidden == HIDDEN or tag in NOT_ARTICLE or (tag == "header" and not article):
+            hidden = HIDDEN
+        elif tag in INLINE:
+            hidden = INLINE_ASIDE if named_aside else hidden
+        else:
+            hidden = SHOWN
+        if tag in ARTICLE and not article and not hidden:
             self._articles += 1
             article = self._articles
-        self._open.append((tag, hidden or aside or (tag == "header" and not article), article))
+        if named_aside and not hidden == HIDDEN:
+            self.around.append(aside)
+            aside = len(self.around) - 1
+        self._open.append((tag, hidden, article, aside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,14 +129,32 @@ def content_lines(sizes: np.ndarray, tags: np.ndarray, spread: float = 1.0) -> n
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def without_asides(lines: list[tuple[str, int, int, int]], around: list[int]) -> list[tuple[str, int, int, int]]:
+    """The lines outside of asides.  An element that holds most of the article is none, whatever its name."""
+    if len(around) == 1 or not lines:
+        return lines
+    texts, tags, article, aside = zip(*lines)
+    sizes, article = np.array([len(t) for t in texts]), np.array(article)
+    weight = sizes * content_lines(sizes, np.array(tags))
+    if best := np.bincount(article, weights=weight).argmax():
+        weight = weight * (article == best)
+    held, shown = np.bincount(aside, weights=weight, minlength=len(around)), [True]
+    for n in range(len(around) - 1, 0, -1):
+        held[around[n]] += held[n]
+    for n in range(1, len(around)):
+        shown.append(shown[around[n]] and 2 * held[n] > held[0])
+    return [line for line in lines if shown[line[3]]]
+
+
 def main_text(html: str) -> str:
     """The article of a page: lines joined by blank lines; empty if the page has none."""
     parser = Lines()
     parser.feed(html)
     parser.close()
-    if not parser.lines:
+    lines = without_asides(parser.lines, parser.around)
+    if not lines:
         return ""
-    texts, tags, articles = zip(*parser.lines)
+    texts, tags, articles, _ = zip(*lines)
     sizes, article = np.array([len(t) for t in texts]), np.array(articles)
     content = content_lines(sizes, np.array(tags))
     weight = sizes * content
