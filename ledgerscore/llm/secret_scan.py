@@ -10,6 +10,8 @@ parts are within the same scope.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,7 +95,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Secrets of each distinct ``(doc_id, text)``: (key, spans), sorted by start and kind.
 
     ``spans`` holds structs of start, kind (index into ``KINDS``) and end, in
-    characters, end exclusive.  Texts without a finding have no row.
+    characters, end exclusive.  Texts without a finding have no row, null and
+    empty ones among them.
     """
     found = reliable_checkpoint(parts(docs))
     return (linked_parts(found, scope).groupBy("key")
@@ -107,14 +110,17 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
+def _of_kind(kind: int) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of secrets in every document."""
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", text_key(docs).alias("key")).join(find_secrets(docs), "key", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>"))
     base = F.filter(spans, lambda s: s["kind"] < len(BASE_KINDS))
-    counts = [F.size(F.filter(spans, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{name}")
-              for i, name in enumerate(BASE_KINDS)]
+    counts = [F.size(F.filter(spans, _of_kind(i))).cast("long").alias(f"n_{name}") for i, name in enumerate(BASE_KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
 
 
