@@ -299,7 +299,7 @@ def path_of(turns: Column) -> Column:
         said = F.sha2(F.concat(F.length(role), F.lit(" "), role, text), 256)
         return F.concat(F.substring(said, 1, 24), F.lpad(F.hex(F.length(text)), 8, "0"))
 
-    return F.unhex(F.array_join(F.transform(F.coalesce(turns, F.array().cast("array<struct<role:string,text:string>>")), turn_id), ""))
+    return F.unhex(F.coalesce(F.array_join(F.transform(turns, turn_id), ""), F.lit("")))
 
 
 def conversation_trie(conversations: DataFrame) -> DataFrame:
