@@ -87,7 +87,7 @@ def decode_texts(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ChunkTable(path).model
         for batch in small_batches(batches):
-            texts = [model.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            texts = [model.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(work, "doc_id long, ids array<int>, text string")

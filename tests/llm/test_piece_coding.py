@@ -44,3 +44,8 @@ def test_a_full_table_changes_nothing(model, monkeypatch):
 def test_an_empty_table_gives_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert piece_coding.decode_texts(piece_coding.encode_texts(empty)).count() == 0
+
+
+def test_null_ids_decode_to_an_empty_text(spark):
+    rows = piece_coding.decode_texts(spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")).collect()
+    assert [r["text"] for r in rows] == ["", ""]
