@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.operators.coefficients import coefficient_map
 from ledgerscore.plans.model_jobs import model_as_of, selected_model
-from ledgerscore.plans.sqltext import ACTIVITY, FACTS
+from ledgerscore.plans.sqltext import ACTIVITY, FACTS, floor_days, nan_null, strict_time
 from ledgerscore.plans.training import default_model_dir
+from ledgerscore.plans.woe import POINTS_OF_RFMS
 from ledgerscore.session import scratch_folder
 from ledgerscore.sources.tables import read_table
 from ledgerscore.streaming import jobs
+from ledgerscore.streaming.aging import AgingScores, score_aging
 
 
 def table_source(data_dir: str, name: str) -> str:
@@ -82,7 +84,33 @@ def stream_payments_ingest(spark: SparkSession, data_dir: str, work_dir: str | N
     return jobs.ingested(spark, f"{w}/clean", f"{w}/quarantine")
 
 
+def stream_score_aging_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Points of every customer at the last midnight of the log, kept current as days pass, and since when they hold."""
+    w = _folder(spark, work_dir, "stream-aging")
+    coefs = coefficient_map(read_table(spark, data_dir, "coefficients"))
+    table = AgingScores(w, read_table(spark, data_dir, "bin_lookup"), coefs)
+    jobs.run(score_aging(spark, table_source(data_dir, "payments"), table, f"{w}/checkpoint"))
+    return table.current(spark)
+
+
 # ------------------------------------------------------------------ SQL of the result (DuckDB)
 
 RFMS_STATE_SQL = f"""WITH {FACTS}, {ACTIVITY}
 SELECT customer_id, last_time, n_rows, n_times, mean_amount, std_amount FROM activity WHERE customer_id IS NOT NULL"""
+
+# Every customer at every midnight, from the rows loaded before it.
+SCORE_AGING_SQL = f"""WITH facts AS (
+  SELECT customer_id, {strict_time('transaction_start_time')} AS t, {nan_null('amount')} AS amount, loaded_at FROM payments),
+midnights AS (SELECT unnest(generate_series(date_trunc('day', min(loaded_at)) + INTERVAL 1 DAY,
+                                            date_trunc('day', max(loaded_at)) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d FROM facts),
+history AS (
+  SELECT d, customer_id, {floor_days('max(t)', 'd')} AS recency, count(t) AS frequency, avg(amount) AS monetary_value,
+         coalesce(stddev_samp(amount), 0.0) AS std_deviation
+  FROM midnights JOIN facts ON loaded_at < d WHERE customer_id IS NOT NULL GROUP BY d, customer_id),
+rfms AS (SELECT * REPLACE ({{'d': d, 'customer': customer_id}} AS customer_id) FROM history), {POINTS_OF_RFMS},
+aged AS (SELECT customer_id.d AS d, customer_id.customer AS customer, points FROM scored_points),
+changed AS (SELECT *, d = min(d) OVER (PARTITION BY customer) OR points IS DISTINCT FROM
+                      lag(points) OVER (PARTITION BY customer ORDER BY d) AS new FROM aged)
+SELECT customer AS customer_id, CAST(max(d) AS DATE) AS as_of, arg_max({{'p': points}}, d).p AS points,
+       CAST(max(d) FILTER (WHERE new) AS DATE) AS points_since
+FROM changed GROUP BY customer"""

@@ -68,8 +68,9 @@ class KeyedChangelog:
         state = self._latest(spark, through)
         state.write.mode("overwrite").parquet(f"{self.path}/snapshots/{through}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        return self._latest(spark).drop("batch_id")
+    def current(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        """The table as it is, or as it was after batch ``through``."""
+        return self._latest(spark, through).drop("batch_id")
 
     def _latest(self, spark: SparkSession, through: int | None = None) -> DataFrame:
         """The last row per key, with its ``batch_id``, up to batch ``through``."""

@@ -126,6 +126,7 @@ STREAM_CASES = [
     (streams.stream_scorecard_scoring, requests.SCORECARD_REQUEST_SCORING_SQL),
     (streams.stream_request_validation, requests.RISK_REQUEST_VALIDATION_SQL),
     (streams.stream_payments_ingest, features.VALIDATE_TRANSACTIONS_SQL),
+    (streams.stream_score_aging_job, streams.SCORE_AGING_SQL),
 ]
 
 
