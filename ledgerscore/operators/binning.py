@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerscore.operators.isotonic import closest
 from ledgerscore.operators.metrics import block_heads, count_below
 from ledgerscore.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -195,6 +196,28 @@ def woe_table(counts: DataFrame, floor: float = SHARE_FLOOR) -> DataFrame:
             .withColumn("iv", (F.col("good_share") - F.col("bad_share")) * F.col("woe")))
 
 
+def monotone_counts(counts: DataFrame) -> DataFrame:
+    """The label counts of fine bins, joined so that a feature's bad rate only rises or only falls.
+
+    Of both directions the one that fits the fine bins better is taken.  An empty
+    bin joins the one below.
+    """
+    features: dict[str, list] = {}
+    for row in counts.orderBy("bin").collect():  # a few bins per feature
+        bins = features.setdefault(row["feature"], [])
+        if row["total_count"]:
+            bins.append(row.asDict())
+        elif bins:
+            bins[-1]["hi"] = row["hi"]
+    rows = []
+    for name, bins in features.items():
+        for number, block in enumerate(closest([(b["total_count"], b["bad_count"]) for b in bins])):
+            rows.append((name, number, bins[block.begin]["lo"], bins[block.end - 1]["hi"], block.total, block.bad,
+                         sum(b["good_count"] for b in bins[block.begin:block.end])))
+    return counts.sparkSession.createDataFrame(
+        rows, "feature string, bin int, lo double, hi double, total_count long, bad_count long, good_count long")
+
+
 def information_value(woe: DataFrame, features: list[str] = list(FEATURE_COLUMNS)) -> DataFrame:
     """IV per feature (0 without bins), its strength class and its number of bins."""
     spark = woe.sparkSession

@@ -11,7 +11,9 @@ from ledgerscore.operators.scoring import score_customers
 from ledgerscore.plans.features import customer_rfms, labelled_customers, rfms_fixed_date
 from ledgerscore.plans.sqltext import ACTIVITY, FACTS, FEATURE_LONG, LABELLED, QUARTILE_BINS, RFMS_FIXED, ZSCORES
 from ledgerscore.session import stored
-from ledgerscore.sources.tables import read_table
+from ledgerscore.sources.tables import BIN_LOOKUP_SCHEMA, read_table
+
+FINE_BINS = 20
 
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,18 @@ def woe_table(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return stored(bn.woe_table(fitted_bin_counts(spark, data_dir)), "woe-lookup", output_dir)
 
 
+def monotone_binning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A lookup whose bad rate only rises or only falls along each feature, stored like the other lookups.
+
+    Twenty fine bins per feature are joined until that holds.  Score with
+    ``woe_transform(..., include_lowest=True)``.
+    """
+    labelled = labelled_customers(spark, data_dir)
+    counts = bn.bin_label_counts(labelled, bn.quantile_edges(labelled, n_bins=FINE_BINS))
+    lookup = bn.woe_table(bn.monotone_counts(counts)).select([f.name for f in BIN_LOOKUP_SCHEMA.fields])
+    return stored(lookup, "monotone-lookup", output_dir)
+
+
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four RFMS features ranked by information value, with strength and bin count."""
     return bn.information_value(bn.woe_table(fitted_bin_counts(spark, data_dir))).orderBy(F.desc("iv"), "feature")
@@ -146,6 +160,29 @@ SELECT n.feature, coalesce(iv.iv, 0.0) AS iv,
        CAST(coalesce(iv.n, 0) AS INTEGER) AS n_bins
 FROM names n LEFT JOIN iv USING (feature)"""
 
+# A monotone fit is, at each bin, the highest of the lowest mean rates of the runs of bins around it.
+MONOTONE_BINNING_SQL = f"""{_LABELLED_SRC}, {QUARTILE_BINS.replace('[0.0, 0.25, 0.5, 0.75, 1.0]', str([i / 20 for i in range(21)]))},
+fine AS (SELECT feature, bin, count(*) AS n, sum(y) AS bad FROM assigned GROUP BY feature, bin),
+runs AS (SELECT a.feature, a.bin AS j, b.bin AS k, sum(f.bad) / sum(f.n) AS rate
+         FROM fine a JOIN fine b ON a.feature = b.feature AND a.bin <= b.bin
+         JOIN fine f ON f.feature = a.feature AND f.bin BETWEEN a.bin AND b.bin GROUP BY ALL),
+around AS (SELECT f.feature, f.bin, f.n, f.bad, r.j, min(r.rate) AS low, max(r.rate) AS high
+           FROM fine f JOIN runs r ON r.feature = f.feature AND f.bin BETWEEN r.j AND r.k GROUP BY ALL),
+fits AS (SELECT feature, bin, n, bad, max(low) AS up, min(high) AS down FROM around GROUP BY ALL),
+better AS (SELECT feature, sum(n * (bad / n - up) ** 2) <= sum(n * (bad / n - down) ** 2) + 1e-9 AS rises FROM fits GROUP BY feature),
+chosen AS (SELECT f.*, CASE WHEN rises THEN up ELSE down END AS fit, b.lo, lead(b.lo) OVER w AS next_lo, max(b.hi) OVER (PARTITION BY f.feature) AS top
+           FROM fits f JOIN better USING (feature) JOIN bins b ON b.feature = f.feature AND b.bin = f.bin
+           WINDOW w AS (PARTITION BY f.feature ORDER BY f.bin)),
+joined AS (SELECT feature, min(lo) AS lo, max(coalesce(next_lo, top)) AS hi, sum(n) AS total_count, sum(bad) AS bad_count
+           FROM chosen GROUP BY feature, round(fit, 12)),
+shares AS (SELECT *, greatest((total_count - bad_count) / sum(total_count - bad_count) OVER w, 1e-5) AS g,
+                  greatest(bad_count / sum(bad_count) OVER w, 1e-5) AS b, sum(bad_count) OVER w AS bads,
+                  sum(total_count - bad_count) OVER w AS goods
+           FROM joined WINDOW w AS (PARTITION BY feature))
+SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY lo) - 1 AS INTEGER) AS bin, lo, hi,
+       CAST(total_count AS BIGINT) AS total_count, CAST(bad_count AS BIGINT) AS bad_count, ln(g / b) AS woe, (g - b) * ln(g / b) AS iv
+FROM shares WHERE bads > 0 AND goods > 0"""
+
 _LOOKUP_MATCH = """
   LEFT JOIN bin_lookup {a} ON {a}.feature = '{name}' AND r.{col} > {a}.lo AND r.{col} <= {a}.hi"""
 

@@ -15,6 +15,10 @@ CASES = [
     (monitoring.population_stability_job, monitoring.POPULATION_STABILITY_SQL),
     (monitoring.score_explanation_job, monitoring.SCORE_EXPLANATION_SQL),
     (monitoring.benchmark_comparison_job, monitoring.BENCHMARK_COMPARISON_SQL),
+    (monitoring.benchmark_significance_test, monitoring.BENCHMARK_SIGNIFICANCE_SQL),
+    (loans.default_probability_job, loans.DEFAULT_PROBABILITY_SQL),
+    (loans.proxy_bias_report, loans.PROXY_BIAS_SQL),
+    (woe.monotone_binning_job, woe.MONOTONE_BINNING_SQL),
 ]
 
 
