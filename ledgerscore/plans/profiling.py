@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerscore.operators import profiling as pr
+from ledgerscore.operators.summaries import daily_summaries, summarized
 from ledgerscore.plans.sqltext import floor_days, loose_time, strict_time
-from ledgerscore.session import reliable_checkpoint, scratch_folder
+from ledgerscore.session import reliable_checkpoint, scratch_folder, stored
 from ledgerscore.sources.tables import PAYMENTS_SCHEMA, read_payments
 
 
@@ -57,6 +58,15 @@ def date_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.date_span(read_payments(spark, data_dir))
 
 
+def period_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Payments, customers and median amount of each month and quarter, from daily summaries that are written first."""
+    days = stored(daily_summaries(read_payments(spark, data_dir)), "daily-summaries", output_dir)
+    periods = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.trunc("day", kind).alias("period_start"))
+                                  for kind in ("month", "quarter")]))
+    return summarized(days.withColumn("period", periods), "period.kind", "period.period_start").select(
+        "kind", "period_start", "n_payments", "n_customers", "median_amount")
+
+
 def payments_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.payments_preview(read_payments(spark, data_dir))
 
