@@ -9,8 +9,13 @@ of requests.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.functions.scorecard import WOE_TERMS
@@ -30,15 +35,39 @@ MISSING_FIELD = "missing field"
 NOT_A_NUMBER = "not a number"
 
 
+def _last_keys(body: str | None) -> str | None:
+    """JSON text in which each object keeps the last value of a repeated key; null unless that makes it valid."""
+    def reject(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        return None if body is None else json.dumps(json.loads(body, parse_constant=reject))
+    except (ValueError, RecursionError):
+        return None
+
+
+@F.pandas_udf(StringType())
+def without_repeated_keys(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_last_keys)
+
+
 def _whole_json(body: Column) -> Column:
-    """The parsed body, null unless all of it is one JSON value.
+    """The parsed body, null unless all of it is one JSON value; of a repeated key the last value counts.
 
     The parser ignores what follows the first value.  Inside an array trailing
     text breaks the brackets, inside an object a second value breaks the field.
+    It may also reject repeated keys, so the few bodies that it can't read are
+    looked at again.
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
-    return F.when(in_array & in_object, F.try_parse_json(body))
+    whole = F.when(in_array & in_object, F.try_parse_json(body))
+    return F.coalesce(whole, F.try_parse_json(without_repeated_keys(F.when(whole.isNull(), body))))
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def _type_of(v: Column, path: str) -> Column:
@@ -131,28 +160,24 @@ def parse_woe_requests(requests: DataFrame) -> DataFrame:
     Returns ``request_id``, ``valid``, ``reason`` and one double column per
     WoE term (null unless valid).  Exact copies of a request count once.
     """
-    v = _whole_json(F.col("body"))
-    base = requests.dropDuplicates(["request_id"]).select("request_id", "body", v.alias("_v"))
-    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-    values = {}
-    missing = F.lit(False)
-    not_number = F.lit(False)
-    for term in WOE_TERMS:
-        path = f"$.{term}"
-        raw = F.variant_get(F.col("_v"), path, "variant")
-        kind = F.schema_of_variant(raw)
-        text = F.regexp_replace(F.try_variant_get(F.col("_v"), path, "string"), r"^\s+|\s+$", "")
-        from_text = F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double"))
-        value = (F.when(kind.rlike(NUMERIC_TYPE_PATTERN), F.try_variant_get(F.col("_v"), path, "double"))
-                 .when(kind == "STRING", from_text))
-        values[term] = value
-        missing = missing | raw.isNull()
-        not_number = not_number | ~F.coalesce(_finite(value), F.lit(False))
-    reason = (F.when(F.col("body").isNull(), F.lit(NULL_BODY))
-              .when(F.col("_v").isNull() | ~is_object, F.lit(BAD_JSON))
-              .when(missing, F.lit(MISSING_FIELD))
-              .when(not_number, F.lit(NOT_A_NUMBER)))
-    out = base.select("request_id", reason.alias("reason"), *[values[t].alias(t) for t in WOE_TERMS])
+    def field(v: Column, term: str) -> Column:
+        """Whether the body has the term, and its value if that is a finite number."""
+        raw = F.variant_get(v, f"$.{term}", "variant")
+        text = F.regexp_replace(F.try_variant_get(v, f"$.{term}", "string"), r"^\s+|\s+$", "")
+        number = F.when(F.schema_of_variant(raw).rlike(NUMERIC_TYPE_PATTERN), F.try_variant_get(v, f"$.{term}", "double")).when(
+            F.schema_of_variant(raw) == "STRING", F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double")))
+        return F.struct(raw.isNotNull().alias("there"), _once(number, lambda x: F.when(_finite(x), x)).alias("value"))
+
+    def read(v: Column) -> Column:
+        return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.array(*[field(v, term) for term in WOE_TERMS]))
+
+    parsed = requests.dropDuplicates(["request_id"]).select("request_id", "body", _whole_json(F.col("body")).alias("_v"))
+    fields = parsed.select("request_id", F.col("body").isNull().alias("_null"), _once(F.col("_v"), read).alias("_fields"))
+    reason = (F.when(F.col("_null"), F.lit(NULL_BODY))
+              .when(F.col("_fields").isNull(), F.lit(BAD_JSON))
+              .when(F.exists("_fields", lambda f: ~f["there"]), F.lit(MISSING_FIELD))
+              .when(F.exists("_fields", lambda f: f["value"].isNull()), F.lit(NOT_A_NUMBER)))
+    out = fields.select("request_id", reason.alias("reason"), "_fields")
     valid = F.col("reason").isNull()
     return out.select("request_id", valid.alias("valid"), "reason",
-                      *[F.when(valid, F.col(t)).alias(t) for t in WOE_TERMS])
+                      *[F.when(valid, F.get("_fields", F.lit(i))["value"]).alias(t) for i, t in enumerate(WOE_TERMS)])

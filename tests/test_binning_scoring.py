@@ -135,3 +135,19 @@ def test_lookups_of_any_size_match_a_plain_search(spark):
             x = dict(customers)[name]
             fits = [(b[1], b[4]) for b in bins if x is not None and (b[2] < x <= b[3] or lowest and b[1] == 0 and x == b[2])]
             assert [(i, woe)] == (fits or [(None, None)])
+
+
+def test_repeated_json_keys_keep_the_last_value(spark):
+    from ledgerscore.operators import requests as rq
+
+    # Made-up requests; some keys are repeated on purpose, on both levels.
+    tx = '{"CustomerID":"a","CustomerID":"b","TransactionAmount":-1,"TransactionAmount":5,"TransactionStartTime":"2024-01-01T00:00:00"}'
+    woe = '"Frequency_WoE":1,"Monetary_Value_WoE":2,"Std_Deviation_WoE":3'
+    bodies = [f'{{"transactions":1,"transactions":[{tx}]}}', f'{{"transactions":[{tx}],"transactions":1}}', f'{{"transactions":[{tx}]', None,
+              f'{{"transactions":[{tx}]}} x', '{"transactions":[],"x":NaN}']
+    rows = rq.risk_request_validation(spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")).orderBy("request_id").collect()
+    assert [(r["reason"], r["customer_id"]) for r in rows] == [
+        (None, "b"), ("bad json", None), ("bad json", None), ("null body", None), ("bad json", None), ("bad json", None)]
+    bodies = [f'{{"Recency_WoE":"x","Recency_WoE":0.5,{woe}}}', f'{{"Recency_WoE":0.5,"Recency_WoE":null,{woe}}}', f'{{"other":1,"other":2,{woe}}}']
+    rows = rq.parse_woe_requests(spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")).orderBy("request_id").collect()
+    assert [(r["reason"], r["Recency_WoE"]) for r in rows] == [(None, 0.5), ("not a number", None), ("missing field", None)]
