@@ -9,13 +9,10 @@ of requests.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.functions.scorecard import WOE_TERMS
@@ -24,6 +21,8 @@ from ledgerscore.functions.timeparse import _parse
 # Risk-request times must be exactly yyyy-MM-ddTHH:mm:ss (no zone suffix).
 REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TRANSACTION_FIELDS = "transactions:array<struct<CustomerID:variant,TransactionAmount:variant,TransactionStartTime:variant>>"
 NUMERIC_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 # Rejection reasons, in the order they are checked.
@@ -35,34 +34,19 @@ MISSING_FIELD = "missing field"
 NOT_A_NUMBER = "not a number"
 
 
-def _last_keys(body: str | None) -> str | None:
-    """JSON text in which each object keeps the last value of a repeated key; null unless that makes it valid."""
-    def reject(constant: str) -> None:
-        raise ValueError(constant)
-
-    try:
-        return None if body is None else json.dumps(json.loads(body, parse_constant=reject))
-    except (ValueError, RecursionError):
-        return None
-
-
-@F.pandas_udf(StringType())
-def without_repeated_keys(bodies: pd.Series) -> pd.Series:
-    return bodies.map(_last_keys)
-
-
-def _whole_json(body: Column) -> Column:
-    """The parsed body, null unless all of it is one JSON value; of a repeated key the last value counts.
+def _whole_json(body: Column, fields: str) -> Column:
+    """The parsed body, null unless all of it is one JSON value.
 
     The parser ignores what follows the first value.  Inside an array trailing
     text breaks the brackets, inside an object a second value breaks the field.
-    It may also reject repeated keys, so the few bodies that it can't read are
-    looked at again.
+    It may also reject objects that repeat a key; these are read by the schema
+    ``fields`` instead, which keeps the last value of each key that fits its type.
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
-    whole = F.when(in_array & in_object, F.try_parse_json(body))
-    return F.coalesce(whole, F.try_parse_json(without_repeated_keys(F.when(whole.isNull(), body))))
+    by_schema = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{fields}>>", STRICT_JSON)
+    return F.coalesce(F.when(in_array & in_object, F.try_parse_json(body)),
+                      F.when(F.size(by_schema) == 1, F.try_parse_json(F.to_json(F.get(by_schema, F.lit(0))))))
 
 
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -85,7 +69,7 @@ def _finite(x: Column) -> Column:
 def parse_risk_requests(requests: DataFrame) -> DataFrame:
     """Parse bodies into ``request_id``, ``reason``, ``valid``, ``customer_id``, ``n_transactions``
     and the typed ``transactions`` array (customer, amount, time) of valid requests."""
-    v = _whole_json(F.col("body"))
+    v = _whole_json(F.col("body"), TRANSACTION_FIELDS)
     arr = F.when(_type_of(v, "$.transactions").startswith("ARRAY"),
                  F.try_variant_get(v, "$.transactions", "array<variant>"))
     parsed = requests.select("request_id", F.col("body").isNull().alias("_null"), arr.alias("_arr"))
@@ -171,7 +155,7 @@ def parse_woe_requests(requests: DataFrame) -> DataFrame:
     def read(v: Column) -> Column:
         return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.array(*[field(v, term) for term in WOE_TERMS]))
 
-    parsed = requests.dropDuplicates(["request_id"]).select("request_id", "body", _whole_json(F.col("body")).alias("_v"))
+    parsed = requests.dropDuplicates(["request_id"]).select("request_id", "body", _whole_json(F.col("body"), ", ".join(f"{term}:variant" for term in WOE_TERMS)).alias("_v"))
     fields = parsed.select("request_id", F.col("body").isNull().alias("_null"), _once(F.col("_v"), read).alias("_fields"))
     reason = (F.when(F.col("_null"), F.lit(NULL_BODY))
               .when(F.col("_fields").isNull(), F.lit(BAD_JSON))

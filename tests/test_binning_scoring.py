@@ -147,7 +147,7 @@ def test_repeated_json_keys_keep_the_last_value(spark):
               f'{{"transactions":[{tx}]}} x', '{"transactions":[],"x":NaN}']
     rows = rq.risk_request_validation(spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")).orderBy("request_id").collect()
     assert [(r["reason"], r["customer_id"]) for r in rows] == [
-        (None, "b"), ("bad json", None), ("bad json", None), ("null body", None), ("bad json", None), ("bad json", None)]
+        (None, "b"), (None, "b"), ("bad json", None), ("null body", None), ("bad json", None), ("bad json", None)]
     bodies = [f'{{"Recency_WoE":"x","Recency_WoE":0.5,{woe}}}', f'{{"Recency_WoE":0.5,"Recency_WoE":null,{woe}}}', f'{{"other":1,"other":2,{woe}}}']
     rows = rq.parse_woe_requests(spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")).orderBy("request_id").collect()
     assert [(r["reason"], r["Recency_WoE"]) for r in rows] == [(None, 0.5), ("not a number", None), ("missing field", None)]
