@@ -80,6 +80,13 @@ def validate_payments(raw: DataFrame, keep: list[str] | None = None,
             .select(*keep, F.col("reject_reason").isNull().alias("valid"), "reject_reason"))
 
 
+def tagged_payments(raw: DataFrame) -> DataFrame:
+    """Typed payments with ``start_time`` as it was written, ``valid`` and ``reject_reason``."""
+    reason = reject_reason(F.col("customer_id"), strict_event_time(F.col("transaction_start_time")), F.col("amount"))
+    kept = raw.select("*", F.col("transaction_start_time").alias("start_time"), reason.alias("reject_reason"))
+    return typed_payments(kept).withColumn("valid", F.col("reject_reason").isNull())
+
+
 def split_valid_rejected(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid rows, typed; and rejected rows with their reason.
 

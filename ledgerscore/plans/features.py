@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.operators import features as feat
 from ledgerscore.operators import labels as lab
-from ledgerscore.operators.validation import payment_facts, split_valid_rejected, typed_payments, validate_payments
+from ledgerscore.operators.validation import payment_facts, tagged_payments, typed_payments
 from ledgerscore.plans.sqltext import (ACTIVITY, FACTS, LABELLED, RFMS_FIXED, ZSCORES, floor_days,
                                        loose_time, nan_null, strict_time)
 from ledgerscore.session import reliable_checkpoint, scratch_folder
@@ -25,13 +25,13 @@ def parse_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payment with ``valid`` and the first failing rule.
 
-    Valid and rejected rows are also written apart, to ``valid`` and ``rejected``
-    in the output folder.
+    The payments are read once and written typed, with their time as text and the
+    rule they break, to ``valid=true`` and ``valid=false`` in the output folder.
     """
-    out, payments = output_dir or scratch_folder(spark, "validated-payments"), read_payments(spark, data_dir)
-    for name, rows in zip(("valid", "rejected"), split_valid_rejected(payments)):
-        rows.write.parquet(f"{out}/{name}")
-    return validate_payments(payments)
+    out = output_dir or scratch_folder(spark, "validated-payments")
+    tagged = tagged_payments(read_payments(spark, data_dir))
+    tagged.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(tagged.schema).parquet(out).select("transaction_id", "customer_id", "valid", "reject_reason")
 
 
 def rfms_fixed_date(spark: SparkSession, data_dir: str) -> DataFrame:

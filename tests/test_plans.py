@@ -57,3 +57,17 @@ def test_global_order_never_uses_a_single_partition(spark, data_root, query):
     df = query(spark, f"{data_root}/sf0.001")
     df.write.format("noop").mode("overwrite").save()
     assert "SinglePartition" not in physical_plan(df)
+
+
+def test_validation_reads_the_payments_once(spark, data_root, tmp_path):
+    """Both outputs hold all payments, and their scan is the only one of the log."""
+    from ledgerscore.operators.validation import tagged_payments
+    from ledgerscore.sources.tables import read_payments
+
+    data_dir, out = f"{data_root}/sf0.001", str(tmp_path / "validated")
+    rows = features.validate_transactions(spark, data_dir, out)
+    assert "payments.parquet" not in "".join(rows.inputFiles())
+    counts = {folder: spark.read.parquet(f"{out}/valid={folder}").count() for folder in ("true", "false")}
+    assert counts["true"] + counts["false"] == read_payments(spark, data_dir).count() and min(counts.values()) > 0
+    plan = tagged_payments(read_payments(spark, data_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
