@@ -6,8 +6,10 @@ its own words alone, not on its neighbours, so the same passage has the same
 anchors in every text: their positions line up, and an edit disturbs only the
 anchors it touches.  About half of all runs qualify.
 
-The fingerprint is the set of the smallest anchor hashes, from which the
-likeness of two texts is estimated.  Everything is built-in column expressions.
+The fingerprint holds every anchor with its place, so it grows with the text.
+Two texts are alike as far as they share anchors in the same order: of all
+anchors that both have, those count that lie about equally far apart in the two.
+Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ from pyspark.sql import functions as F
 
 RUN_WORDS = 5
 INNER_WORDS = 2
-KEPT_HASHES = 64
+# Matching anchors may be moved against each other by this part of the longer text.
+SLACK = 1 / 8
+# An anchor is one number: 31 bits of its hash, its place, and a bit that tells two texts apart.
+HASH_AT = 32
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,18 +60,46 @@ def anchors(text: Column) -> Column:
     return _let(F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.hash(w)), choose)
 
 
-def fingerprint(text: Column, kept: int = KEPT_HASHES) -> Column:
-    """The ``kept`` smallest distinct anchor hashes, sorted."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors(text), lambda a: a["hash"]))), 1, kept)
+def fingerprint(text: Column) -> Column:
+    """All distinct anchors of a text with the place where each stands first, sorted by hash.
 
+    An anchor is packed into one number, which keeps sorting and matching fast.
+    Equal texts have equal fingerprints; a null or blank text has an empty one.
+    """
+    packed = F.transform(anchors(text), lambda a: F.shiftleft(a["hash"].cast("long").bitwiseAND(F.lit(0x7FFFFFFF)), HASH_AT)
+                         .bitwiseOR(F.shiftleft(a["place"].cast("long"), 1)))
+    return _let(F.sort_array(packed), lambda all_: F.filter(
+        all_, lambda a, i: (i == 0) | (F.shiftright(a, HASH_AT) != F.shiftright(F.get(all_, i - 1), HASH_AT))))
+
+
+def _place(anchor: Column) -> Column:
+    return F.shiftright(anchor.bitwiseAND(F.lit((1 << HASH_AT) - 1)), 1)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the anchors of two fingerprints that match in order; 1 if both have none.
+
+    Sorted together, an anchor that both texts have stands next to itself.  The
+    distances between its two places are sorted in turn, and the largest number
+    of them within ``SLACK`` of the longer text is what matches.
+    """
+    def compare(merged: Column) -> Column:
+        moved = F.array_compact(F.transform(merged, lambda x, i: F.when(
+            (i > 0) & (F.shiftright(x, HASH_AT) == F.shiftright(F.get(merged, i - 1), HASH_AT)),
+            (_place(x) - _place(F.get(merged, i - 1))) * F.when(x.bitwiseAND(F.lit(1)) == 1, 1).otherwise(-1))))
+
+        def longest(distances: Column, slack: Column) -> Column:
+            # The run of distances that fits grows by one whenever a longer one fits.
+            return F.aggregate(F.transform(distances, lambda d, i: F.struct(d.alias("d"), i.alias("i"))), F.lit(0), lambda best, x: best + F.when(
+                x["d"] - F.get(distances, x["i"] - best) <= slack, 1).otherwise(0)) / (F.size(merged) - F.size(distances))
+
+        slack = F.array_max(F.transform(merged, _place)) * SLACK
+        return F.when(F.size(merged) == 0, F.lit(1.0)).otherwise(
+            _let(F.sort_array(moved), lambda distances: _let(slack, lambda most: longest(distances, most))))
 
-def likeness(a: Column, b: Column, kept: int = KEPT_HASHES) -> Column:
-    """Estimated share of anchors that two texts have in common, from their fingerprints; 1 if both have none."""
-    lowest = F.slice(F.sort_array(F.array_union(a, b)), 1, kept)
-    common = F.size(F.array_intersect(lowest, F.array_intersect(a, b)))
-    return F.when(F.size(lowest) == 0, F.lit(1.0)).otherwise(common / F.size(lowest))
+    return _let(F.sort_array(F.concat(a, F.transform(b, lambda x: x.bitwiseOR(F.lit(1))))), compare)
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal digits, eight per hash."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    """A fingerprint as hexadecimal digits, sixteen per anchor."""
+    return F.array_join(F.transform(fingerprint, lambda anchor: F.lpad(F.hex(anchor), 16, "0")), "")
