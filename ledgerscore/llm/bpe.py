@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ import pyarrow.compute as pc
 # The split pattern of the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# The string that the vocabulary has as one token beside its ranks.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
+ADDED_PATTERN = "|".join(map(re.escape, ADDED_TOKENS))
 # White space by Unicode, as the split pattern has it.
 BLANK_START = r"^([\s\pZ\x0B\x1C-\x1F\x{85}]|$)"
 
@@ -22,7 +26,7 @@ class BatchTokenizer:
     pattern, so words can be tokenised apart from each other.  Words repeat a
     lot: each distinct one of a batch is merged once, all in a single call, and
     the texts are put together by array lookups.  A text with more white space
-    next to a space is encoded in one go.
+    next to a space, or with an added token, is encoded in one go.
     """
 
     def __init__(self, ranks_path: str):
@@ -30,7 +34,7 @@ class BatchTokenizer:
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self._token_bytes[rank] = len(token)
@@ -58,8 +62,9 @@ class BatchTokenizer:
         odd = blank[code]
         odd[first] = False
         whole = np.add.reduceat(odd, first, dtype=np.int64) > 0
+        whole |= pc.match_substring_regex(texts, ADDED_PATTERN).to_numpy(zero_copy_only=False)
         heads = pc.list_element(lists, 0)
-        alone = [self._encoding.encode_ordinary(text if by_itself else head) for text, head, by_itself in
+        alone = [self._encoding.encode(text, allowed_special="all") if by_itself else self._encoding.encode_ordinary(head) for text, head, by_itself in
                  zip(_where(texts, whole), heads.to_pylist(), whole)]
         own = np.fromiter(map(len, alone), np.int64, len(alone))
         start, size = starts[code], (ends - starts)[code]

@@ -7,7 +7,8 @@ whatever the corpus size) by *minimum bin slack*: take the longest remaining
 length, find by a bitset subset-sum programme the multiset of remaining lengths
 that fills the rest of the window best, and repeat that multiset as often as the
 counts allow.  A piece then finds its place from its length and its rank among
-the pieces of that length; token ids are never moved between tasks.
+the pieces of that length, so token ids move between tasks only if they are
+part of the result.
 """
 
 from __future__ import annotations
@@ -145,11 +146,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.mapInArrow(seat, f"{kinds}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,
+                   with_ids: bool = True) -> DataFrame:
     """Pack ``docs(doc_id, text)``; one row per piece with its ids and its place.
 
-    Returns doc_id, start, length, doc_tokens, ids_crc32, ids (little-endian
-    32-bit), sequence_id and offset.  Sequences are filled from offset 0 without
+    Returns doc_id, start, length, doc_tokens, ids_crc32, sequence_id, offset and,
+    unless ``with_ids`` is off, ids (little-endian 32-bit).  Sequences are filled from offset 0 without
     gaps.  Repeated rows are packed as often as they occur; an empty table gives
     an empty result.  The pieces are stored under the shared checkpoint folder.
     """
@@ -158,11 +160,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     cut_documents(docs, ranks_path, capacity).write.option("compression", "zstd").parquet(folder)
     pieces = docs.sparkSession.read.parquet(folder)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(checked, capacity)
+    return pack_pieces(checked if with_ids else checked.drop("ids"), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 1,024 ids."""
-    packed = pack_documents(read_table(spark, data_dir, "documents"))
+    packed = pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
     return packed.select("doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
                          "doc_tokens", "sequence_id", "offset")
