@@ -28,10 +28,11 @@ from ledgerscore.llm.elias_fano import EliasFano
 from ledgerscore.llm.text import read_table
 from ledgerscore.session import scratch_folder
 
-ORDER = 2
-STRENGTH = 1000.0
+ORDER = 3
+# Gives held-out texts without near copies in training the highest probability.
+STRENGTH = 300.0
 ADDED = 0.1
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 # Distinct n-grams compared by one task at a time, about.
 GROUP_TOKENS = 3_000_000
 END_HASH = np.uint64(0xE5D0F7E87)
