@@ -15,12 +15,17 @@ import numpy as np
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
     """The lowest ``width`` bits of each value, side by side, with eight spare bytes."""
-    packed = np.zeros((len(values) * width + 7) // 8 + 8, np.uint8)
-    for at in range(0, len(values), 1 << 18):  # 2^18 values end on a byte, whatever the width
-        bits = np.unpackbits(values[at:at + (1 << 18)].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        some = np.packbits(bits[:, :width], bitorder="little")
-        packed[at * width // 8:at * width // 8 + len(some)] = some
-    return packed
+    # 64 values fill a whole number of words, so each of the 64 places is written for all of them at once.
+    rows = np.zeros((-(-len(values) // 64), 64), np.uint64)
+    rows.reshape(-1)[:len(values)] = values.astype(np.uint64) & np.uint64((1 << width) - 1)
+    packed = np.zeros((len(rows), width + 1), np.uint64)
+    for place in range(64):
+        word, bit = divmod(place * width, 64)
+        packed[:, word] |= rows[:, place] << np.uint64(bit)
+        if bit + width > 64:
+            packed[:, word + 1] |= rows[:, place] >> np.uint64(64 - bit)
+    used = packed[:, :width].astype("<u8").tobytes()[:(len(values) * width + 7) // 8]
+    return np.frombuffer(used + bytes(8), np.uint8)
 
 
 def _select(words: np.ndarray, before: np.ndarray, nth: np.ndarray) -> np.ndarray:

@@ -39,6 +39,8 @@ END_HASH = np.uint64(0xE5D0F7E87)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Steps per unit of log10 probability; 16 bits reach to 10^-16.
 STEPS = 4096
+# Bits of the hash by which texts compare n-grams; single words have all 64.
+GRAM_BITS = 56
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -107,7 +109,8 @@ class Tokens:
         for n in range(1, order + 1):
             if n > 1:
                 whole = np.concatenate([whole[:1], (whole[:-1] ^ (whole[:-1] >> np.uint64(29))) * MIX + self.hash[1:]])
-            yield whole, self.depth >= max(n - 1, 1)
+            # The upper bits are the spread ones; what is left out would only take up space.
+            yield whole if n == 1 else whole >> np.uint64(64 - GRAM_BITS), self.depth >= max(n - 1, 1)
 
 
 def _ask(order: int, groups: int):
@@ -119,7 +122,8 @@ def _ask(order: int, groups: int):
                 keys, inverse = np.unique(gram[there], return_inverse=True)
                 counts = np.bincount(inverse, weights=tokens.learned[there], minlength=len(keys)).astype("<u4")
                 # Keys are sorted, so each group is a range of them.
-                cuts = np.searchsorted(keys, np.array([(g << 64) // groups for g in range(groups)], np.uint64)).tolist()
+                bits = 64 if n == 1 else GRAM_BITS
+                cuts = np.searchsorted(keys, np.array([(g << bits) // groups for g in range(groups)], np.uint64)).tolist()
                 pieces = [(n, g, row["block"], a, _squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), _squeeze(counts[a:b]))
                           for g, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])) if a < b]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), (
@@ -167,10 +171,13 @@ class Level:
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Place of each word among the successors of its context, -1 if it isn't one."""
-        if not self.successors.size:
+        if not self.successors.size or not len(word):
             return np.full(len(word), -1)
-        begin, end = self.pointers.get(context), self.pointers.get(context + 1)
+        # Words of one context mostly follow each other: look up each run's context once.
+        new = np.append(True, context[1:] != context[:-1])
+        begin, end = self.pointers.get(context[new]), self.pointers.get(context[new] + 1)
         base = np.where(begin > 0, self.successors.get(np.maximum(begin - 1, 0)) + 1, 0)
+        begin, end, base = (x[np.cumsum(new) - 1] for x in (begin, end, base))
         wanted = base + word
         last = self.successors.get(np.array([self.successors.size - 1]))[0]
         place = self.successors.find(np.minimum(wanted, last))
