@@ -13,6 +13,7 @@ of an article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -57,6 +58,8 @@ class Lines(HTMLParser):
         self._tags = 0
         # Open block elements: name, whether their text is left out, article number, aside number.
         self._open: list[tuple[str, int, int, int]] = [("", SHOWN, 0, 0)]
+        # How often each name is open, so that a closing tag without its opening one is not searched for.
+        self._names: Counter[str] = Counter()
         self._articles = 0
 
     def _end_line(self) -> None:
@@ -77,7 +80,7 @@ class Lines(HTMLParser):
         if tag not in INLINE:
             self._end_line()
             if self._open[-1][0] == "p":
-                self._open.pop()
+                self._names[self._open.pop()[0]] -= 1
         if tag in VOID:
             return
         _, hidden, article, aside = self._open[-1]
@@ -94,6 +97,7 @@ class Lines(HTMLParser):
             self.around.append(aside)
             aside = len(self.around) - 1
         self._open.append((tag, hidden, article, aside))
+        self._names[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -104,12 +108,11 @@ class Lines(HTMLParser):
         self._tags += 1
         if tag not in INLINE:
             self._end_line()
-        for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at][0] == tag:
-                del self._open[at:]
-                break
-            if tag in INLINE:
-                break
+        if self._names[tag] and (tag not in INLINE or self._open[-1][0] == tag):
+            closed = ""
+            while closed != tag:
+                closed = self._open.pop()[0]
+                self._names[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][1]:
