@@ -24,17 +24,21 @@ DAY = "struct<day:date,last_time:timestamp_ntz,n_times:bigint,n:bigint,total:dou
 DAYS = f"array<{DAY}>"
 
 
-def loaded_days(payments: DataFrame) -> DataFrame:
-    """``(customer_id, days)``: the payments of each customer, summed up by the day they were loaded on."""
+def daily_activity(payments: DataFrame) -> DataFrame:
+    """The payments of each customer summed up by ``day``, the day they were loaded on."""
     typed = payments.where("customer_id IS NOT NULL").select(
         "customer_id", F.to_date("loaded_at").alias("day"), strict_event_time("transaction_start_time").alias("event_time"),
         nan_to_null("amount").alias("amount"))
-    days = typed.groupBy("customer_id", "day").agg(
+    return typed.groupBy("customer_id", "day").agg(
         F.max("event_time").alias("last_time"), F.count("event_time").alias("n_times"), F.count("amount").alias("n"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"),
         F.coalesce(F.var_pop("amount") * F.count("amount"), F.lit(0.0)).alias("squares"))
+
+
+def loaded_days(payments: DataFrame) -> DataFrame:
+    """``(customer_id, days)``: the days of each customer as one sorted list."""
     one = F.struct("day", "last_time", "n_times", "n", "total", "squares").cast(DAY)
-    return days.groupBy("customer_id").agg(F.sort_array(F.collect_list(one)).alias("days"))
+    return daily_activity(payments).groupBy("customer_id").agg(F.sort_array(F.collect_list(one)).alias("days"))
 
 
 def _together(a: Column, b: Column) -> Column:

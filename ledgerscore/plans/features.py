@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerscore.functions.dates import whole_days_between
 from ledgerscore.operators import features as feat
 from ledgerscore.operators import labels as lab
+from ledgerscore.operators.aging import daily_activity
+from ledgerscore.operators.history import RFMS, joined_parts
 from ledgerscore.operators.validation import payment_facts, tagged_payments, typed_payments
 from ledgerscore.plans.sqltext import (ACTIVITY, FACTS, LABELLED, RFMS_FIXED, ZSCORES, floor_days,
                                        loose_time, nan_null, strict_time)
-from ledgerscore.session import reliable_checkpoint, scratch_folder
+from ledgerscore.session import path_exists, reliable_checkpoint, scratch_folder
 from ledgerscore.sources.tables import read_payments
 
 
@@ -38,6 +42,26 @@ def rfms_fixed_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.rfms_fixed_date(facts(spark, data_dir))
 
 
+def incremental_rfms_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Fixed-date RFMS from a table of daily sums, which is brought up to date first.
+
+    The table in ``table_dir`` has a partition per day of loading.  Only payments
+    from its last day on are read - that day may have been incomplete - and their
+    partitions replace the old ones; all earlier days stay as they are.
+    """
+    table, payments = table_dir or scratch_folder(spark, "customer-days"), read_payments(spark, data_dir)
+    if path_exists(spark, table):
+        last = spark.read.parquet(table).agg(F.max("day")).first()[0]
+        payments = payments.where(F.col("loaded_at") >= F.lit(last).cast("timestamp_ntz")) if last else payments
+    days = daily_activity(payments)
+    days.repartition("day").write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    parts = spark.read.schema(days.schema).parquet(table).select(
+        "customer_id", "last_time", F.col("n_times").alias("n_rows"), "n", F.try_divide("total", "n").alias("mean"),
+        F.try_divide("squares", "n").alias("variance"))
+    return joined_parts(parts, ["customer_id"]).select(
+        "customer_id", whole_days_between("last_time", feat.SCORECARD_AS_OF).alias("recency"), *RFMS[1:])
+
+
 def rfms_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.rfms_snapshot(facts(spark, data_dir))
 

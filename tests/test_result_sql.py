@@ -11,6 +11,7 @@ CASES = [
     (features.parse_payments, features.PARSE_PAYMENTS_SQL),
     (features.validate_transactions, features.VALIDATE_TRANSACTIONS_SQL),
     (features.rfms_fixed_date, features.RFMS_FIXED_DATE_SQL),
+    (features.incremental_rfms_job, features.RFMS_FIXED_DATE_SQL),
     (features.rfms_snapshot, features.RFMS_SNAPSHOT_SQL),
     (features.rfms_per_customer, features.RFMS_PER_CUSTOMER_SQL),
     (features.last_transaction_features, features.LAST_TRANSACTION_FEATURES_SQL),
