@@ -34,6 +34,8 @@ SEGMENTS = 7
 # Equal segments that make a key: 3 of 7 leave keys of 27 to 28 bits.
 EQUAL_SEGMENTS = 3
 HASHES_AT_ONCE = 1 << 16
+# Fingerprints of one key that a task compares with each other; more are split up.
+BLOCK_ROWS = 8_000
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -124,7 +126,26 @@ def _links(key: np.ndarray, bits: np.ndarray, segments: int, max_distance: int)
     return _forest(np.concatenate([*found_a, np.arange(len(key))]), np.concatenate([*found_b, label]), len(key))
 
 
-def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS) -> DataFrame:
+def split_large_keys(keyed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``keyed(key, node, bits)`` with new keys for the rows of keys that have more than ``block_rows``.
+
+    Such rows are dealt to blocks, and each pair of blocks gets a key of its own,
+    so any two rows still meet and no key has more than about two blocks.  The
+    three lowest bits of a key stay.
+    """
+    large = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block_rows)
+    blocks = F.ceil(F.col("n") / block_rows).cast("int")
+    sized = keyed.join(large.select("key", blocks.alias("blocks")), "key", "left")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    pairs = F.transform(others, lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other))
+                        .bitwiseAND(F.lit(-8)).bitwiseOR(F.col("key").bitwiseAND(F.lit(7))))
+    return sized.select(F.explode(F.when(F.col("blocks").isNull(), F.array("key")).otherwise(pairs)).alias("key"),
+                        "node", "bits")
+
+
+def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS,
+               block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links ``(a, b)`` that connect all ``nodes(node, bits)`` within ``max_distance`` bits.
 
     ``bits`` must be distinct.  Two nodes are connected through the result if
@@ -159,7 +180,7 @@ def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, segments: int
         moved = to != np.arange(len(key))
         return pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[to[moved]])], ["a", "b"])
 
-    together = keyed.repartition("key").sortWithinPartitions("key")
+    together = split_large_keys(keyed, block_rows).repartition("key").sortWithinPartitions("key")
     return together.mapInArrow(work, "a long, b long")
 
 
