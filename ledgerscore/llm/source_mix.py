@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.llm.text import read_table, whole_rows, word_count
 from ledgerscore.operators.ordering import ordered_scan
+from ledgerscore.session import reliable_checkpoint
 
 WEIGHTS = (5, 2, 1)
 # Words of the mix for each word of the input, and how often a document may be sent.
@@ -62,14 +63,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_shar
     rows count one by one.  The order depends on doc_id and size alone, so
     reruns agree.
     """
-    sized = docs.select("doc_id", "source", (word_count(F.col("text")) if size is None else size).alias("size"))
+    # Three steps need the sizes: keep them, so that the texts are read once.
+    sized = reliable_checkpoint(
+        docs.select("doc_id", "source", (word_count(F.col("text")) if size is None else size).alias("size")))
     queued = ordered_scan(sized, [F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")], ["source"], ["size"],
                           position_col="place", with_totals=True)
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(per_source, weights, budget_share, max_copies).withColumnRenamed("source", "_source")
     sent = (queued.join(targets, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_copies - 1)))))
-    finish = F.coalesce((F.col("copy") * F.col("total_size") + F.col("cum_size")) / F.col("target"), F.lit(0.0))
+    # A source without words has a target of 0.
+    finish = F.coalesce(F.try_divide(F.col("copy") * F.col("total_size") + F.col("cum_size"), F.col("target")), F.lit(0.0))
     timed = sent.select("doc_id", "source", "place", "size", "source_size", "target", finish.alias("finish"))
     served = ordered_scan(timed, [F.col("finish"), F.col("source"), F.col("place")], sum_cols=["size"],
                           position_col="turn", with_totals=True)
