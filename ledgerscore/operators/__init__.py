@@ -1 +1,11 @@
-"""operators of the ledgerscore package."""
+"""operators of the ledgerscore package.
+
+Functions that run on executors are sent there by value, so the package need
+not be installed on them.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
