@@ -170,6 +170,27 @@ def test_logistic_fit_on_few_distinct_rows(spark):
     assert fit.intercept == pytest.approx(0.3590, abs=1e-3)
 
 
+def jobs_of(spark, name, action):
+    """What an action returns, and how many Spark jobs it took in this thread."""
+    context = spark.sparkContext
+    context.setJobGroup(name, name)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(name))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_logistic_fit_of_nearly_separable_classes_takes_few_passes(spark):
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(2000, 6)) * [1, 1, 1, 1, 30, 0.01]
+    y = (X @ [3.0, -2.0, 1.0, 0.0, 0.5, 0.0] > 4).astype(float)
+    names = [f"x{i}" for i in range(6)]
+    df = spark.createDataFrame([(*map(float, r), int(t)) for r, t in zip(X, y)], ", ".join(f"{c} double" for c in names) + ", y int")
+    fit, jobs = jobs_of(spark, "few-passes", lambda: penalized_logistic(df, names, "y", C=10.0))
+    assert fit.coefficients + [fit.intercept] == pytest.approx(list(newton_logistic(X, y, np.ones(2000), 10.0)), abs=1e-6)
+    assert jobs < 30
+
+
 def test_requests_must_be_one_whole_json_value(spark):
     good = '{"Recency_WoE": 1, "Frequency_WoE": 1, "Monetary_Value_WoE": 1, "Std_Deviation_WoE": 1}'
     bodies = [good, good + " trailing", good + good, good + "," + good, good[:-1]]
