@@ -191,6 +191,25 @@ def test_logistic_fit_of_nearly_separable_classes_takes_few_passes(spark):
     assert jobs < 30
 
 
+def test_all_starts_of_k_means_share_their_passes(spark):
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.normal(centre, 0.3, size=(50, 2)) for centre in ((0, 0), (4, 0), (0, 4))])
+    starts = [points[rng.choice(150, 3, replace=False)] for _ in range(8)]
+    costs, passes = [], []
+    for start in starts:  # one after the other
+        centres, moved, n = start, math.inf, 0
+        while moved > seg.LEAST_MOVE:
+            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+            means = np.array([points[distances.argmin(axis=1) == i].mean(axis=0) for i in range(3)])
+            moved, centres, n = np.linalg.norm(means - centres, axis=1).max(), means, n + 1
+        costs.append((distances.min(axis=1).sum(), centres))
+        passes.append(n)
+    vectors = spark.createDataFrame([([float(a), float(b)],) for a, b in points], "point array<double>")
+    found, jobs = jobs_of(spark, "shared-passes", lambda: seg.settled_centres(vectors, 2, starts, 300))
+    assert found == pytest.approx(min(costs, key=lambda c: c[0])[1], abs=1e-9)
+    assert jobs == max(passes) < sum(passes)
+
+
 def test_requests_must_be_one_whole_json_value(spark):
     good = '{"Recency_WoE": 1, "Frequency_WoE": 1, "Monetary_Value_WoE": 1, "Std_Deviation_WoE": 1}'
     bodies = [good, good + " trailing", good + good, good + "," + good, good[:-1]]
