score_history_job: parse each payment's time twice, not 14 times

Symptom: scanning and grouping the payments took 64 of the job's JVM CPU seconds over 48 MB of payments.
Evidence: the filter on the first month mentions the event time once per month, and Spark moves it below the column that parses the time, so each mention parsed the text again; the generated method had 15,736 bytes of code, more than the JVM compiles.
Fix: the filter compares the event time once, with the last month start, which keeps the same payments.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1107 -> 334 s, shuffle 0.53 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 78 -> 10 s, peak JVM execution memory of a task 84 -> 106 MB; at 6 GB of input CPU 6222 -> 1016 s, shuffle 3.16 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.36 GB, longest task 169 -> 18 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 1409 -> 316 s, shuffle 0.53 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 110 -> 10 s, peak JVM execution memory of a task 84 -> 106 MB.

@@ -44,8 +44,9 @@ def rfms_history(facts: DataFrame, moments: list[dt.datetime]) -> DataFrame:
     """RFMS of every customer at each of the ascending ``moments``, from earlier payments only."""
     # The first moment that sees a payment; all later ones see it too.
     first = sum(((F.col("event_time") >= wall_clock(m)).cast("int") for m in moments), F.lit(0))
-    seen = (facts.where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
-            .withColumn("first", first).where(F.col("first") < len(moments)))
+    # Spark runs a filter before the time is parsed and parses it there for each mention, so there is only one.
+    before_last = F.col("event_time") < wall_clock(max(moments, default=None))
+    seen = facts.where(F.col("customer_id").isNotNull() & before_last).withColumn("first", first)
     parts = activity_parts(seen, ["customer_id", "first"]).withColumn(
         "number", F.explode(F.sequence("first", F.lit(len(moments) - 1))))
     as_of = F.get(F.array(*[wall_clock(m) for m in moments]), F.col("number"))
