population_stability_job: join a customer's months once, in order

Symptom: the job shuffled 38 MB over 48 MB of payments, most of it to join the monthly sums of each customer.
Evidence: every monthly sum was copied to each later month before joining, so 171,895 sums became 598,636 rows; these were grouped, shuffled and grouped again.
Fix: the sums of a customer are brought together once and joined in order of time by a window; months are laid out afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1336 -> 240 s, shuffle 0.44 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 96 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6642 -> 928 s, shuffle 2.63 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 173 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1436 -> 372 s, shuffle 0.44 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 114 -> 18 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.dates import wall_clock, whole_days_between
@@ -25,15 +25,18 @@ def activity_parts(facts: DataFrame, by: list[str]) -> DataFrame:
         F.avg("amount").alias("mean"), F.var_pop("amount").alias("variance"))
 
 
-def joined_parts(parts: DataFrame, by: list[str]) -> DataFrame:
+def joined_parts(parts: DataFrame, by: list[str], so_far: WindowSpec | None = None) -> DataFrame:
     """The parts of each group as one: last_time, frequency, monetary_value, std_deviation.
 
+    With ``so_far`` every part gives a row, which joins the parts of its window.
     A group has one part per month or day, so its list stays short.
     """
     filled = F.when(F.col("n") > 0, F.struct("n", "mean", "variance"))
-    groups = parts.groupBy(*by).agg(
-        F.max("last_time").alias("last_time"), F.sum("n_rows").alias("frequency"), F.sum("n").alias("n"),
-        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("monetary_value"), F.collect_list(filled).alias("parts"))
+    sums = {"last_time": F.max("last_time"), "frequency": F.sum("n_rows"), "n": F.sum("n"),
+            "total": F.sum(F.col("n") * F.col("mean")), "parts": F.collect_list(filled)}
+    groups = (parts.select(*by, *[value.over(so_far).alias(name) for name, value in sums.items()]) if so_far
+              else parts.groupBy(*by).agg(*[value.alias(name) for name, value in sums.items()]))
+    groups = groups.withColumn("monetary_value", F.col("total") / F.col("n"))
     squares = F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["n"] * (
         p["variance"] + F.pow(p["mean"] - F.col("monetary_value"), F.lit(2.0))))
     deviation = F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))).otherwise(0.0)
@@ -47,10 +50,12 @@ def rfms_history(facts: DataFrame, moments: list[dt.datetime]) -> DataFrame:
     # Spark runs a filter before the time is parsed and parses it there for each mention, so there is only one.
     before_last = F.col("event_time") < wall_clock(max(moments, default=None))
     seen = facts.where(F.col("customer_id").isNotNull() & before_last).withColumn("first", first)
-    parts = activity_parts(seen, ["customer_id", "first"]).withColumn(
-        "number", F.explode(F.sequence("first", F.lit(len(moments) - 1))))
+    # A part changes the features from its first moment on, until the next part does.
+    in_order = Window.partitionBy("customer_id").orderBy("first")
+    parts = activity_parts(seen, ["customer_id", "first"]).withColumn("next", F.lead("first", 1, len(moments)).over(in_order))
+    known = joined_parts(parts, ["customer_id", "first", "next"], in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     as_of = F.get(F.array(*[wall_clock(m) for m in moments]), F.col("number"))
-    return joined_parts(parts, ["customer_id", "number"]).select(
+    return known.withColumn("number", F.explode(F.sequence("first", F.col("next") - 1))).select(
         as_of.alias("as_of"), "customer_id", whole_days_between("last_time", as_of).alias("recency"), *RFMS[1:])
 
 

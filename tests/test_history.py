@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from ledgerscore.operators.history import month_starts, rfms_history
 from ledgerscore.operators.validation import payment_facts
 from ledgerscore.plans.features import facts
@@ -34,3 +37,13 @@ def test_history_parses_times_equally_often_for_any_number_of_moments(spark, dat
         return history._jdf.queryExecution().optimizedPlan().toString().count("try_make_timestamp")
 
     assert 0 < parses(12) == parses(1)
+
+
+def test_history_moves_and_joins_each_part_once(spark, data_root):
+    earlier = F.lag("frequency").over(Window.partitionBy("customer_id").orderBy("as_of"))
+    history = rfms_history(facts(spark, f"{data_root}/sf0.001"), MOMENTS).withColumn("earlier", earlier)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    # One shuffle sums up the payments, one brings the parts of each customer together.
+    assert plan.count("Exchange hashpartitioning") == 2
+    # Months are laid out after the parts are joined (a plan begins with its last step).
+    assert plan.index("Generate explode") < plan.index("collect_list")
