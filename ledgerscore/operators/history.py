@@ -67,13 +67,13 @@ def rfms_before(events: DataFrame, key: str, moment: str, facts: DataFrame) -> D
     the event's own day are compared by time.  Without any earlier payment,
     frequency and deviation are 0 and the others null.
     """
-    timed = (facts.where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
-             .withColumn("day", F.to_date("event_time")))
+    # Joins compare dates taken from the times: a joined day column would be checked for null first, which parses
+    # each time once more.  Sums of payments without a valid time have no last time and precede no event.
+    timed = facts.where(F.col("customer_id").isNotNull())
     wanted = events.select(F.col(key), "customer_id", F.col(moment).alias("moment"))
-    own_day = F.to_date("moment")
-    days = activity_parts(timed, ["customer_id", "day"])
-    earlier = wanted.join(days, "customer_id").where(F.col("day") < own_day).drop("customer_id", "moment", "day")
-    same_day = wanted.withColumn("day", own_day).join(timed, ["customer_id", "day"]).where("event_time < moment")
+    days = activity_parts(timed.withColumn("day", F.to_date("event_time")), ["customer_id", "day"]).drop("day")
+    earlier = wanted.join(days, "customer_id").where(F.to_date("last_time") < F.to_date("moment")).drop("customer_id", "moment")
+    same_day = wanted.join(timed, "customer_id").where((F.to_date("event_time") == F.to_date("moment")) & (F.col("event_time") < F.col("moment")))
     parts = earlier.unionByName(activity_parts(same_day, [key]))
     return events.join(joined_parts(parts, [key]), key, "left").select(
         *events.columns, whole_days_between("last_time", moment).alias("recency"),
